@@ -21,9 +21,11 @@ def parse_record(text: Column) -> Column:
     resolved, numbers in Java's shortest double form when they have a fraction
     or exponent (``7.50`` -> ``7.5``, ``3e2`` -> ``300.0``), objects and arrays as
     compact JSON, JSON null as a null value.  A repeated name keeps its later
-    value.  Anything that is not a JSON object gives null.
+    value.  Anything that is not one JSON object gives null, including an
+    object followed by other text.
     """
-    return F.from_json(text, "map<string,string>", RECORD_JSON_OPTIONS)
+    whole_object = text.rlike(r"\}[ \t\r\n]*\z")
+    return F.when(whole_object, F.from_json(text, "map<string,string>", RECORD_JSON_OPTIONS))
 
 
 def utf16_key(col: Column) -> Column:
