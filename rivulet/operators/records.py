@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import parse_record, render_map, utf8_text
 from rivulet.functions.numbers import parse_double, parse_int, parse_long
+from rivulet.functions.rows import select_where
 from rivulet.functions.text import field, split_fields
 
 
@@ -40,14 +41,14 @@ def with_attrs(messages: DataFrame) -> DataFrame:
 
 def parse_json_records(messages: DataFrame) -> DataFrame:
     """``partition, offset, attrs`` for every message that is one JSON object."""
-    return with_attrs(messages).where(F.col("attrs").isNotNull()).select("partition", "offset", "attrs")
+    return select_where(with_attrs(messages), F.col("attrs").isNotNull(), "partition", "offset", "attrs")
 
 
 def json_parse_rejects(messages: DataFrame) -> DataFrame:
     """``partition, offset, reason, value_text`` for messages that are not a JSON object."""
-    parsed = with_attrs(messages).where(F.col("attrs").isNull())
     reason = F.when(F.col("value").isNull(), "null_value").otherwise("not_object")
-    return parsed.select("partition", "offset", reason.alias("reason"), "value_text")
+    return select_where(with_attrs(messages), F.col("attrs").isNull(),
+                        "partition", "offset", reason.alias("reason"), "value_text")
 
 
 def render_records(records: DataFrame) -> DataFrame:
@@ -100,15 +101,14 @@ def parse_triples(messages: DataFrame, on_error: str = "quarantine") -> DataFram
         staged = staged.withColumn("id", checked_id.cast("int"))
     elif on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    return (staged.where(F.col("__reason").isNull())
-            .select("partition", "offset", field(F.col("parts"), 0).alias("name"),
-                    field(F.col("parts"), 1).alias("alias"), "id"))
+    return select_where(staged, F.col("__reason").isNull(), "partition", "offset",
+                        field(F.col("parts"), 0).alias("name"), field(F.col("parts"), 1).alias("alias"), "id")
 
 
 def triple_rejects(messages: DataFrame) -> DataFrame:
     """``partition, offset, reason, line`` for lines :func:`parse_triples` rejects."""
     staged = _triple_parts(messages).withColumn("reason", _triple_reason())
-    return staged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "line")
+    return select_where(staged, F.col("reason").isNotNull(), "partition", "offset", "reason", "line")
 
 
 # ---------------------------------------------------------------- sensor lines
@@ -129,11 +129,11 @@ def _sensor_reason():
 
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """``seq, name, ts, temperature`` for each valid ``name,timestamp,temperature`` line."""
-    staged = _sensor_parts(lines).where(_sensor_reason().isNull())
-    return staged.select("seq", field(F.col("parts"), 0).alias("name"), "ts", "temperature")
+    return select_where(_sensor_parts(lines), _sensor_reason().isNull(),
+                        "seq", field(F.col("parts"), 0).alias("name"), "ts", "temperature")
 
 
 def sensor_rejects(lines: DataFrame) -> DataFrame:
     """``seq, reason, line`` for lines :func:`parse_sensor_lines` rejects, first failing check."""
     staged = _sensor_parts(lines).withColumn("reason", _sensor_reason())
-    return staged.where(F.col("reason").isNotNull()).select("seq", "reason", "line")
+    return select_where(staged, F.col("reason").isNotNull(), "seq", "reason", "line")

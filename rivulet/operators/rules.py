@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import render_map, utf16_key
+from rivulet.functions.rows import select_where
 from rivulet.operators.records import with_attrs
 
 RULE_ORDER = ["commit_ms", "file", "pos", "row_idx"]
@@ -232,24 +233,24 @@ def judge_records(messages: DataFrame, lookup: RuleLookup) -> DataFrame:
 
 def passing_records(judged: DataFrame) -> DataFrame:
     """``partition, offset, source, value`` of records that pass."""
-    return judged.where("passed").select("partition", "offset", F.col("src").alias("source"),
-                                         F.col("value_text").alias("value"))
+    return select_where(judged, F.col("passed"), "partition", "offset", F.col("src").alias("source"),
+                        F.col("value_text").alias("value"))
 
 
 def filter_errors(judged: DataFrame) -> DataFrame:
     """``partition, offset, reason`` of records that cannot be judged."""
-    return judged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return select_where(judged, F.col("reason").isNotNull(), "partition", "offset", "reason")
 
 
 def passing_text(judged: DataFrame) -> DataFrame:
     """``partition, offset, text``: passing records rendered as sorted ``{name=value, ...}``."""
-    return judged.where("passed").select("partition", "offset", render_map(F.col("attrs")).alias("text"))
+    return select_where(judged, F.col("passed"), "partition", "offset", render_map(F.col("attrs")).alias("text"))
 
 
 def rule_verdicts(judged: DataFrame) -> DataFrame:
     """One row per record and rule in force for it: pass, fail, skip or error."""
-    rows = judged.where(F.col("attrs").isNotNull() & F.col("src").isNotNull()).select(
-        "partition", "offset", F.col("src").alias("source"), F.explode("rules").alias("r"))
+    # Records that do not parse or have no source match no rules, so their arrays are empty.
+    rows = judged.select("partition", "offset", F.col("src").alias("source"), F.explode("rules").alias("r"))
     verdict = F.when(F.col("r.verdict").isin("null_field", "null_rule_value"), "error") \
         .otherwise(F.col("r.verdict"))
     return rows.select("partition", "offset", "source", F.col("r.id").alias("rule_id"),

@@ -67,9 +67,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table as a batch DataFrame."""
-    return spark.read.parquet(table_path(base_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table landed as a few large row groups scans in a few tasks, and jobs
+    without a shuffle would then run entirely in those tasks.  Below
+    ``min_partitions`` (default: the default parallelism) the rows are
+    redistributed round-robin; a scan of many files or row groups - any large
+    table - is left as it is, so this never adds a shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read one landed table as a batch DataFrame (spread over the cores when it scans in few tasks)."""
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if spread_small else df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from rivulet.operators import rules as R
 from rivulet.operators.changes import decode_rule_changes, rule_change_rejects, scope_changes
+from rivulet.sources.tables import spread
 from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, fan_out, read_batches, write_batch
 
 RULE_CHANGE_SCHEMA = T.StructType([
@@ -136,7 +137,7 @@ def record_filter_writer(records_stream: DataFrame, paths: RuleFilterPaths, mode
         versions = R.rule_versions(read_rule_changes(spark, paths, upto))
         lookup = (R.build_lookup(versions) if mode == "as_of"
                   else R.build_final_lookup(R.rule_table(versions)))
-        judged = R.judge_records(batch, lookup)
+        judged = R.judge_records(spread(batch), lookup)
         fan_out(judged, batch_id, {
             paths.passed: R.passing_records,
             paths.passed_text: R.passing_text,
