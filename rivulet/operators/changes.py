@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import append_raw_members, to_json_keep_nulls
+from rivulet.functions.json import append_raw_members, parse_record, to_json_keep_nulls
 
 ROW_CHANGE_OPS = ("c", "u", "d")
 ALL_OPS = ("c", "r", "u", "d")
@@ -63,7 +63,10 @@ def _rule_type(snapshot_as_insert: bool):
 def _staged_rule_changes(scoped: DataFrame, snapshot_as_insert: bool) -> DataFrame:
     ops = list(ROW_CHANGE_OPS) + (["r"] if snapshot_as_insert else [])
     staged = scoped.where(F.col("op").isin(ops)).withColumn("image", _chosen_image())
-    return staged.withColumn("rule", F.from_json("image", RULE_IMAGE_SCHEMA))
+    # A struct-typed from_json returns a struct of nulls for text that is not
+    # JSON, so object-ness is decided by the record parser.
+    return staged.withColumn(
+        "rule", F.when(parse_record(F.col("image")).isNotNull(), F.from_json("image", RULE_IMAGE_SCHEMA)))
 
 
 def decode_rule_changes(scoped: DataFrame, snapshot_as_insert: bool = False,
@@ -208,3 +211,15 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     last = keyed.groupBy("db", "tbl", "id").agg(F.max_by("chg", "ord").alias("last"))
     return (last.where(F.col("last.last_op") != "d")
             .select("db", "tbl", "id", "last.image", "last.last_op", "last.commit_ms"))
+
+
+def decode_changes(scoped: DataFrame, row_schema: str, snapshot_as_insert: bool = False) -> DataFrame:
+    """Decode the envelopes of any table into typed rows of ``row_schema``
+    (a DDL string): ``type`` 0 add, 1 update, 2 delete, the row's fields read
+    from ``after`` (``before`` for deletes), and the change position.  Rows
+    whose image is missing or not a JSON object are dropped."""
+    staged = scoped.where(F.col("op").isin(*(list(ROW_CHANGE_OPS) + (["r"] if snapshot_as_insert else []))))
+    row = F.when(parse_record(_chosen_image()).isNotNull(), F.from_json(_chosen_image(), row_schema))
+    typed = staged.select(_rule_type(snapshot_as_insert).cast("int").alias("type"), row.alias("row"),
+                          "commit_ms", "file", "pos", "row_idx")
+    return typed.where(F.col("row").isNotNull()).select("type", "row.*", "commit_ms", "file", "pos", "row_idx")
