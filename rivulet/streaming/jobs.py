@@ -213,4 +213,4 @@ def saved_bucket_counts(spark: SparkSession, root: str) -> DataFrame:
     """``bucket, cnt`` as saved in the counter's state store at its last checkpoint."""
     state = spark.read.format("statestore").load(f"{root}/_checkpoints/counter")
     return state.select(F.col("key")["bucket"].cast("int").alias("bucket"),
-                        F.col("value")["count"].alias("cnt"))
+                        F.col("value")["groupState"]["count"].alias("cnt"))
