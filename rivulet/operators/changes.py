@@ -194,7 +194,8 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
 
     ``max_by`` over the change order is aggregated partially on each task, so a
     hot row key shuffles one row per task, and redelivered copies - identical
-    in order and content - need no separate dedup.  With ``as_of_ms`` only
+    in order and content - need no separate dedup.  Distinct changes at one log
+    position (a malformed feed) are ordered by capture time, op and image.  With ``as_of_ms`` only
     changes committed at or before that time are applied.
     """
     live = changes.where(F.col("op").isin(*ALL_OPS))
@@ -204,8 +205,10 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     keyed = live.select(
         F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
         F.get_json_object(image, "$.id").try_cast("bigint").alias("id"),
+        # Log order; distinct changes sharing a position are ordered by capture
+        # time, op and image so that the choice does not depend on the plan.
         F.struct(F.col("source.ts_ms"), F.col("source.file"), F.col("source.pos"),
-                 F.col("source.row")).alias("ord"),
+                 F.col("source.row"), F.col("ts_ms"), F.col("op"), F.col("after")).alias("ord"),
         F.struct(F.col("after").alias("image"), F.col("op").alias("last_op"),
                  F.col("source.ts_ms").alias("commit_ms")).alias("chg"))
     last = keyed.groupBy("db", "tbl", "id").agg(F.max_by("chg", "ord").alias("last"))
@@ -223,3 +226,17 @@ def decode_changes(scoped: DataFrame, row_schema: str, snapshot_as_insert: bool
     typed = staged.select(_rule_type(snapshot_as_insert).cast("int").alias("type"), row.alias("row"),
                           "commit_ms", "file", "pos", "row_idx")
     return typed.where(F.col("row").isNotNull()).select("type", "row.*", "commit_ms", "file", "pos", "row_idx")
+
+
+def change_capture_lag(changes: DataFrame) -> DataFrame:
+    """Per (server, db, table): landed log changes and how far capture trailed
+    commit, ``capture_ms - commit_ms``: least, mean, greatest and approximate
+    95th percentile.  Snapshot rows, whose commit time is the snapshot's start,
+    and tombstones are left out."""
+    logged = changes.where(F.col("op").isin(*ROW_CHANGE_OPS)).select(
+        F.col("source.server").alias("server"), F.col("source.db").alias("db"),
+        F.col("source.table").alias("tbl"), (F.col("ts_ms") - F.col("source.ts_ms")).alias("lag_ms"))
+    return logged.groupBy("server", "db", "tbl").agg(
+        F.count(F.lit(1)).alias("changes"), F.min("lag_ms").alias("min_lag_ms"),
+        F.avg("lag_ms").alias("mean_lag_ms"), F.max("lag_ms").alias("max_lag_ms"),
+        F.percentile_approx("lag_ms", 0.95, 10000).alias("p95_lag_ms"))

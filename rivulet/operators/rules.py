@@ -133,6 +133,12 @@ class RuleLookup:
     bucket_ms: int
     timeless: bool = False
 
+    def release(self) -> None:
+        """Drop the cached lookup tables (call when a micro-batch is done with them)."""
+        for table in (self.closed, self.open):
+            if table is not None:
+                table.unpersist()
+
 
 def _version_struct() -> Column:
     return F.struct(*[F.col(c) for c in VERSION_FIELDS])

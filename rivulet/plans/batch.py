@@ -80,6 +80,10 @@ def change_feed_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.change_feed_capture(_changes(spark, base_dir))
 
 
+def change_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.change_capture_lag(_changes(spark, base_dir))
+
+
 def change_replay_from_position(spark: SparkSession, base_dir: str, server: str = "shard-00",
                                 file: str = "binlog.000101", pos: int = 50000) -> DataFrame:
     return C.change_replay_from_position(_changes(spark, base_dir), server, file, pos)
@@ -234,8 +238,10 @@ def rule_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.rule_change_audit(decode_rule_changes(spark, base_dir))
 
 
-def judged_as_of(spark: SparkSession, base_dir: str, snapshot_as_insert: bool = False) -> DataFrame:
-    lookup = rules.build_lookup(_versions(spark, base_dir, snapshot_as_insert=snapshot_as_insert))
+def judged_as_of(spark: SparkSession, base_dir: str, snapshot_as_insert: bool = False,
+                 retire_moved: bool = False) -> DataFrame:
+    lookup = rules.build_lookup(_versions(spark, base_dir, snapshot_as_insert=snapshot_as_insert,
+                                          retire_moved=retire_moved))
     return rules.judge_records(_messages(spark, base_dir), lookup)
 
 
@@ -247,6 +253,11 @@ def rule_filter_with_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.passing_records(judged_as_of(spark, base_dir, snapshot_as_insert=True))
 
 
+def rule_filter_retire_moved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The as-of filter when a rule moved to another key also stops applying under its old key."""
+    return rules.passing_records(judged_as_of(spark, base_dir, retire_moved=True))
+
+
 def rule_filter_final(spark: SparkSession, base_dir: str) -> DataFrame:
     lookup = rules.build_final_lookup(rule_table(spark, base_dir))
     return rules.passing_records(rules.judge_records(_messages(spark, base_dir), lookup))

@@ -257,6 +257,12 @@ last AS (
   FROM logged GROUP BY 1)
 SELECT server, pos_key[1] AS file, pos_key[2] AS pos, pos_key[3] AS row_idx, changes FROM last"""
 
+CHANGE_CAPTURE_LAG_SQL = """
+SELECT source.server AS server, source.db AS db, source."table" AS tbl, count(*) AS changes,
+       min(ts_ms - source.ts_ms) AS min_lag_ms, avg(ts_ms - source.ts_ms) AS mean_lag_ms,
+       max(ts_ms - source.ts_ms) AS max_lag_ms
+FROM change_events WHERE op IN ('c', 'u', 'd') GROUP BY ALL"""
+
 CHANGE_REPLAY_FROM_POSITION_SQL = """
 SELECT DISTINCT source.file AS file, source.pos AS pos, source."row" AS row_idx, source.db AS db,
        source."table" AS tbl, op, source.ts_ms AS commit_ms, "before", "after"

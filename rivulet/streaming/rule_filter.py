@@ -138,11 +138,14 @@ def record_filter_writer(records_stream: DataFrame, paths: RuleFilterPaths, mode
         lookup = (R.build_lookup(versions) if mode == "as_of"
                   else R.build_final_lookup(R.rule_table(versions)))
         judged = R.judge_records(spread(batch), lookup)
-        fan_out(judged, batch_id, {
-            paths.passed: R.passing_records,
-            paths.passed_text: R.passing_text,
-            paths.quarantine: R.filter_errors,
-        })
+        try:
+            fan_out(judged, batch_id, {
+                paths.passed: R.passing_records,
+                paths.passed_text: R.passing_text,
+                paths.quarantine: R.filter_errors,
+            })
+        finally:
+            lookup.release()
 
     return (records_stream.writeStream.foreachBatch(judge)
             .option("checkpointLocation", paths.checkpoint(f"record_filter_{mode}")))

@@ -101,3 +101,14 @@ def test_output_text_matches_render(spark, sf001, as_of_model):
     expected = Counter(model.render(model.parse_record(v)) for (_, _, _, v), n in as_of_model[0].items()
                        for _ in range(n))
     assert texts == expected
+
+
+def test_retire_moved_filter(spark, duck, sf001):
+    # With moved rules retired the filter applies exactly the retire-moved rule history.
+    from rivulet.plans.reference_sql import RULE_TABLE_RETIRE_MOVED_SQL
+    final = bag(B.rule_table_retire_moved(spark, sf001).collect())
+    assert final == bag(duck(sf001).execute(RULE_TABLE_RETIRE_MOVED_SQL).fetchall())
+    moved = bag(B.rule_filter_retire_moved(spark, sf001).collect())
+    plain = bag(B.rule_filter_as_of(spark, sf001).collect())
+    # retiring a rule can only let more records through
+    assert not (plain - moved)
