@@ -132,37 +132,47 @@ class RuleLookup:
     open: DataFrame
     bucket_ms: int
     timeless: bool = False
+    cached: DataFrame | None = None
 
     def release(self) -> None:
-        """Drop the cached lookup tables (call when a micro-batch is done with them)."""
-        for table in (self.closed, self.open):
-            if table is not None:
-                table.unpersist()
+        """Drop the cached rule versions (call when a micro-batch is done with them)."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def _version_struct() -> Column:
     return F.struct(*[F.col(c) for c in VERSION_FIELDS])
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when a count shows it is within ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when its row count (or a bound on it) is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def build_lookup(versions: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RuleLookup:
-    """Shape rule versions into the two lookup tables of the as-of filter."""
-    real = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    open_ = (real.where(F.col("valid_to").isNull()).groupBy("source")
-             .agg(F.collect_list(_version_struct()).alias("open_rules")))
+    """Shape rule versions into the two lookup tables of the as-of filter.
+
+    The versions are cached, and one aggregate over them bounds the size of
+    both lookup tables (open versions; bucket entries of closed versions)
+    before either is broadcast.
+    """
+    real = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))) \
+        .select("source", *VERSION_FIELDS).persist()
     first = F.floor(F.col("valid_from") / bucket_ms)
     last = F.floor((F.col("valid_to") - 1) / bucket_ms)
+    sizes = real.agg(
+        F.count(F.when(F.col("valid_to").isNull(), 1)).alias("open_rows"),
+        F.coalesce(F.sum(F.when(F.col("valid_to").isNotNull(), last - first + 1)), F.lit(0)).alias("closed_rows"),
+    ).first()
+    open_ = (real.where(F.col("valid_to").isNull()).groupBy("source")
+             .agg(F.collect_list(_version_struct()).alias("open_rules")))
     closed = (real.where(F.col("valid_to").isNotNull())
               .select("source", F.explode(F.sequence(first, last)).alias("bucket"), _version_struct().alias("v"))
               .groupBy("source", "bucket").agg(F.collect_list("v").alias("closed_rules")))
-    closed = _maybe_broadcast(closed.persist(), broadcast_max_rows)
-    open_ = _maybe_broadcast(open_.persist(), broadcast_max_rows)
-    return RuleLookup(closed=closed, open=open_, bucket_ms=bucket_ms)
+    return RuleLookup(closed=_maybe_broadcast(closed, sizes.closed_rows, broadcast_max_rows),
+                      open=_maybe_broadcast(open_, sizes.open_rows, broadcast_max_rows),
+                      bucket_ms=bucket_ms, cached=real)
 
 
 def build_final_lookup(rules: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RuleLookup:
@@ -170,10 +180,10 @@ def build_final_lookup(rules: DataFrame, broadcast_max_rows: int = DEFAULT_BROAD
     applies whatever the record's time."""
     fixed = rules.select("source", "id", "parameter", "operator", "value",
                          F.lit(None).cast("bigint").alias("valid_from"),
-                         F.lit(None).cast("bigint").alias("valid_to"))
+                         F.lit(None).cast("bigint").alias("valid_to")).persist()
     open_ = fixed.groupBy("source").agg(F.collect_list(_version_struct()).alias("open_rules"))
-    return RuleLookup(closed=None, open=_maybe_broadcast(open_.persist(), broadcast_max_rows),
-                      bucket_ms=DEFAULT_BUCKET_MS, timeless=True)
+    return RuleLookup(closed=None, open=_maybe_broadcast(open_, fixed.count(), broadcast_max_rows),
+                      bucket_ms=DEFAULT_BUCKET_MS, timeless=True, cached=fixed)
 
 
 # ---------------------------------------------------------------- judging records
