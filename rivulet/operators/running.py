@@ -1,4 +1,4 @@
-"""Keyed running counts that scale past hot keys.
+"""Keyed running counts and sums that scale past hot keys.
 
 ``count(*) OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key to a
 single task; when one key holds a third of the data that task holds a third
@@ -21,28 +21,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  blocks: Sequence[Column], out: str = "cnt", peers_share: bool = False) -> DataFrame:
-    """Add ``out``: the number of rows with the same ``keys`` at or before each row.
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                  blocks: Sequence[Column], value: Column | str | None = None, out: str = "cnt",
+                  peers_share: bool = False) -> DataFrame:
+    """Add ``out``: the sum of ``value`` (or the number of rows, when ``value`` is
+    None) over the rows with the same ``keys`` at or before each row.
 
     ``order`` orders rows within a key; ``blocks`` are expressions whose values
     never decrease along ``order``.  With ``peers_share`` rows equal in
-    ``order`` share one position and each counts all of them; otherwise
+    ``order`` share one position and each includes all of them; otherwise
     ``order`` must be unique within a key.
     """
     block_names = [f"__blk{i}" for i in range(len(blocks))]
-    staged = df.select("*", *[b.alias(n) for b, n in zip(blocks, block_names)])
+    amount = F.lit(1).cast("bigint") if value is None else (F.col(value) if isinstance(value, str) else value)
+    staged = df.select("*", amount.alias("__amount"), *[b.alias(n) for b, n in zip(blocks, block_names)])
     group_cols = [*keys, *block_names]
 
-    per_block = staged.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    per_block = staged.groupBy(*group_cols).agg(F.sum("__amount").alias("__n"))
     before = Window.partitionBy(*keys).orderBy(*block_names).rowsBetween(
         Window.unboundedPreceding, -1)
     base = per_block.select(*group_cols, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__base"))
 
     inside = Window.partitionBy(*group_cols).orderBy(*order)
-    local = F.count(F.lit(1)).over(inside) if peers_share else F.row_number().over(inside)
-    with_local = staged.withColumn("__local", local)
+    if not peers_share:
+        inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_local = staged.withColumn("__local", F.sum("__amount").over(inside))
 
     joined = with_local.join(base, on=group_cols, how="inner")
-    return (joined.withColumn(out, (F.col("__base") + F.col("__local")).cast("bigint"))
-            .drop("__base", "__local", *block_names))
+    total = F.col("__base") + F.col("__local")
+    return (joined.withColumn(out, total if value is not None else total.cast("bigint"))
+            .drop("__base", "__local", "__amount", *block_names))
+
+
+def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                  blocks: Sequence[Column], out: str = "cnt", peers_share: bool = False) -> DataFrame:
+    """:func:`running_total` counting rows."""
+    return running_total(df, keys, order, blocks, None, out, peers_share)

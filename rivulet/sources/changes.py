@@ -39,6 +39,11 @@ def snapshot_envelopes(rows: DataFrame, server: str, db: str, table: str, file:
         F.to_json(F.struct(*[F.col(c) for c in rows.columns]), {"ignoreNullFields": "false"}).alias("after"))
 
 
+def change_feed(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+    """The snapshot envelopes followed by the log envelopes, as one change feed."""
+    return snapshot.unionByName(log)
+
+
 def read_jdbc_snapshot(spark: SparkSession, url: str, table: str, partition_column: str,
                        lower: int, upper: int, num_partitions: int, properties: dict | None = None) -> DataFrame:
     """Read a table for a snapshot in ``num_partitions`` parallel range queries on ``partition_column``."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.json import parse_record, utf8_text
 from rivulet.operators import changes as C
 from rivulet.operators import records, sql, text
 from rivulet.operators.counters import bucket_of
@@ -89,6 +90,22 @@ def running_word_count_writer(lines_stream: DataFrame, out_root: str, checkpoint
             .option("checkpointLocation", checkpoint))
 
 
+def running_count_per_source_writer(messages_stream: DataFrame, out_root: str, checkpoint: str):
+    """Each parsed record with a source and the running count of its source, totals kept in state.
+
+    Within a micro-batch rows are ordered by (timestamp, partition, offset), and
+    copies of one message share a count; later batches continue the totals.
+    """
+    parsed = messages_stream.select(
+        "partition", "offset", "timestamp",
+        parse_record(utf8_text(F.col("value")))["source"].alias("source")).where(F.col("source").isNotNull())
+    counted = running_count_stream(parsed, "source", ["timestamp", "partition", "offset"],
+                                   ["partition", "offset", "source"], peers_share=True)
+    return (counted.writeStream.outputMode("append")
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, out_root, batch_id))
+            .option("checkpointLocation", checkpoint))
+
+
 # ---------------------------------------------------------------- triples and SQL
 
 TRIPLE_APPEND_SCHEMA = sql.APPEND_SCHEMA

@@ -111,6 +111,11 @@ def read_rule_changes(spark: SparkSession, paths: RuleFilterPaths, upto_batch: i
     return landed.drop(BATCH_COLUMN).dropDuplicates()
 
 
+def current_rule_table(spark: SparkSession, paths: RuleFilterPaths) -> DataFrame:
+    """The rules in force after every rule change landed so far."""
+    return R.rule_table(R.rule_versions(read_rule_changes(spark, paths)))
+
+
 def _rules_position(spark: SparkSession, paths: RuleFilterPaths, batch_id: int) -> int | None:
     """The rule-change batch a record batch used, recorded on its first attempt."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_path(paths.rules_used, batch_id))
