@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   blocks: Sequence[Column], value: Column | str | None = None, out: str = "cnt",
-                  peers_share: bool = False) -> DataFrame:
+                  peers_share: bool = False, reuse_input: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``value`` (or the number of rows, when ``value`` is
     None) over the rows with the same ``keys`` at or before each row.
 
@@ -31,10 +32,17 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     never decrease along ``order``.  With ``peers_share`` rows equal in
     ``order`` share one position and each includes all of them; otherwise
     ``order`` must be unique within a key.
+
+    The input is read twice, once for the per-block counts and once for the
+    rows.  With ``reuse_input`` it is cached (memory, then disk) between the
+    two reads - worth it when the input is a narrow projection of something
+    costly to compute, such as parsed records.
     """
     block_names = [f"__blk{i}" for i in range(len(blocks))]
     amount = F.lit(1).cast("bigint") if value is None else (F.col(value) if isinstance(value, str) else value)
     staged = df.select("*", amount.alias("__amount"), *[b.alias(n) for b, n in zip(blocks, block_names)])
+    if reuse_input:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     group_cols = [*keys, *block_names]
 
     per_block = staged.groupBy(*group_cols).agg(F.sum("__amount").alias("__n"))
@@ -54,6 +62,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                  blocks: Sequence[Column], out: str = "cnt", peers_share: bool = False) -> DataFrame:
+                  blocks: Sequence[Column], out: str = "cnt", peers_share: bool = False,
+                  reuse_input: bool = False) -> DataFrame:
     """:func:`running_total` counting rows."""
-    return running_total(df, keys, order, blocks, None, out, peers_share)
+    return running_total(df, keys, order, blocks, None, out, peers_share, reuse_input)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import parse_record, utf8_text
+from rivulet.functions.rows import select_where
 from rivulet.operators.running import running_count
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -47,12 +48,15 @@ def partition_offset_ranges(messages: DataFrame) -> DataFrame:
 def message_count_by_key(messages: DataFrame) -> DataFrame:
     """Messages per key and each key's share of all messages (copies removed).
 
-    The total is a scalar subquery over the per-key counts, so the share needs
-    neither a global window nor a join.
+    Copies of a message are equal in every column, so grouping by the message
+    id together with its key removes them with a hash aggregate.  The per-key
+    counts are cached and the total is a scalar subquery over them, so the
+    share needs neither a global window nor a join, and the counts are computed
+    once.
     """
     keyed = messages.select(*MESSAGE_ID, utf8_text(F.col("key")).alias("key_text"))
-    one = keyed.dropDuplicates(MESSAGE_ID)
-    counts = one.groupBy("key_text").agg(F.count(F.lit(1)).alias("messages"))
+    one = keyed.distinct()
+    counts = one.groupBy("key_text").agg(F.count(F.lit(1)).alias("messages")).persist()
     total = counts.select(F.sum("messages")).scalar()
     return counts.select("key_text", "messages", (F.col("messages") / total).cast("double").alias("share"))
 
@@ -62,8 +66,8 @@ def running_count_per_source(messages: DataFrame, block_ms: int = RUNNING_BLOCK_
     (timestamp, partition, offset) order; copies share a position."""
     parsed = messages.select("partition", "offset", "timestamp",
                              parse_record(utf8_text(F.col("value")))["source"].alias("source"))
-    keep = parsed.where(F.col("source").isNotNull())
+    keep = select_where(parsed, F.col("source").isNotNull(), "partition", "offset", "timestamp", "source")
     blocks = [F.floor(F.unix_micros("timestamp") / (block_ms * 1000))]
     counted = running_count(keep, keys=["source"], order=["timestamp", "partition", "offset"],
-                            blocks=blocks, peers_share=True)
+                            blocks=blocks, peers_share=True, reuse_input=True)
     return counted.select("partition", "offset", "source", "cnt")

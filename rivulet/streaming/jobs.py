@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.json import parse_record, utf8_text
+from rivulet.functions.rows import select_where
 from rivulet.operators import changes as C
 from rivulet.operators import records, sql, text
 from rivulet.operators.counters import bucket_of
@@ -96,9 +97,10 @@ def running_count_per_source_writer(messages_stream: DataFrame, out_root: str, c
     Within a micro-batch rows are ordered by (timestamp, partition, offset), and
     copies of one message share a count; later batches continue the totals.
     """
-    parsed = messages_stream.select(
-        "partition", "offset", "timestamp",
-        parse_record(utf8_text(F.col("value")))["source"].alias("source")).where(F.col("source").isNotNull())
+    parsed = select_where(
+        messages_stream.select("partition", "offset", "timestamp",
+                               parse_record(utf8_text(F.col("value")))["source"].alias("source")),
+        F.col("source").isNotNull(), "partition", "offset", "timestamp", "source")
     counted = running_count_stream(parsed, "source", ["timestamp", "partition", "offset"],
                                    ["partition", "offset", "source"], peers_share=True)
     return (counted.writeStream.outputMode("append")
