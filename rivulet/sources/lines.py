@@ -17,7 +17,7 @@ def read_text_files(spark: SparkSession, path: str, line_numbers: bool = False)
     if not line_numbers:
         df = spark.read.text(path)
         return df.select(F.col("_metadata.file_path").alias("file_name"), "value")
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     lines = whole.select(F.col("_metadata.file_path").alias("file_name"),
                          F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1))
                          .alias("idx", "value"))
