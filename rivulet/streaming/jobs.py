@@ -23,7 +23,7 @@ from rivulet.operators.topics import MESSAGE_ID, message_dedup
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import rule_filter as RF
-from rivulet.streaming.runner import run_available, run_with_restarts
+from rivulet.streaming.runner import run_available, run_with_restarts, start_continuous
 from rivulet.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, write_batch
 from rivulet.streaming.state import running_count_stream
 
@@ -41,6 +41,21 @@ def run_rule_filter(spark: SparkSession, base_dir: str, mode: str = "as_of",
     return paths
 
 
+def deploy_rule_filter(changes_stream: DataFrame, records_stream: DataFrame, root: str, mode: str = "as_of",
+                       interval: str = "500 milliseconds"):
+    """Start rule capture and the record filter as continuous queries over live
+    streams (for example Kafka topics); returns both running queries.
+
+    In ``as_of`` mode a record is judged exactly when rule capture has landed
+    every change committed before the record's time; give the change feed the
+    shorter trigger interval or run cycles with :func:`run_rule_filter`.
+    """
+    paths = RF.RuleFilterPaths(root)
+    capture = start_continuous(RF.rule_capture_writer(changes_stream, paths), interval)
+    records = start_continuous(RF.record_filter_writer(records_stream, paths, mode), interval)
+    return capture, records
+
+
 def dynamic_rule_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passing records of the as-of rule filter, run as streams."""
     return RF.read_passed(spark, run_rule_filter(spark, base_dir, "as_of"))
@@ -136,6 +151,18 @@ def triples_sql_writer(messages_stream: DataFrame, root: str, on_error: str = "q
             .option("checkpointLocation", f"{root}/_checkpoint"))
 
 
+def deploy_topic_triples_sql(messages_stream: DataFrame, root: str, on_error: str = "quarantine",
+                            interval: str = "500 milliseconds", attempts: int = 4, delay_s: float = 10.0):
+    """Run the triple SQL job continuously, a micro-batch every ``interval``,
+    restarting from its checkpoint after a failure up to ``attempts`` times,
+    ``delay_s`` seconds apart.  Blocks until the query stops or gives up."""
+    def run():
+        query = start_continuous(triples_sql_writer(messages_stream, root, on_error), interval)
+        query.awaitTermination()
+        return query
+    return run_with_restarts(run, attempts, delay_s)
+
+
 def topic_triples_sql(spark: SparkSession, base_dir: str, on_error: str = "quarantine") -> DataFrame:
     """Append rows of the triple SQL job, run as a stream with restarts."""
     root = new_run_dir(spark, "topic_triples_sql")

@@ -227,3 +227,20 @@ def test_running_sum_matches_brute_force(spark):
     for key, seq, v in rows:
         sums[key] = sums.get(key, 0.0) + v
         assert got[seq] == sums[key]
+
+
+def test_continuous_rule_filter_deployment(spark, sf001, tmp_path):
+    root = str(tmp_path / "job")
+    capture, filt = J.deploy_rule_filter(read_table_stream(spark, sf001, "change_events"),
+                                         read_table_stream(spark, sf001, "data_messages"), root,
+                                         mode="current", interval="200 milliseconds")
+    try:
+        capture.processAllAvailable()
+        filt.processAllAvailable()
+    finally:
+        capture.stop()
+        filt.stop()
+    paths = RF.RuleFilterPaths(root)
+    assert RF.read_rule_changes(spark, paths).count() == B.rule_change_capture(spark, sf001).count()
+    assert bag(RF.current_rule_table(spark, paths).collect()) == bag(B.rule_table(spark, sf001).collect())
+    assert RF.read_passed(spark, paths).count() > 0
