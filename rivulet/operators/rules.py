@@ -39,8 +39,10 @@ from rivulet.operators.records import with_attrs
 RULE_ORDER = ["commit_ms", "file", "pos", "row_idx"]
 RULE_KEY = ["source", "id"]
 
-# Width of the time buckets that closed rule versions are cut into.
+# Least width of the time buckets that closed rule versions are cut into.
 DEFAULT_BUCKET_MS = 3_600_000
+# Bucket entries of closed versions that the bucket width is chosen for.
+DEFAULT_TARGET_BUCKET_ROWS = 500_000
 # Largest lookup table (rows) that is broadcast; larger ones are joined by key.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
@@ -149,29 +151,37 @@ def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def build_lookup(versions: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
-                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RuleLookup:
+def build_lookup(versions: DataFrame, bucket_ms: int | None = None,
+                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                 target_bucket_rows: int = DEFAULT_TARGET_BUCKET_ROWS) -> RuleLookup:
     """Shape rule versions into the two lookup tables of the as-of filter.
 
-    The versions are cached, and one aggregate over them bounds the size of
-    both lookup tables (open versions; bucket entries of closed versions)
-    before either is broadcast.
+    The versions are cached, and one aggregate over them sizes both lookup
+    tables before either is broadcast.  Without an explicit ``bucket_ms`` the
+    bucket width is at least :data:`DEFAULT_BUCKET_MS` and wide enough that the
+    closed versions fill about ``target_bucket_rows`` bucket entries, so a
+    long rule history never outgrows the broadcast.
     """
     real = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))) \
         .select("source", *VERSION_FIELDS).persist()
-    first = F.floor(F.col("valid_from") / bucket_ms)
-    last = F.floor((F.col("valid_to") - 1) / bucket_ms)
+    closed_span = F.when(F.col("valid_to").isNotNull(), F.col("valid_to") - F.col("valid_from"))
     sizes = real.agg(
         F.count(F.when(F.col("valid_to").isNull(), 1)).alias("open_rows"),
-        F.coalesce(F.sum(F.when(F.col("valid_to").isNotNull(), last - first + 1)), F.lit(0)).alias("closed_rows"),
+        F.count(closed_span).alias("closed_versions"),
+        F.coalesce(F.sum(closed_span), F.lit(0)).alias("closed_span"),
     ).first()
+    if bucket_ms is None:
+        bucket_ms = max(DEFAULT_BUCKET_MS, -(-int(sizes.closed_span) // target_bucket_rows))
+    closed_rows = int(sizes.closed_span) // bucket_ms + 2 * int(sizes.closed_versions)
+    first = F.floor(F.col("valid_from") / bucket_ms)
+    last = F.floor((F.col("valid_to") - 1) / bucket_ms)
     open_ = (real.where(F.col("valid_to").isNull()).groupBy("source")
              .agg(F.collect_list(_version_struct()).alias("open_rules")))
     closed = (real.where(F.col("valid_to").isNotNull())
               .select("source", F.explode(F.sequence(first, last)).alias("bucket"), _version_struct().alias("v"))
               .groupBy("source", "bucket").agg(F.collect_list("v").alias("closed_rules")))
-    return RuleLookup(closed=_maybe_broadcast(closed, sizes.closed_rows, broadcast_max_rows),
-                      open=_maybe_broadcast(open_, sizes.open_rows, broadcast_max_rows),
+    return RuleLookup(closed=_maybe_broadcast(closed, closed_rows, broadcast_max_rows),
+                      open=_maybe_broadcast(open_, int(sizes.open_rows), broadcast_max_rows),
                       bucket_ms=bucket_ms, cached=real)
 
 

@@ -151,3 +151,20 @@ def test_random_logs_match_sequential_model(spark, events, bucket_ms):
     changes = changes_df(spark, change_rows) if change_rows else changes_df(spark, [rule_change("c", 0, "z", 1)])
     judged = R.judge_records(topic_df(spark, rec_rows), R.build_lookup(_versions(changes), bucket_ms=bucket_ms))
     assert {r.offset for r in R.passing_records(judged).collect()} == expected
+
+
+def test_long_history_widens_buckets(spark):
+    # made-up rules in force for about three years each, changed every 100 days
+    day = 86_400_000
+    rows = []
+    for k in range(12):
+        rows.append(rule_change("c" if k == 0 else "u", k * 100 * day, "a", 1, "t", 3, str(k)))
+    lookup = R.build_lookup(_versions(changes_df(spark, rows)), target_bucket_rows=50)
+    assert lookup.bucket_ms > R.DEFAULT_BUCKET_MS
+    assert lookup.closed.count() <= 50 + 2 * 11
+    recs = topic_df(spark, [record(k * 100 * day + 5, {"source": "a", "t": str(k + 1)}) for k in range(12)])
+    passed = {r.offset for r in R.passing_records(R.judge_records(recs, lookup)).collect()}
+    # a record passes when its t sorts after the value in force, as text
+    expected = {k * 100 * day + 5 for k in range(12) if str(k + 1) > str(k)}
+    assert passed == expected
+    lookup.release()
