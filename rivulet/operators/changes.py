@@ -195,7 +195,7 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     ``max_by`` over the change order is aggregated partially on each task, so a
     hot row key shuffles one row per task, and redelivered copies - identical
     in order and content - need no separate dedup.  Distinct changes at one log
-    position (a malformed feed) are ordered by capture time, op and image.  With ``as_of_ms`` only
+    position (a malformed feed) are ordered by capture time, op and image hash.  With ``as_of_ms`` only
     changes committed at or before that time are applied.
     """
     live = changes.where(F.col("op").isin(*ALL_OPS))
@@ -206,9 +206,9 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
         F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
         F.get_json_object(image, "$.id").try_cast("bigint").alias("id"),
         # Log order; distinct changes sharing a position are ordered by capture
-        # time, op and image so that the choice does not depend on the plan.
+        # time, op and a hash of the image so that the choice does not depend on the plan.
         F.struct(F.col("source.ts_ms"), F.col("source.file"), F.col("source.pos"),
-                 F.col("source.row"), F.col("ts_ms"), F.col("op"), F.col("after")).alias("ord"),
+                 F.col("source.row"), F.col("ts_ms"), F.col("op"), F.xxhash64("after")).alias("ord"),
         F.struct(F.col("after").alias("image"), F.col("op").alias("last_op"),
                  F.col("source.ts_ms").alias("commit_ms")).alias("chg"))
     last = keyed.groupBy("db", "tbl", "id").agg(F.max_by("chg", "ord").alias("last"))
