@@ -112,3 +112,17 @@ def test_retire_moved_filter(spark, duck, sf001):
     plain = bag(B.rule_filter_as_of(spark, sf001).collect())
     # retiring a rule can only let more records through
     assert not (plain - moved)
+
+
+def test_hit_counts(spark, sf001, as_of_model):
+    expected = Counter()
+    for (part, off, src, rid, verdict), n in as_of_model[2].items():
+        expected[(src, rid, "checked")] += n if verdict in ("pass", "fail") else 0
+        expected[(src, rid, "failed")] += n if verdict == "fail" else 0
+        expected[(src, rid, "skipped")] += n if verdict == "skip" else 0
+        expected[(src, rid, "errors")] += n if verdict == "error" else 0
+    keys = {(s, r) for s, r, _ in expected}
+    want = bag((s, r, expected[(s, r, "checked")], expected[(s, r, "failed")], expected[(s, r, "skipped")],
+                expected[(s, r, "errors")]) for s, r in keys)
+    got = bag(B.rule_hit_counts(spark, sf001).collect())
+    assert got == want, diff(got, want)

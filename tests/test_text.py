@@ -78,3 +78,12 @@ def test_distinct_estimate_within_five_percent(spark):
     df = lines_df(spark, [" ".join(words[i:i + 50]) for i in range(0, 5000, 50)] + [""])
     est = text.distinct_words_estimate(text.tokenize_lines(df)).first().approx_distinct
     assert abs(est - 5001) / 5001 < 0.05
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_estimate_on_whole_tables(spark, data_root, sf):
+    from rivulet.plans import batch as B
+    base = f"{data_root}/{sf}"
+    exact = B.batch_word_count(spark, base).count()
+    est = B.distinct_words_estimate(spark, base).first().approx_distinct
+    assert abs(est - exact) / exact < 0.05
