@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from rivulet.operators import rules as R
 from rivulet.operators.changes import decode_rule_changes, rule_change_rejects, scope_changes
 from rivulet.sources.tables import spread
-from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, fan_out, read_batches, write_batch
+from rivulet.streaming.sinks import BATCH_COLUMN, fan_out, read_batches
 
 RULE_CHANGE_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()), T.StructField("type", T.IntegerType()),
@@ -49,7 +49,6 @@ TEXT_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("text", T.StringType()),
 ])
-_USED_SCHEMA = T.StructType([T.StructField("rules_upto", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -116,18 +115,46 @@ def current_rule_table(spark: SparkSession, paths: RuleFilterPaths) -> DataFrame
     return R.rule_table(R.rule_versions(read_rule_changes(spark, paths)))
 
 
-def _rules_position(spark: SparkSession, paths: RuleFilterPaths, batch_id: int) -> int | None:
-    """The rule-change batch a record batch used, recorded on its first attempt."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(batch_path(paths.rules_used, batch_id))
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath):
-        row = spark.read.schema(_USED_SCHEMA).parquet(batch_path(paths.rules_used, batch_id)).first()
-        if row is not None:
-            return row.rules_upto
-    upto = (read_batches(spark, paths.rule_changes, RULE_CHANGE_SCHEMA)
-            .agg(F.max(BATCH_COLUMN)).first()[0])
-    upto = -1 if upto is None else int(upto)
-    write_batch(spark.createDataFrame([(upto,)], _USED_SCHEMA), paths.rules_used, batch_id)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _landed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids with a completed folder under ``root`` (a listing, no Spark job)."""
+    fs, jpath = _fs(spark, root)
+    if not fs.exists(jpath):
+        return []
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
+            done = status.getPath().suffix("/_SUCCESS")
+            if fs.exists(done):
+                ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
+def _rules_position(spark: SparkSession, paths: RuleFilterPaths, batch_id: int) -> int:
+    """The last rule-change batch a record batch uses, fixed on its first attempt.
+
+    The first attempt notes it in a small marker file; a retry reads the marker
+    and so sees the same rules.
+    """
+    fs, marker = _fs(spark, f"{paths.rules_used}/{batch_id}")
+    if fs.exists(marker):
+        stream = fs.open(marker)
+        try:
+            return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    upto = max(_landed_batches(spark, paths.rule_changes), default=-1)
+    out = fs.create(marker, True)
+    try:
+        out.write(bytearray(str(upto).encode()))
+    finally:
+        out.close()
     return upto
 
 

@@ -244,3 +244,16 @@ def test_continuous_rule_filter_deployment(spark, sf001, tmp_path):
     assert RF.read_rule_changes(spark, paths).count() == B.rule_change_capture(spark, sf001).count()
     assert bag(RF.current_rule_table(spark, paths).collect()) == bag(B.rule_table(spark, sf001).collect())
     assert RF.read_passed(spark, paths).count() > 0
+
+
+def test_retry_sees_the_rules_of_its_first_attempt(spark, tmp_path):
+    paths = RF.RuleFilterPaths(str(tmp_path / "job"))
+    rule = spark.createDataFrame([(1, 0, "a", "t", 3, "5", 1, "f", 1, 0)], RF.RULE_CHANGE_SCHEMA)
+    assert RF._rules_position(spark, paths, 0) == -1
+    write_batch(rule, paths.rule_changes, 0)
+    assert RF._rules_position(spark, paths, 1) == 0
+    write_batch(rule, paths.rule_changes, 1)
+    # a retry of record batch 1 keeps using rule batches up to 0
+    assert RF._rules_position(spark, paths, 1) == 0
+    assert RF._rules_position(spark, paths, 2) == 1
+    assert RF.read_rule_changes(spark, paths, 0).count() == 1
