@@ -11,7 +11,7 @@ def lines_df(spark, values, file_name="f.txt"):
 
 
 def java_split_space(line):
-    """Reference behaviour of Java's line.split(" ") after dropping one trailing CR."""
+    """Expected tokens: Java's line.split(" ") after dropping one trailing CR."""
     if line.endswith("\r"):
         line = line[:-1]
     if line == "":
@@ -41,7 +41,7 @@ def test_tokenizer_edge_cases(spark, line, tokens):
 
 
 def test_sample_word_count(spark):
-    sample = ["hello world", "hello flink", "hello spark", "keep going", "keep calm", "and carry on"]
+    sample = ["hello world", "hello river", "hello spark", "keep going", "keep calm", "and carry on"]
     counts = {r.word: r.cnt for r in text.word_count(text.tokenize_lines(lines_df(spark, sample))).collect()}
     assert counts["hello"] == 3 and counts["keep"] == 2
     assert sum(counts.values()) == 13 and len(counts) == 10
