@@ -15,12 +15,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: UTC timestamps, adaptive execution with
-# skew-join splitting, and no web UI.
+# Settings the jobs are tuned for: UTC timestamps; adaptive execution that
+# coalesces small shuffle partitions (also inside cached plans, such as the
+# cached rule history) and splits skewed join partitions; no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
 }

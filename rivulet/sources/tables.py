@@ -76,10 +76,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     redistributed round-robin; a scan of many files or row groups - any large
     table - is left as it is, so this never adds a shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) leave the scan as it is.
         return df
-    return df.repartition(target)
+    return df if partitions >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:

@@ -58,3 +58,11 @@ def test_spread_only_widens_narrow_scans(spark, sf001):
     assert spread(wide) is wide
     assert spread(raw, 4).rdd.getNumPartitions() == 4
     assert read_table(spark, sf001, "data_messages").count() == raw.count()
+
+
+def test_command_line_lists_and_runs(spark, tmp_path, capsys):
+    from rivulet.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"rule_filter_as_of", "dynamic_rule_filter", "batch_word_count", "mirror_tables"} <= set(jobs)
+    assert main(["list"]) == 0
+    assert "rule_filter_as_of" in capsys.readouterr().out
