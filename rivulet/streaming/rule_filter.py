@@ -93,10 +93,11 @@ def rule_capture_writer(changes_stream: DataFrame, paths: RuleFilterPaths, db: s
     scoped = scope_changes(changes_stream, db, table)
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        # Rules change rarely: batches without changes write no folder.
         fan_out(batch, batch_id, {
             paths.rule_changes: lambda b: decode_rule_changes(b, snapshot_as_insert=snapshot_as_insert),
             paths.rule_rejects: rule_change_rejects,
-        })
+        }, skip_empty=True)
 
     return (scoped.writeStream.foreachBatch(land)
             .option("checkpointLocation", paths.checkpoint("rule_capture")))

@@ -15,17 +15,25 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``root/batch_id=<id>``, replacing any earlier attempt."""
+def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = False) -> None:
+    """Write one micro-batch's rows to ``root/batch_id=<id>``, replacing any earlier attempt.
+
+    With ``skip_empty`` a batch without rows writes nothing, which keeps tables
+    that rarely change (a rule-change table fed every half second) from
+    growing a folder per micro-batch.
+    """
+    if skip_empty and df.isEmpty():
+        return
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def fan_out(batch: DataFrame, batch_id: int, branches: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+def fan_out(batch: DataFrame, batch_id: int, branches: dict[str, Callable[[DataFrame], DataFrame]],
+            skip_empty: bool = False) -> None:
     """Write several outputs derived from one micro-batch, computing the batch once."""
     batch.persist()
     try:
         for root, derive in branches.items():
-            write_batch(derive(batch), root, batch_id)
+            write_batch(derive(batch), root, batch_id, skip_empty)
     finally:
         batch.unpersist()
 

@@ -257,3 +257,12 @@ def test_retry_sees_the_rules_of_its_first_attempt(spark, tmp_path):
     assert RF._rules_position(spark, paths, 1) == 0
     assert RF._rules_position(spark, paths, 2) == 1
     assert RF.read_rule_changes(spark, paths, 0).count() == 1
+
+
+def test_empty_batches_write_no_folder(spark, tmp_path):
+    root = str(tmp_path / "t")
+    empty = spark.createDataFrame([], "x INT")
+    write_batch(empty, root, 0, skip_empty=True)
+    assert not os.path.exists(root)
+    write_batch(spark.createDataFrame([(1,)], "x INT"), root, 1, skip_empty=True)
+    assert os.listdir(root) == ["batch_id=1"]
