@@ -133,6 +133,14 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
                         "seq", field(F.col("parts"), 0).alias("name"), "ts", "temperature")
 
 
+def sensor_readings_by_name(readings: DataFrame) -> DataFrame:
+    """Per sensor name: readings, first and last timestamp, least and greatest
+    temperature (NaN sorts above every number, as Spark orders doubles)."""
+    return readings.groupBy("name").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
+
+
 def sensor_rejects(lines: DataFrame) -> DataFrame:
     """``seq, reason, line`` for lines :func:`parse_sensor_lines` rejects, first failing check."""
     staged = _sensor_parts(lines).withColumn("reason", _sensor_reason())

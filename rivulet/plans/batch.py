@@ -171,6 +171,10 @@ def sensor_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.sensor_rejects(_sensor_lines(spark, base_dir))
 
 
+def sensor_readings_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    return records.sensor_readings_by_name(parse_sensor_lines(spark, base_dir))
+
+
 def sensor_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return counters.sensor_running_count(parse_sensor_lines(spark, base_dir), buckets=4)
 
@@ -263,6 +267,12 @@ def rule_filter_final(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.passing_records(rules.judge_records(_messages(spark, base_dir), lookup))
 
 
+def rule_filter_final_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records the final rule table cannot judge, with the reason."""
+    lookup = rules.build_final_lookup(rule_table(spark, base_dir))
+    return rules.filter_errors(rules.judge_records(_messages(spark, base_dir), lookup))
+
+
 def rule_filter_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.filter_errors(judged_as_of(spark, base_dir))
 

@@ -92,6 +92,11 @@ SELECT seq, parts[1] AS name, ts, temperature FROM s WHERE reason IS NULL"""
 
 SENSOR_REJECTS_SQL = f"WITH {_SENSOR_PARTS} SELECT seq, reason, line FROM s WHERE reason IS NOT NULL"
 
+SENSOR_READINGS_BY_NAME_SQL = f"""WITH {_SENSOR_PARTS}
+SELECT parts[1] AS name, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM s WHERE reason IS NULL GROUP BY parts[1]"""
+
 SENSOR_RUNNING_COUNT_SQL = f"""WITH {_SENSOR_PARTS}
 SELECT seq, CAST(seq % 4 AS INTEGER) AS bucket,
        count(*) OVER (PARTITION BY seq % 4 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt

@@ -126,3 +126,9 @@ def test_hit_counts(spark, sf001, as_of_model):
                 expected[(s, r, "errors")]) for s, r in keys)
     got = bag(B.rule_hit_counts(spark, sf001).collect())
     assert got == want, diff(got, want)
+
+
+def test_final_errors(spark, duck, sf001):
+    expected = _model(duck, sf001, final=True)[1]
+    got = bag(B.rule_filter_final_errors(spark, sf001).collect())
+    assert got == expected, diff(got, expected)
