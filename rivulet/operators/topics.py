@@ -8,7 +8,7 @@ at another offset - are different messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import parse_record, utf8_text
@@ -71,3 +71,34 @@ def running_count_per_source(messages: DataFrame, block_ms: int = RUNNING_BLOCK_
     counted = running_count(keep, keys=["source"], order=["timestamp", "partition", "offset"],
                             blocks=blocks, peers_share=True, reuse_input=True)
     return counted.select("partition", "offset", "source", "cnt")
+
+
+# Offsets per block when a partition's running maximum is spread over tasks.
+OFFSETS_PER_BLOCK = 4096
+
+
+def late_records(messages: DataFrame, lag_ms: int = 60_000, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+    """Messages whose producer time lies more than ``lag_ms`` before the greatest
+    producer time among earlier offsets of their topic partition - late data,
+    which an as-of rule filter judges by the rules of its own, older time.
+
+    One row per late message (copies removed): ``topic, partition, offset,
+    timestamp, max_seen`` (the greatest earlier time) and ``late_ms``.  The
+    running maximum is taken in blocks of offsets, like the running counts, so
+    a hot partition is spread over many tasks.
+    """
+    one = messages.select(*MESSAGE_ID, "timestamp").dropDuplicates(MESSAGE_ID)
+    staged = one.select(*MESSAGE_ID, "timestamp", F.unix_micros("timestamp").alias("ts_us"),
+                        F.floor(F.col("offset") / offsets_per_block).alias("blk"))
+    keys = ["topic", "partition"]
+    per_block = staged.groupBy(*keys, "blk").agg(F.max("ts_us").alias("blk_max"))
+    before = Window.partitionBy(*keys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    base = per_block.select(*keys, "blk", F.max("blk_max").over(before).alias("prior_max"))
+    inside = Window.partitionBy(*keys, "blk").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    local = staged.withColumn("local_max", F.max("ts_us").over(inside))
+    joined = local.join(base, [*keys, "blk"])
+    seen = F.greatest("local_max", "prior_max")
+    late_by = seen - F.col("ts_us")
+    return select_where(
+        joined, late_by > lag_ms * 1000, *MESSAGE_ID, "timestamp",
+        F.timestamp_micros(seen).alias("max_seen"), F.floor(late_by / 1000).cast("bigint").alias("late_ms"))

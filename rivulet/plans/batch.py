@@ -126,6 +126,10 @@ def message_count_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.message_count_by_key(_messages(spark, base_dir))
 
 
+def late_records(spark: SparkSession, base_dir: str, lag_ms: int = 60_000) -> DataFrame:
+    return topics.late_records(_messages(spark, base_dir), lag_ms)
+
+
 def running_count_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return topics.running_count_per_source(_messages(spark, base_dir))
 

@@ -317,6 +317,18 @@ c AS (SELECT key_text, count(*) AS messages FROM one GROUP BY key_text)
 SELECT key_text, messages, messages / (SELECT sum(messages) FROM c) AS share FROM c"""
 
 
+LATE_RECORDS_SQL = """
+WITH one AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+             FROM data_messages),
+seen AS (
+  SELECT *, max(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_us
+  FROM one)
+SELECT topic, "partition", "offset", "timestamp", make_timestamptz(seen_us) AS max_seen,
+       CAST(floor((seen_us - epoch_us("timestamp")) / 1000) AS BIGINT) AS late_ms
+FROM seen WHERE seen_us - epoch_us("timestamp") > 60000000"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job that has one."""
     out = {}
