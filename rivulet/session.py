@@ -17,13 +17,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: UTC timestamps; adaptive execution that
 # coalesces small shuffle partitions (also inside cached plans, such as the
-# cached rule history) and splits skewed join partitions; no web UI.
+# cached rule history) and splits skewed join partitions; RocksDB state; no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state (word totals, per-key counts) in RocksDB: off the JVM
+    # heap, spilled to local disk and checkpointed incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
