@@ -95,3 +95,15 @@ def test_snapshot_envelopes_round_trip(spark):
     env = snapshot_envelopes(table, "s1", "app", "users", "binlog.000001", 4, 1000)
     mirrored = C.mirror_tables(env).collect()
     assert sorted((r.id, json.loads(r.image)["name"]) for r in mirrored) == [(1, "x"), (2, None)]
+
+
+def test_mirror_written_per_table(spark, sf001, tmp_path):
+    from rivulet.plans import batch as B
+    out = str(tmp_path / "mirrors")
+    B.write_mirror_tables(spark, sf001, out)
+    B.write_mirror_tables(spark, sf001, out)
+    back = spark.read.parquet(out)
+    expected = B.mirror_tables(spark, sf001)
+    assert back.count() == expected.count()
+    tables = {(r.db, r.tbl) for r in expected.select("db", "tbl").distinct().collect()}
+    assert {(r.db, r.tbl) for r in back.select("db", "tbl").distinct().collect()} == tables
