@@ -14,6 +14,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from rivulet.plans import batch
 from rivulet.streaming import jobs as stream_jobs
 
@@ -27,7 +29,8 @@ def available_jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             others_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
-            if [p.name for p in params[:2]] == ["spark", "base_dir"] and others_optional:
+            returns_frame = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
+            if [p.name for p in params[:2]] == ["spark", "base_dir"] and others_optional and returns_frame:
                 found[name] = fn
     return found
 
