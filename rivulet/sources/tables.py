@@ -73,8 +73,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table landed as a few large row groups scans in a few tasks, and jobs
     without a shuffle would then run entirely in those tasks.  Below
     ``min_partitions`` (default: the default parallelism) the rows are
-    redistributed round-robin; a scan of many files or row groups - any large
-    table - is left as it is, so this never adds a shuffle at scale.
+    redistributed by a hash of their own columns - deterministic on retry,
+    without the sort that round-robin redistribution needs; a scan of many
+    files or row groups - any large table - is left as it is, so this never
+    adds a shuffle at scale.
     """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -82,7 +84,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without the RDD API (Spark Connect) leave the scan as it is.
         return df
-    return df if partitions >= target else df.repartition(target)
+    if partitions >= target:
+        return df
+    hashable = [c for c, t in df.dtypes if not t.startswith(("map", "array"))]
+    return df.repartition(target, *hashable) if hashable else df.repartition(target)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
