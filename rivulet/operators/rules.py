@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.json import render_map, utf16_key
 from rivulet.functions.rows import select_where
 from rivulet.operators.records import with_attrs
+from rivulet.session import checkpointed
 
 RULE_ORDER = ["commit_ms", "file", "pos", "row_idx"]
 RULE_KEY = ["source", "id"]
@@ -134,12 +135,6 @@ class RuleLookup:
     open: DataFrame
     bucket_ms: int
     timeless: bool = False
-    cached: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop the cached rule versions (call when a micro-batch is done with them)."""
-        if self.cached is not None:
-            self.cached.unpersist()
 
 
 def _version_struct() -> Column:
@@ -156,14 +151,14 @@ def build_lookup(versions: DataFrame, bucket_ms: int | None = None,
                  target_bucket_rows: int = DEFAULT_TARGET_BUCKET_ROWS) -> RuleLookup:
     """Shape rule versions into the two lookup tables of the as-of filter.
 
-    The versions are cached, and one aggregate over them sizes both lookup
-    tables before either is broadcast.  Without an explicit ``bucket_ms`` the
+    The versions are checkpointed, and one aggregate over them sizes both
+    lookup tables before either is broadcast.  Without an explicit ``bucket_ms`` the
     bucket width is at least :data:`DEFAULT_BUCKET_MS` and wide enough that the
     closed versions fill about ``target_bucket_rows`` bucket entries, so a
     long rule history never outgrows the broadcast.
     """
-    real = versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))) \
-        .select("source", *VERSION_FIELDS).persist()
+    real = checkpointed(versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+                        .select("source", *VERSION_FIELDS))
     closed_span = F.when(F.col("valid_to").isNotNull(), F.col("valid_to") - F.col("valid_from"))
     sizes = real.agg(
         F.count(F.when(F.col("valid_to").isNull(), 1)).alias("open_rows"),
@@ -182,18 +177,18 @@ def build_lookup(versions: DataFrame, bucket_ms: int | None = None,
               .groupBy("source", "bucket").agg(F.collect_list("v").alias("closed_rules")))
     return RuleLookup(closed=_maybe_broadcast(closed, closed_rows, broadcast_max_rows),
                       open=_maybe_broadcast(open_, int(sizes.open_rows), broadcast_max_rows),
-                      bucket_ms=bucket_ms, cached=real)
+                      bucket_ms=bucket_ms)
 
 
 def build_final_lookup(rules: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RuleLookup:
     """Lookup for a fixed rule table (``source, id, parameter, operator, value``): every rule
     applies whatever the record's time."""
-    fixed = rules.select("source", "id", "parameter", "operator", "value",
-                         F.lit(None).cast("bigint").alias("valid_from"),
-                         F.lit(None).cast("bigint").alias("valid_to")).persist()
+    fixed = checkpointed(rules.select("source", "id", "parameter", "operator", "value",
+                                      F.lit(None).cast("bigint").alias("valid_from"),
+                                      F.lit(None).cast("bigint").alias("valid_to")))
     open_ = fixed.groupBy("source").agg(F.collect_list(_version_struct()).alias("open_rules"))
     return RuleLookup(closed=None, open=_maybe_broadcast(open_, fixed.count(), broadcast_max_rows),
-                      bucket_ms=DEFAULT_BUCKET_MS, timeless=True, cached=fixed)
+                      bucket_ms=DEFAULT_BUCKET_MS, timeless=True)
 
 
 # ---------------------------------------------------------------- judging records

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import checkpointed
+
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   blocks: Sequence[Column], value: Column | str | None = None, out: str = "cnt",
@@ -34,15 +35,15 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` must be unique within a key.
 
     The input is read twice, once for the per-block counts and once for the
-    rows.  With ``reuse_input`` it is cached (memory, then disk) between the
-    two reads - worth it when the input is a narrow projection of something
+    rows.  With ``reuse_input`` it is computed once into the shared checkpoint
+    folder - worth it when the input is a narrow projection of something
     costly to compute, such as parsed records.
     """
     block_names = [f"__blk{i}" for i in range(len(blocks))]
     amount = F.lit(1).cast("bigint") if value is None else (F.col(value) if isinstance(value, str) else value)
     staged = df.select("*", amount.alias("__amount"), *[b.alias(n) for b, n in zip(blocks, block_names)])
     if reuse_input:
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        staged = checkpointed(staged)
     group_cols = [*keys, *block_names]
 
     per_block = staged.groupBy(*group_cols).agg(F.sum("__amount").alias("__n"))

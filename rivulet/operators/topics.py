@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.json import parse_record, utf8_text
 from rivulet.functions.rows import select_where
 from rivulet.operators.running import running_count
+from rivulet.session import checkpointed
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -50,13 +51,13 @@ def message_count_by_key(messages: DataFrame) -> DataFrame:
 
     Copies of a message are equal in every column, so grouping by the message
     id together with its key removes them with a hash aggregate.  The per-key
-    counts are cached and the total is a scalar subquery over them, so the
-    share needs neither a global window nor a join, and the counts are computed
-    once.
+    counts are checkpointed and the total is a scalar subquery over them, so
+    the share needs neither a global window nor a join, and the counts are
+    computed once.
     """
     keyed = messages.select(*MESSAGE_ID, utf8_text(F.col("key")).alias("key_text"))
     one = keyed.distinct()
-    counts = one.groupBy("key_text").agg(F.count(F.lit(1)).alias("messages")).persist()
+    counts = checkpointed(one.groupBy("key_text").agg(F.count(F.lit(1)).alias("messages")))
     total = counts.select(F.sum("messages")).scalar()
     return counts.select("key_text", "messages", (F.col("messages") / total).cast("double").alias("share"))
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: UTC timestamps; adaptive execution that
 # coalesces small shuffle partitions (also inside cached plans, such as the
@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     # heap, spilled to local disk and checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoint files of intermediate tables are removed once no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -53,26 +55,42 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets its own temporary folder, which is
-    then recorded in the session.  A cluster session without it is an error:
-    a machine-local folder would be lost with its executor.
+    The setting is also handed to the SparkContext, so that ``checkpoint()``
+    writes there.  A local session without the setting gets its own temporary
+    folder, which is then recorded in the session.  A cluster session without
+    it is an error: a machine-local folder would be lost with its executor.
     """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not current.isDefined():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return str(jdir.get()).rstrip("/")
+    if current.isDefined():
+        return str(current.get()).rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder (HDFS, S3, ...) "
             "that every executor can reach")
     local = tempfile.mkdtemp(prefix="rivulet-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, its lineage cut.
+
+    Used for small intermediate tables that a job reads more than once (the
+    rule history, per-key counts, a narrow parsed projection).  Unlike a cache,
+    the result belongs to this DataFrame alone - a later job over new input
+    never reads it - and it survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

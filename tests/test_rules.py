@@ -167,4 +167,3 @@ def test_long_history_widens_buckets(spark):
     # a record passes when its t sorts after the value in force, as text
     expected = {k * 100 * day + 5 for k in range(12) if str(k + 1) > str(k)}
     assert passed == expected
-    lookup.release()

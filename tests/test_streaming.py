@@ -266,3 +266,15 @@ def test_empty_batches_write_no_folder(spark, tmp_path):
     assert not os.path.exists(root)
     write_batch(spark.createDataFrame([(1,)], "x INT"), root, 1, skip_empty=True)
     assert os.listdir(root) == ["batch_id=1"]
+
+
+def test_batch_jobs_see_new_input_in_the_same_session(spark, sf001, tmp_path):
+    chg = pq.read_table(f"{sf001}/change_events.parquet")
+    land = Landing(tmp_path / "in")
+    land.add("change_events", chg.slice(0, chg.num_rows // 3))
+    land.add("data_messages", pq.read_table(f"{sf001}/data_messages.parquet"))
+    partial = bag(B.rule_filter_as_of(spark, land.root).collect())
+    land.add("change_events", chg.slice(chg.num_rows // 3))
+    whole = bag(B.rule_filter_as_of(spark, land.root).collect())
+    assert whole == bag(B.rule_filter_as_of(spark, sf001).collect())
+    assert partial != whole
