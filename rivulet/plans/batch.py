@@ -26,6 +26,11 @@ def _messages(spark, base_dir):
     return read_table(spark, base_dir, "data_messages")
 
 
+def _records(spark, base_dir):
+    """The record topic for jobs that parse every message as JSON: spread over the cores first."""
+    return read_table(spark, base_dir, "data_messages", spread_small=True)
+
+
 def _scoped_rules(spark, base_dir):
     return C.scope_changes(_changes(spark, base_dir), RULES_DB, RULES_TABLE)
 
@@ -107,11 +112,11 @@ def topic_value_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.parse_json_records(_messages(spark, base_dir))
+    return records.parse_json_records(_records(spark, base_dir))
 
 
 def json_parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.json_parse_rejects(_messages(spark, base_dir))
+    return records.json_parse_rejects(_records(spark, base_dir))
 
 
 def render_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +147,7 @@ def late_records(spark: SparkSession, base_dir: str, lag_ms: int = 60_000) -> Da
 
 
 def running_count_per_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.running_count_per_source(_messages(spark, base_dir))
+    return topics.running_count_per_source(_records(spark, base_dir))
 
 
 # ---------------------------------------------------------------- triples and SQL
@@ -261,7 +266,7 @@ def judged_as_of(spark: SparkSession, base_dir: str, snapshot_as_insert: bool =
                  retire_moved: bool = False) -> DataFrame:
     lookup = rules.build_lookup(_versions(spark, base_dir, snapshot_as_insert=snapshot_as_insert,
                                           retire_moved=retire_moved))
-    return rules.judge_records(_messages(spark, base_dir), lookup)
+    return rules.judge_records(_records(spark, base_dir), lookup)
 
 
 def rule_filter_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,13 +284,13 @@ def rule_filter_retire_moved(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_filter_final(spark: SparkSession, base_dir: str) -> DataFrame:
     lookup = rules.build_final_lookup(rule_table(spark, base_dir))
-    return rules.passing_records(rules.judge_records(_messages(spark, base_dir), lookup))
+    return rules.passing_records(rules.judge_records(_records(spark, base_dir), lookup))
 
 
 def rule_filter_final_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records the final rule table cannot judge, with the reason."""
     lookup = rules.build_final_lookup(rule_table(spark, base_dir))
-    return rules.filter_errors(rules.judge_records(_messages(spark, base_dir), lookup))
+    return rules.filter_errors(rules.judge_records(_records(spark, base_dir), lookup))
 
 
 def rule_filter_errors(spark: SparkSession, base_dir: str) -> DataFrame:

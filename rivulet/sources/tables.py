@@ -90,8 +90,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target, *hashable) if hashable else df.repartition(target)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read one landed table as a batch DataFrame (spread over the cores when it scans in few tasks)."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = False) -> DataFrame:
+    """Read one landed table as a batch DataFrame.
+
+    ``spread_small`` spreads a scan of few splits over the cores (see
+    :func:`spread`); jobs whose costly per-row work comes before their first
+    shuffle, such as parsing JSON records, ask for it.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     return spread(df) if spread_small else df
 
