@@ -21,12 +21,19 @@ from rivulet.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
-    """Job name -> function of (spark, base_dir), batch and stream-run jobs alike."""
+    """Job name -> function of (spark, base_dir), batch and stream-run jobs alike.
+
+    Where a job has both forms the batch form has the plain name and the
+    stream-run form the suffix ``_stream``.
+    """
     found = {}
     for module in (batch, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
+            if name in found:
+                # a job with both forms: the batch form keeps the name
+                name = f"{name}_stream"
             params = list(inspect.signature(fn).parameters.values())
             others_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
             returns_frame = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)

@@ -252,6 +252,7 @@ def sensor_counter_writers(lines_stream: DataFrame, root: str, buckets: int = 4)
 
 
 def read_sensor_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The running counts the sensor counter wrote under ``root``."""
     return read_batches(spark, f"{root}/counts", SENSOR_COUNT_SCHEMA).drop(BATCH_COLUMN)
 
 
