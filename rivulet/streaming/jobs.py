@@ -18,7 +18,7 @@ from rivulet.functions.json import parse_record, utf8_text
 from rivulet.functions.rows import select_where
 from rivulet.operators import changes as C
 from rivulet.operators import records, sql, text
-from rivulet.operators.counters import bucket_of
+from rivulet.operators.counters import bucket_of, merge_counts
 from rivulet.operators.topics import MESSAGE_ID, message_dedup
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
@@ -236,12 +236,24 @@ SENSOR_COUNT_SCHEMA = T.StructType([
 ])
 
 
-def sensor_counter_writers(lines_stream: DataFrame, root: str, buckets: int = 4):
+def sensor_counter_writers(lines_stream: DataFrame, root: str, buckets: int = 4,
+                           restore_from: str | None = None):
     """Two writers over one line stream: the per-bucket running counter (counts
-    saved in the checkpointed state store) and the quarantine of bad lines."""
+    saved in the checkpointed state store) and the quarantine of bad lines.
+
+    ``restore_from`` names the folder of an earlier counter job, possibly with
+    another number of buckets: its saved counts are merged into this job's
+    buckets (old bucket ``b`` goes to ``b mod buckets``) and every bucket's
+    count continues from the sum it receives.
+    """
+    initial = None
+    if restore_from is not None:
+        merged = merge_counts(saved_bucket_counts(lines_stream.sparkSession, restore_from), buckets)
+        # one row per bucket: a bounded handful of numbers
+        initial = {r.bucket: r.cnt for r in merged.collect()}
     readings = records.parse_sensor_lines(lines_stream).select(
         "seq", bucket_of(F.col("seq"), buckets).alias("bucket"))
-    counted = running_count_stream(readings, "bucket", ["seq"], ["seq", "bucket"])
+    counted = running_count_stream(readings, "bucket", ["seq"], ["seq", "bucket"], initial=initial)
     counter = (counted.writeStream.outputMode("append")
                .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{root}/counts", batch_id))
                .option("checkpointLocation", f"{root}/_checkpoints/counter"))

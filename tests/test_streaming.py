@@ -278,3 +278,26 @@ def test_batch_jobs_see_new_input_in_the_same_session(spark, sf001, tmp_path):
     whole = bag(B.rule_filter_as_of(spark, land.root).collect())
     assert whole == bag(B.rule_filter_as_of(spark, sf001).collect())
     assert partial != whole
+
+
+def test_counter_restored_with_fewer_buckets_continues_counts(spark, sf001, tmp_path):
+    lines = pq.read_table(f"{sf001}/sensor_lines.parquet")
+    first, second = chunks(lines, [("seq", "ascending")], 2)
+    old_in, new_in = Landing(tmp_path / "old_in"), Landing(tmp_path / "new_in")
+    old_root, new_root = str(tmp_path / "old"), str(tmp_path / "new")
+    old_in.add("sensor_lines", first)
+    for writer in J.sensor_counter_writers(read_table_stream(spark, old_in.root, "sensor_lines"), old_root):
+        run_available(writer)
+    saved = {r.bucket: r.cnt for r in J.saved_bucket_counts(spark, old_root).collect()}
+    merged = {b: sum(c for ob, c in saved.items() if ob % 3 == b) for b in range(3)}
+    new_in.add("sensor_lines", second)
+    for writer in J.sensor_counter_writers(read_table_stream(spark, new_in.root, "sensor_lines"), new_root,
+                                           buckets=3, restore_from=old_root):
+        run_available(writer)
+    counts = J.read_sensor_counts(spark, new_root)
+    firsts = {r.bucket: r.first for r in counts.groupBy("bucket").agg({"cnt": "min"})
+              .withColumnRenamed("min(cnt)", "first").collect()}
+    assert firsts == {b: merged[b] + 1 for b in range(3)}
+    total_valid = B.parse_sensor_lines(spark, sf001).count()
+    lasts = counts.groupBy("bucket").agg({"cnt": "max"}).collect()
+    assert sum(r["max(cnt)"] for r in lasts) == total_valid
