@@ -11,6 +11,7 @@ def topic_df(spark, values):
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
+# Made-up triple lines for the test, malformed ones included.
 TRIPLES = [
     ("ann,a,1", ("ann", "a", 1)),
     ("bo,b,2,extra", ("bo", "b", 2)),
@@ -46,6 +47,7 @@ def test_triples_fail_mode_quotes_the_line(spark):
         records.parse_triples(df, on_error="fail").collect()
 
 
+# Made-up sensor lines for the test, malformed ones included.
 SENSORS = [
     ("s1,1618128710,26.1", ("s1", 1618128710, 26.1)),
     ("a,1, 24.1 ", ("a", 1, 24.1)),

@@ -10,7 +10,8 @@ from feeds import changes_df, record, rule_change, topic_df
 from rivulet.operators import changes as C
 from rivulet.operators import rules as R
 
-# seq, rule change or record, expected as-of result (True pass, False drop)
+# A made-up rule log and records: seq, rule change or record, expected as-of result
+# (True pass, False drop).
 SCENARIO = [
     (1, {"source": "a", "t": 5}, True),
     (2, ("c", "a", 1, "t", 3, "20"), None),

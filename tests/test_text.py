@@ -47,6 +47,7 @@ def test_sample_word_count(spark):
     assert sum(counts.values()) == 13 and len(counts) == 10
 
 
+# Made-up lines for the test, with odd spacing, case and characters.
 ODD_LINES = ["the cat  the", "", "   ", " the", "Café café CAFÉ", "the\r", "tab\tthe", "🙂 the 🙂", "ß ß"]
 
 
