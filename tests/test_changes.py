@@ -1,3 +1,5 @@
+"""Change-feed jobs on small envelopes made up for the tests (malformed ones included)."""
+
 import json
 
 from feeds import changes_df, envelope, rule_change
