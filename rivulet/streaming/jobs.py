@@ -217,12 +217,23 @@ DEDUP_SCHEMA = T.StructType([
 def message_dedup_writer(messages_stream: DataFrame, root: str):
     """Write each message once: copies within a batch are dropped here, and a
     message already written by an earlier batch is dropped by an anti join on
-    its (topic, partition, offset) against the table written so far."""
+    its (topic, partition, offset) against the table written so far.
+
+    Only earlier rows within the batch's offset range can match, and offsets
+    rise with append order, so that range filter lets the Parquet reader skip
+    nearly every earlier file by its statistics.
+    """
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = message_dedup(batch)
-        earlier = read_batches(spark, f"{root}/messages", DEDUP_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
-        write_batch(fresh.join(earlier.select(*MESSAGE_ID), MESSAGE_ID, "left_anti"), f"{root}/messages", batch_id)
+        fresh = message_dedup(batch).persist()
+        try:
+            lo, hi = fresh.agg(F.min("offset"), F.max("offset")).first()
+            earlier = read_batches(spark, f"{root}/messages", DEDUP_SCHEMA).where(
+                (F.col(BATCH_COLUMN) < batch_id) & F.col("offset").between(lo, hi))
+            write_batch(fresh.join(earlier.select(*MESSAGE_ID), MESSAGE_ID, "left_anti"),
+                        f"{root}/messages", batch_id)
+        finally:
+            fresh.unpersist()
 
     return (messages_stream.writeStream.foreachBatch(land)
             .option("checkpointLocation", f"{root}/_checkpoint"))
