@@ -25,7 +25,8 @@ from rivulet.session import checkpointed
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   blocks: Sequence[Column], value: Column | str | None = None, out: str = "cnt",
-                  peers_share: bool = False, reuse_input: bool = False) -> DataFrame:
+                  peers_share: bool = False, reuse_input: bool = False,
+                  outer_blocks: Sequence[Column] = ()) -> DataFrame:
     """Add ``out``: the sum of ``value`` (or the number of rows, when ``value`` is
     None) over the rows with the same ``keys`` at or before each row.
 
@@ -34,22 +35,38 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` share one position and each includes all of them; otherwise
     ``order`` must be unique within a key.
 
+    ``outer_blocks`` adds a coarser level, also never decreasing along
+    ``order``: the offsets of a key's blocks are then summed first over outer
+    blocks and then over the blocks inside one outer block, so no window holds
+    more than one outer block's blocks of a key.
+
     The input is read twice, once for the per-block counts and once for the
     rows.  With ``reuse_input`` it is computed once into the shared checkpoint
     folder - worth it when the input is a narrow projection of something
     costly to compute, such as parsed records.
     """
+    outer_names = [f"__out{i}" for i in range(len(outer_blocks))]
     block_names = [f"__blk{i}" for i in range(len(blocks))]
     amount = F.lit(1).cast("bigint") if value is None else (F.col(value) if isinstance(value, str) else value)
-    staged = df.select("*", amount.alias("__amount"), *[b.alias(n) for b, n in zip(blocks, block_names)])
+    staged = df.select("*", amount.alias("__amount"),
+                       *[b.alias(n) for b, n in zip(outer_blocks, outer_names)],
+                       *[b.alias(n) for b, n in zip(blocks, block_names)])
     if reuse_input:
         staged = checkpointed(staged)
-    group_cols = [*keys, *block_names]
+    outer_cols = [*keys, *outer_names]
+    group_cols = [*outer_cols, *block_names]
 
     per_block = staged.groupBy(*group_cols).agg(F.sum("__amount").alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(*block_names).rowsBetween(
+    before = Window.partitionBy(*outer_cols).orderBy(*block_names).rowsBetween(
         Window.unboundedPreceding, -1)
     base = per_block.select(*group_cols, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__base"))
+    if outer_names:
+        per_outer = per_block.groupBy(*outer_cols).agg(F.sum("__n").alias("__m"))
+        earlier = Window.partitionBy(*keys).orderBy(*outer_names).rowsBetween(Window.unboundedPreceding, -1)
+        outer_base = per_outer.select(*outer_cols,
+                                      F.coalesce(F.sum("__m").over(earlier), F.lit(0)).alias("__obase"))
+        base = (base.join(outer_base, on=outer_cols, how="inner")
+                .select(*group_cols, (F.col("__base") + F.col("__obase")).alias("__base")))
 
     inside = Window.partitionBy(*group_cols).orderBy(*order)
     if not peers_share:
@@ -59,11 +76,11 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     joined = with_local.join(base, on=group_cols, how="inner")
     total = F.col("__base") + F.col("__local")
     return (joined.withColumn(out, total if value is not None else total.cast("bigint"))
-            .drop("__base", "__local", "__amount", *block_names))
+            .drop("__base", "__local", "__amount", *block_names, *outer_names))
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   blocks: Sequence[Column], out: str = "cnt", peers_share: bool = False,
-                  reuse_input: bool = False) -> DataFrame:
+                  reuse_input: bool = False, outer_blocks: Sequence[Column] = ()) -> DataFrame:
     """:func:`running_total` counting rows."""
-    return running_total(df, keys, order, blocks, None, out, peers_share, reuse_input)
+    return running_total(df, keys, order, blocks, None, out, peers_share, reuse_input, outer_blocks)

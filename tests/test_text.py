@@ -88,3 +88,15 @@ def test_distinct_estimate_on_whole_tables(spark, data_root, sf):
     exact = B.batch_word_count(spark, base).count()
     est = B.distinct_words_estimate(spark, base).first().approx_distinct
     assert abs(est - exact) / exact < 0.05
+
+
+def test_running_word_count_with_file_groups_matches_reference(spark, duck, sf001):
+    from rivulet.plans.reference_sql import RUNNING_WORD_COUNT_SQL
+    from util import bag, diff
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    assert text.many_files(lines, over=0) and not text.many_files(lines)
+    grouped = text.running_word_count(text.tokenize_lines(lines), lines_per_block=7,
+                                      group_files=True, file_groups_n=5)
+    got = bag(grouped.collect())
+    expected = bag(duck(sf001).execute(RUNNING_WORD_COUNT_SQL).fetchall())
+    assert got == expected, diff(got, expected)
