@@ -301,3 +301,58 @@ def test_counter_restored_with_fewer_buckets_continues_counts(spark, sf001, tmp_
     total_valid = B.parse_sensor_lines(spark, sf001).count()
     lasts = counts.groupBy("bucket").agg({"cnt": "max"}).collect()
     assert sum(r["max(cnt)"] for r in lasts) == total_valid
+
+
+def test_rule_added_between_batches_affects_only_later_records(spark, tmp_path):
+    import json as _json
+    from datetime import datetime as _dt, timezone as _tz
+
+    import pyarrow as pa
+
+    from rivulet.sources.tables import CHANGE_SCHEMA, TOPIC_SCHEMA
+    land = Landing(tmp_path / "in")
+    root = str(tmp_path / "job")
+
+    def topic(rows):
+        # made-up records of one source, offsets in landing order
+        values = [_json.dumps(r).encode() for r in rows]
+        n = len(rows)
+        base = len(os.listdir(os.path.join(land.root, "data_messages.parquet"))) * 100 \
+            if os.path.exists(os.path.join(land.root, "data_messages.parquet")) else 0
+        return pa.table({
+            "key": pa.array([None] * n, pa.binary()), "value": pa.array(values, pa.binary()),
+            "topic": ["t"] * n, "partition": pa.array([0] * n, pa.int32()),
+            "offset": pa.array(range(base, base + n), pa.int64()),
+            "timestamp": pa.array([_dt(2026, 3, 3, tzinfo=_tz.utc)] * n, pa.timestamp("us", tz="UTC")),
+            "timestampType": pa.array([0] * n, pa.int32())}, schema=spark_to_arrow(TOPIC_SCHEMA))
+
+    def rule(op, rid, parameter, operator, value, pos):
+        # a made-up rule change envelope
+        image = _json.dumps({"id": rid, "source": "a", "parameter": parameter, "operator": operator,
+                             "value": value})
+        src = {"connector": "x", "server": "s", "db": "ctl", "table": "filter_rules", "file": "binlog.000001",
+               "pos": pos, "row": 0, "ts_ms": 1, "snapshot": "false"}
+        return pa.Table.from_pylist([{"op": op, "ts_ms": 2, "source": src, "before": None, "after": image}],
+                                    schema=spark_to_arrow(CHANGE_SCHEMA))
+
+    land.add("change_events", rule("c", 1, "t", 3, "0", 1))
+    land.add("data_messages", topic([{"source": "a", "t": "5", "city": "X"}, {"source": "a", "t": "6", "city": "Y"}]))
+    J.run_rule_filter(spark, land.root, "current", root=root)
+    land.add("change_events", rule("c", 2, "city", 0, "X", 2))
+    land.add("data_messages", topic([{"source": "a", "t": "7", "city": "X"}, {"source": "a", "t": "8", "city": "Y"}]))
+    J.run_rule_filter(spark, land.root, "current", root=root)
+    passed = sorted(_json.loads(r.value)["t"] for r in RF.read_passed(spark, RF.RuleFilterPaths(root)).collect())
+    # the first batch was judged before the city rule existed and is not revised
+    assert passed == ["5", "6", "7"]
+
+
+def spark_to_arrow(schema):
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    def conv(t):
+        if isinstance(t, T.StructType):
+            return pa.struct([pa.field(f.name, conv(f.dataType)) for f in t.fields])
+        return {T.BinaryType: pa.binary(), T.StringType: pa.string(), T.IntegerType: pa.int32(),
+                T.LongType: pa.int64(), T.TimestampType: pa.timestamp("us", tz="UTC")}[type(t)]
+    return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
