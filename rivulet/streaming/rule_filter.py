@@ -10,7 +10,7 @@
 
 Modes: ``as_of`` judges each record by the rules in force at its timestamp
 (repeatable when rule capture has caught up with the records' times; run
-capture first in each cycle, as :func:`run_rule_filter` does); ``current``
+capture first in each cycle, as :func:`rivulet.streaming.jobs.run_rule_filter` does); ``current``
 uses the rules known when the micro-batch starts - cheaper, not repeatable.
 
 A retried micro-batch must see the same rules as its first attempt, so each
