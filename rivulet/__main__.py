@@ -5,7 +5,7 @@
     python -m rivulet run dynamic_rule_filter --base-dir /data/landed --out /data/out/passed --master yarn
 
 A run writes the job's full result to ``--out`` (Parquet, or JSON lines with
-``--format json``), replacing what was there.
+``--format json``); the folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.base_dir)
-    result.write.mode("overwrite").format(args.format).save(args.out)
+    # an existing --out is refused rather than replaced
+    result.write.mode("errorifexists").format(args.format).save(args.out)
     return 0
 
 

@@ -75,12 +75,10 @@ def mirror_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_mirror_tables(spark: SparkSession, base_dir: str, out: str) -> None:
     """Write the mirrors as one folder per captured table, ``out/db=<db>/tbl=<table>``.
 
-    Dynamic partition overwrite replaces only the tables rebuilt here, so a
-    rerun is idempotent and leaves other tables' folders alone.
+    ``out`` must not exist yet; a new snapshot of the mirrors goes to a new folder.
     """
     mirrors = C.mirror_tables(_changes(spark, base_dir))
-    (mirrors.repartition("db", "tbl").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("db", "tbl").parquet(out))
+    mirrors.repartition("db", "tbl").write.mode("errorifexists").partitionBy("db", "tbl").parquet(out)
 
 
 def mirror_tables_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:

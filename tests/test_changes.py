@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from feeds import changes_df, envelope, rule_change
 from rivulet.operators import changes as C
 from rivulet.sources.changes import snapshot_envelopes
@@ -103,7 +105,8 @@ def test_mirror_written_per_table(spark, sf001, tmp_path):
     from rivulet.plans import batch as B
     out = str(tmp_path / "mirrors")
     B.write_mirror_tables(spark, sf001, out)
-    B.write_mirror_tables(spark, sf001, out)
+    with pytest.raises(Exception):
+        B.write_mirror_tables(spark, sf001, out)
     back = spark.read.parquet(out)
     expected = B.mirror_tables(spark, sf001)
     assert back.count() == expected.count()
