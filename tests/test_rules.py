@@ -123,7 +123,7 @@ record_st = st.fixed_dictionaries({"source": st.sampled_from(SOURCES + [None])},
                                   optional={"t": st.sampled_from(VALUES), "city": st.sampled_from(VALUES)})
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.booleans(), change_st, record_st), min_size=1, max_size=25),
        st.integers(1, 6))
 def test_random_logs_match_sequential_model(spark, events, bucket_ms):
