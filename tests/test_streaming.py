@@ -313,12 +313,14 @@ def test_rule_added_between_batches_affects_only_later_records(spark, tmp_path):
     land = Landing(tmp_path / "in")
     root = str(tmp_path / "job")
 
+    next_offset = [0]
+
     def topic(rows):
         # made-up records of one source, offsets in landing order
         values = [_json.dumps(r).encode() for r in rows]
         n = len(rows)
-        base = len(os.listdir(os.path.join(land.root, "data_messages.parquet"))) * 100 \
-            if os.path.exists(os.path.join(land.root, "data_messages.parquet")) else 0
+        base = next_offset[0]
+        next_offset[0] += n
         return pa.table({
             "key": pa.array([None] * n, pa.binary()), "value": pa.array(values, pa.binary()),
             "topic": ["t"] * n, "partition": pa.array([0] * n, pa.int32()),
