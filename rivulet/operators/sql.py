@@ -44,10 +44,25 @@ def run_sql(df: DataFrame, view: str = "triples", query: str = PROJECTION_SQL,
     return spark.sql(query.format(view=view))
 
 
+def _query_operators(result: DataFrame) -> list[str]:
+    """Operator names of the analyzed query above the registered views (the
+    views' own inputs are not part of the query)."""
+    names, view_depth = [], None
+    for line in result._jdf.queryExecution().analyzed().toString().splitlines():
+        body = line.lstrip(" :+-")
+        depth = len(line) - len(body)
+        if view_depth is not None:
+            if depth > view_depth:
+                continue
+            view_depth = None
+        names.append(body.split(" ", 1)[0])
+        if body.startswith("View ("):
+            view_depth = depth
+    return names
+
+
 def _is_insert_only(result: DataFrame) -> bool:
-    plan = result._jdf.queryExecution().analyzed().toString()
-    return not any(line.lstrip(" :+-").startswith(node) for node in _UPDATING_NODES
-                   for line in plan.splitlines())
+    return not any(name.startswith(node) for node in _UPDATING_NODES for name in _query_operators(result))
 
 
 def to_retract_stream(result: DataFrame) -> DataFrame:

@@ -358,3 +358,10 @@ def spark_to_arrow(schema):
         return {T.BinaryType: pa.binary(), T.StringType: pa.string(), T.IntegerType: pa.int32(),
                 T.LongType: pa.int64(), T.TimestampType: pa.timestamp("us", tz="UTC")}[type(t)]
     return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
+
+
+def test_retract_accepts_projection_over_aggregated_input(spark):
+    from rivulet.operators import sql
+    df = spark.createDataFrame([("a", "b", 1), ("a", "b", 1)], "name STRING, alias STRING, id INT").distinct()
+    out = sql.to_retract_stream(sql.run_sql(df, view="deduped", query="SELECT name, alias, id FROM {view} WHERE id > 0"))
+    assert [tuple(r) for r in out.collect()] == [(True, "a", "b", 1)]
