@@ -123,3 +123,21 @@ def test_functions_are_plain_expressions(spark):
     out = df.select(render_map(parse_record(df.v)).alias("t"))
     assert "PythonUDF" not in out._jdf.queryExecution().executedPlan().toString()
     assert out.first().t == "{a=null, b=1}"
+
+
+def test_late_records_on_made_up_offsets(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from rivulet.operators.topics import late_records
+    t0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+    def row(partition, offset, minutes):
+        # made-up message rows: only position and producer time matter here
+        return (None, b"{}", "t", partition, offset, t0 + timedelta(minutes=minutes), 0)
+    rows = [row(0, 1, 10), row(0, 2, 5), row(0, 2, 5), row(0, 3, 9.5), row(0, 7, 30), row(0, 8, 28.5),
+            row(1, 1, 100), row(1, 2, 1)]
+    df = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    got = {(r.partition, r.offset): r.late_ms for r in late_records(df, lag_ms=60_000, offsets_per_block=2).collect()}
+    # offset 2 is 5 minutes behind offset 1 (its copy counts once); offset 3 is 30 s behind - not late;
+    # offset 8 is 90 s behind offset 7; partitions are judged apart
+    assert got == {(0, 2): 300_000, (0, 8): 90_000, (1, 2): 5_940_000}
