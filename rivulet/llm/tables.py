@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 2_000_000
@@ -16,24 +17,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Rows of the batches in order, cut so that a slice holds about ``slice_bytes`` of text or one long row.
+                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows of the batches in order, cut so that a slice holds about ``limit`` of ``column`` or one long row.
 
-    Working arrays of a slice are several times its text, so this bounds a Python worker's memory
-    whatever the session's Arrow batch size.
+    The limit counts bytes of a text or elements of a list. Working arrays of a slice are several times its
+    text, so this bounds a Python worker's memory whatever the session's Arrow batch size.
     """
     for batch in batches:
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         start = size = 0
-        for row, length in enumerate(_lengths(batch.column(column))):
-            if size and size + length > slice_bytes:
+        for row, length in enumerate(pc.fill_null(measure(values), 0).to_pylist()):
+            if size and size + length > limit:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
             size += length
         if batch.num_rows > start:
             yield batch.slice(start)
-
-
-def _lengths(texts: pa.Array) -> list[int]:
-    import pyarrow.compute as pc
-
-    return pc.fill_null(pc.binary_length(texts), 0).to_pylist()
