@@ -2,8 +2,8 @@
 
 Candidates come from PartEnum signatures. Sets whose sizes lie in the same or neighbouring bands and
 whose Jaccard similarity reaches the threshold differ in at most ``h`` features. The feature domain is
-split into ``(h + 1) / 2`` parts of three pieces each; some part then holds at most one difference, so two
-of its pieces are equal. One signature per part and pair of pieces thus never misses a similar pair.
+split into more than ``h / 2`` parts of two pieces each; some part then holds at most one difference, so one
+of its pieces is equal. One signature per part and choice of piece thus never misses a similar pair.
 
 Groups of copies may be large, so pairs are not all written out. First each signature's smallest document
 is compared with the others. Where a signature's documents then still lie in different groups, they are
@@ -69,19 +69,19 @@ def signatures(values: np.ndarray, first: np.ndarray, band: np.ndarray, bands: n
     filled = np.diff(first) > 0
     owner = np.repeat(np.arange(len(band)), np.diff(first))
     parts = np.where(filled & (apart > 0), apart // 2 + 1, 0)  # sets that allow no difference are matched as a whole
-    sums, base = _sums(values, owner, np.maximum(3 * parts, 1), 11)
-    begins = np.concatenate([[0], np.cumsum(parts)])
-    part = np.arange(begins[-1]) - np.repeat(begins[:-1], parts)
-    at = np.repeat(base[:-1], parts) + 3 * part
-    tag = mix((np.repeat(band, parts) << 40 | part).astype(np.uint64) + np.uint64(1))
-    made = np.stack([mix(sums[at + a] + mix(sums[at + b] + np.uint64(3 * a + b)) + tag) for a, b in ((0, 1), (0, 2), (1, 2))], axis=1)
+    sums, base = _sums(values, owner, np.maximum(2 * parts, 1), 11)
+    begins = np.concatenate([[0], np.cumsum(2 * parts)])
+    piece = np.arange(begins[-1]) - np.repeat(begins[:-1], 2 * parts)
+    tag = mix((np.repeat(band, 2 * parts) << 40 | piece).astype(np.uint64) + np.uint64(1))
+    made = mix(sums[np.repeat(base[:-1], 2 * parts) + piece] + tag)
+    made = made & ~np.uint64(1) | np.repeat(band & 1, 2 * parts).astype(np.uint64)  # the last bit tells the band
     sketch, where = _sums(values, owner, np.where(parts > 0, 4 * (apart + 1), 1), 29)
-    return made.reshape(-1), 3 * begins, (sketch >> np.uint64(56)).astype(np.uint8), where
+    return made, begins, (sketch >> np.uint64(56)).astype(np.uint8), where
 
 
 def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each row's set: ``id``, ``n`` features, ``key`` (equal for equal sets), and for the first of equal sets in
-    a task its ``signatures`` and ``sketches`` for its own band and the next."""
+    a task its ``signatures`` and ``sketches`` for its own band and the next. ``band`` is 1 for odd bands."""
     bands = size_bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +107,11 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
                 sketches.append([s[b[row]:b[row + 1]].tobytes() for _, _, s, b in both] if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(marks, pa.list_(pa.int64())),
-                 pa.array([int(b[1][r + 1] - b[1][r]) for b in both[:1] for r in range(len(keys))], pa.int64()),
-                 pa.array(sketches, pa.list_(pa.binary()))], names=["id", "n", "key", "signatures", "own", "sketches"])
+                 pa.array(own & 1), pa.array(sketches, pa.list_(pa.binary()))],
+                names=["id", "n", "key", "signatures", "band", "sketches"])
 
     return documents.mapInArrow(run, f"id {documents.schema['id'].dataType.simpleString()}, n long, key binary, "
-                                     "signatures array<long>, own long, sketches array<binary>")
+                                     "signatures array<long>, band long, sketches array<binary>")
 
 
 def verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
-        for row in (r for batch in batches for r in [*batch.to_pylist()]):
+        for row in (row for batch in batches for row in batch.to_pylist()):
             if held and (row["signature"], row["block"]) != (held[0]["signature"], held[0]["block"]):
                 yield pairs(held)
                 held = []
@@ -159,17 +159,14 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
             yield pairs(held)
 
     def pairs(rows: list[dict]) -> pa.RecordBatch:
-        widths = {len(r["sketch"]) for r in rows}
         found: list[tuple] = []
-        for width in widths:
-            same = [r for r in rows if len(r["sketch"]) == width]
-            sketches = np.frombuffer(b"".join(r["sketch"] for r in same), np.uint8).reshape(len(same), width)
-            sizes, groups = np.array([r["n"] for r in same]), np.array([r["component"] for r in same])
-            for k in range(len(same) - 1):
-                rest = np.flatnonzero(groups[k + 1:] != groups[k]) + k + 1
-                apart = np.count_nonzero(sketches[rest] != sketches[k], axis=1)
-                for j in rest[apart <= most_differences(sizes[rest] + sizes[k], percent)]:
-                    found.append((same[k]["id"], same[j]["id"]))
+        sketches = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1)
+        sizes, groups = np.array([r["n"] for r in rows]), np.array([r["component"] for r in rows])
+        for k in range(len(rows) - 1):
+            rest = np.flatnonzero(groups[k + 1:] != groups[k]) + k + 1
+            apart = np.count_nonzero(sketches[rest] != sketches[k], axis=1)
+            for j in rest[apart <= most_differences(sizes[rest] + sizes[k], percent)]:
+                found.append((rows[k]["id"], rows[j]["id"]))
         return pa.RecordBatch.from_pydict({"a": pa.array([min(p) for p in found], rows_type),
                                            "b": pa.array([max(p) for p in found], rows_type)})
 
@@ -196,10 +193,10 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     firsts = sets.filter("key is not null").groupBy("key").agg(F.min("id").alias("first"))
     copies = described.select("key", "id").join(firsts, "key").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    marks = described.select("id", F.posexplode("signatures").alias("at", "signature"), "own").select(
-        "signature", "id", (F.col("at") >= F.col("own")).cast("int").alias("which"))
-    shared = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.count("*").alias("held")).filter("held > 1")
-    shared = checkpointed(marks.join(shared, "signature"))
+    # Dealt out by signature once, for both the counts and the rows.
+    marks = described.select(F.explode("signatures").alias("signature"), "id").repartition("signature")
+    shared = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.count("id").alias("held")).filter("held > 1")
+    shared = checkpointed(marks.join(shared.hint("shuffle_hash"), "signature"))
     stars = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = checkpointed(verify(stars, rows, shingle_words, percent).union(copies))
     groups = smallest_reachable(links)
@@ -211,8 +208,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     # Every two blocks of a signature meet once; most signatures have a single block.
     meet = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     members = (placed.join(mixed.select("signature"), "signature")
-               .join(described.select("id", "n", "sketches"), "id")
-               .select("signature", "id", "n", "component", F.element_at("sketches", F.col("which") + 1).alias("sketch"),
+               .join(described.select("id", "n", "band", "sketches"), "id")
+               .select("signature", "id", "n", "component",
+                       F.expr("sketches[if(pmod(signature, 2) = band, 0, 1)]").alias("sketch"),
                        F.explode(meet).alias("block")))
     more = verify(_possible_pairs(members, percent), rows, shingle_words, percent)
     groups = smallest_reachable(links.union(more))
