@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import smallest_reachable
-from rivulet.llm.tables import read_table, text_slices
+from rivulet.llm.tables import limited, read_table, text_slices
 from rivulet.llm.words import cut_words, mix, shingles
 from rivulet.session import checkpointed, new_run_dir
 
 BLOCK = 256
-BROADCAST_IDS = 1_000_000
 
 
 def size_bands(percent: int) -> np.ndarray:
@@ -117,8 +116,7 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
 def verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of the pairs ``a``-``b`` whose documents' sets are similar enough. Only their texts are cut again."""
     pairs = checkpointed(pairs)
-    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    wanted = limited(checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     kind = documents.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,8 @@ by position and extended to the whole windows around them. Later copies of a run
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +28,15 @@ def cut_lines(texts: pa.Array) -> Words:
 
 
 def remove_repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", carried: Sequence[str] = ()) -> DataFrame:
     """Delete lines inside ``run_lines`` or more consecutive lines that occurred before.
 
-    Returns ``id_column``, ``text`` (unchanged where nothing was deleted; else the kept lines, without empty
+    Returns ``id_column``, the ``carried`` columns, ``text`` (unchanged where nothing was deleted; else the kept lines, without empty
     ones), ``n_lines`` and ``n_removed``, counting lines that are not empty. Ids are unique; a null text
     becomes an empty one, and a row without an id is compared with itself only.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), *[F.col(c).alias(f"_{c}") for c in carried],
+                            F.col(text_column).cast("string").alias("text"))
 
     def keep(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int, int]:
         lines = cut_lines(pa.array([text]))
@@ -49,7 +52,7 @@ def remove_repeated_lines(documents: DataFrame, run_lines: int = RUN_LINES, id_c
         return b"\n".join(parts).decode(), len(kept), int(len(kept) - kept.sum())
 
     return (without_spans(rows, repeated_spans(rows, cut_lines, run_lines, 1), keep)
-            .toDF(id_column, "text", "n_lines", "n_removed"))
+            .toDF(id_column, *carried, "text", "n_lines", "n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,13 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rivulet.llm.tables import text_slices
+from rivulet.llm.tables import limited, text_slices
 from rivulet.llm.words import Words, _Powers, mix
 from rivulet.session import checkpointed, new_run_dir
 
-BROADCAST_ROWS = 1_000_000
-
 
 class Runs:
     """Hashes of any runs of items of a ``Words``."""
@@ -66,11 +65,6 @@ def _stretches(words: Words, window: int, gram: int) -> tuple[np.ndarray, ...]:
     return (owner[at], begin - words.first[owner[at]], sizes, edge[at], runs(begin, begin + sizes + window - 1))
 
 
-def _limited(frame: DataFrame) -> DataFrame:
-    """Broadcast a checkpointed table whose counted rows are few; leave others to a shuffled join."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
 def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], window: int, gram: int) -> DataFrame:
     """``id`` and ``spans`` (start and end in items) covered by windows that also occur in a document with a smaller id.
 
@@ -114,7 +108,7 @@ def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], windo
                 [batch.column("id").take(pa.array(owner)), pa.array(start.astype(np.int32)),
                  pa.array(Runs(words)(at, at + window).view(np.int64))], names=["id", "start", "content"])
 
-    windows = (documents.join(_limited(places), "id").select("id", "text", "places", "sizes")
+    windows = (documents.join(limited(places), "id").select("id", "text", "places", "sizes")
                .mapInArrow(compare, f"id {kind}, start int, content long").repartition("content"))
     windows = checkpointed(windows)
     least = windows.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
@@ -123,13 +117,14 @@ def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], windo
     return whole.union(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def without_spans(documents: DataFrame, spans: DataFrame, rebuild: Callable[[str, np.ndarray, np.ndarray], tuple[str, int, int]]) -> DataFrame:
-    """``id``, ``text`` without the spans, ``n_items`` and ``n_removed`` for every document.
+def without_spans(documents: DataFrame, spans: DataFrame,
+                  rebuild: Callable[[str, np.ndarray, np.ndarray], tuple[str, int, int]]) -> DataFrame:
+    """``documents`` with ``text`` rebuilt without the spans, and ``n_items`` and ``n_removed``.
 
-    ``rebuild`` gets a text and its spans' starts and ends, and returns the last three.
+    ``rebuild`` gets a text and its spans' starts and ends, and returns the new values of the three.
     """
-    spans = checkpointed(spans)
-    rows = documents.join(_limited(spans), "id", "left").select("id", "text", "spans")
+    rows = documents.join(limited(checkpointed(spans)), "id", "left")
+    others = [c for c in documents.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -138,11 +133,12 @@ def without_spans(documents: DataFrame, spans: DataFrame, rebuild: Callable[[str
                 both = found.values.flatten() if found.is_valid else [np.empty(0, np.int64)] * 2
                 out.append(rebuild(text.as_py() or "", *(np.asarray(x) for x in both)))
             texts, items, removed = zip(*out)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string()), pa.array(items, pa.int64()),
-                                              pa.array(removed, pa.int64())], names=["id", "text", "n_items", "n_removed"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others), pa.array(texts, pa.string()), pa.array(items, pa.int64()),
+                 pa.array(removed, pa.int64())], names=[*others, "text", "n_items", "n_removed"])
 
-    kind = documents.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, text string, n_items long, n_removed long")
+    schema = StructType([documents.schema[c] for c in others]).add("text", "string")
+    return rows.mapInArrow(run, schema.add("n_items", "long").add("n_removed", "long"))
 
 
 def kept_items(count: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

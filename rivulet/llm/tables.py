@@ -7,7 +7,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rivulet.session import checkpointed
+
+BROADCAST_ROWS = 1_000_000
 SLICE_BYTES = 2_000_000
 
 
@@ -16,6 +20,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def limited(frame: DataFrame) -> DataFrame:
+    """Mark a checkpointed narrow table for broadcasting if its counted rows are few; else Spark shuffles both sides."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
+def without_ids(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``documents`` without the rows whose id is in the first column of ``ids``. Rows without an id stay."""
+    return documents.join(limited(checkpointed(ids.toDF(id_column).distinct())), id_column, "left_anti").select(documents.columns)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Rows of the batches in order, cut so that a slice holds about ``limit`` of ``column`` or one long row.
