@@ -25,6 +25,9 @@ from rivulet.llm.words import Words, _Powers, mix
 from rivulet.session import checkpointed, new_run_dir
 
 
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
 class Runs:
     """Hashes of any runs of items of a ``Words``."""
 
@@ -65,6 +68,26 @@ def _stretches(words: Words, window: int, gram: int) -> tuple[np.ndarray, ...]:
     return (owner[at], begin - words.first[owner[at]], sizes, edge[at], runs(begin, begin + sizes + window - 1))
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """``id`` and ``spans``: the union of each id's spans, as few as possible and in order."""
+    kind = spans.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for found in batch.column("spans"):
+                start, end = (c.to_numpy() for c in found.values.flatten())
+                order = np.argsort(start, kind="stable")
+                start, end = start[order], np.maximum.accumulate(end[order])
+                new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
+                last = np.append(new[1:], len(start)) - 1
+                out.append([{"start": int(a), "end": int(b)} for a, b in zip(start[new], end[last])])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(out, SPANS)], names=["id", "spans"])
+
+    lists = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return lists.mapInArrow(run, f"id {kind}, spans array<struct<start: int, end: int>>")
+
+
 def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], window: int, gram: int) -> DataFrame:
     """``id`` and ``spans`` (start and end in items) covered by windows that also occur in a document with a smaller id.
 
@@ -92,15 +115,16 @@ def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], windo
     shared = checkpointed(shared.join(first, "content").select("id", "place", "size", "branches", (F.col("id") > F.col("first")).alias("later")))
     whole = shared.filter("later").select("id", F.col("place").alias("start"), (F.col("place") + F.col("size") + window - 1).alias("end"))
 
-    places = checkpointed(shared.filter("branches and not later").groupBy("id")
-                          .agg(F.collect_list("place").alias("places"), F.collect_list("size").alias("sizes")))
+    places = checkpointed(_merged(shared.filter("branches and not later").select(
+        "id", F.col("place").alias("start"), (F.col("place") + F.col("size")).alias("end"))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = cut(batch.column("text"))
-            places, sizes = batch.column("places"), batch.column("sizes")
-            owner = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
-            place, size = places.flatten().to_numpy().astype(np.int64), sizes.flatten().to_numpy().astype(np.int64)
+            spans = batch.column("spans")
+            owner = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy())
+            place, size = (c.to_numpy().astype(np.int64) for c in spans.flatten().flatten())
+            size = size - place
             start = np.repeat(place - (np.cumsum(size) - size), size) + np.arange(size.sum())
             owner = np.repeat(owner, size)
             at = words.first[owner] + start
@@ -108,13 +132,13 @@ def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], windo
                 [batch.column("id").take(pa.array(owner)), pa.array(start.astype(np.int32)),
                  pa.array(Runs(words)(at, at + window).view(np.int64))], names=["id", "start", "content"])
 
-    windows = (documents.join(limited(places), "id").select("id", "text", "places", "sizes")
+    windows = (documents.join(limited(places), "id").select("id", "text", "spans")
                .mapInArrow(compare, f"id {kind}, start int, content long").repartition("content"))
     windows = checkpointed(windows)
     least = windows.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     single = (windows.join(least, "content").filter("id > first")
               .select("id", "start", (F.col("start") + window).alias("end")))
-    return whole.union(single).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return _merged(whole.union(single))
 
 
 def without_spans(documents: DataFrame, spans: DataFrame,

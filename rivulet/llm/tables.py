@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rivulet.session import checkpointed
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32_000_000
 SLICE_BYTES = 2_000_000
 
 
@@ -21,8 +22,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def limited(frame: DataFrame) -> DataFrame:
-    """Mark a checkpointed narrow table for broadcasting if its counted rows are few; else Spark shuffles both sides."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+    """Mark a checkpointed table of numbers for broadcasting if it has at most about 32 MB; else Spark shuffles both sides."""
+    lists = [f.name for f in frame.schema if isinstance(f.dataType, ArrayType)]
+    elements = sum((F.coalesce(F.size(c), F.lit(0)) for c in lists), F.lit(0))
+    size = frame.agg(F.sum(32 + 16 * elements).alias("bytes")).first().bytes or 0
+    return F.broadcast(frame) if size <= BROADCAST_BYTES else frame
 
 
 def without_ids(documents: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
