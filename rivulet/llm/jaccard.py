@@ -2,8 +2,9 @@
 
 Candidates come from PartEnum signatures. Sets whose sizes lie in the same or neighbouring bands and
 whose Jaccard similarity reaches the threshold differ in at most ``h`` features. The feature domain is
-split into more than ``h / 2`` parts of two pieces each; some part then holds at most one difference, so one
-of its pieces is equal. One signature per part and choice of piece thus never misses a similar pair.
+split into somewhat more than ``h + 1`` pieces, and each set has one signature for every subset of one piece
+among its fullest ``h + 1`` pieces. Of these at most ``h`` can differ, and an equal piece is as full in both
+sets, so no similar pair is missed, while nearly empty pieces, which unlike sets share by chance, are left out.
 
 Groups of copies may be large, so pairs are not all written out. First each signature's smallest document
 is compared with the others. Where a signature's documents then still lie in different groups, they are
@@ -52,65 +53,98 @@ def distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarra
     return values[fresh], np.concatenate([[0], np.cumsum(np.bincount(owner[fresh], minlength=len(texts)))])
 
 
-def _sums(values: np.ndarray, owner: np.ndarray, pieces: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the features in each piece of every set's domain, and where each set's pieces begin."""
+def _sums(values: np.ndarray, owner: np.ndarray, pieces: np.ndarray, salt: int) -> tuple[np.ndarray, ...]:
+    """A hash and the number of the features in each piece of every set's domain, and where its pieces begin."""
     base = np.concatenate([[0], np.cumsum(pieces)])
     place = base[owner] + (mix(values + np.uint64(salt)) % pieces[owner].astype(np.uint64)).astype(np.int64)
     sums = np.zeros(base[-1], np.uint64)
     np.add.at(sums, place, mix(values ^ np.uint64(salt)))
-    return mix(sums), base
+    return mix(sums), np.bincount(place, minlength=base[-1]), base
+
+
+def _pieces(first: np.ndarray, band: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
+    """The most differences within each set's given band; 0 where only equal sets are similar, or the set is empty."""
+    return np.where(np.diff(first) > 0, most_differences(2 * (bands[band + 1] - 1), percent), 0)
 
 
 def signatures(values: np.ndarray, first: np.ndarray, band: np.ndarray, bands: np.ndarray,
-               percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures of all sets for the given band of each, where they begin, and sketch bytes, where they begin."""
-    apart = most_differences(2 * (bands[band + 1] - 1), percent)
-    filled = np.diff(first) > 0
-    owner = np.repeat(np.arange(len(band)), np.diff(first))
-    parts = np.where(filled & (apart > 0), apart // 2 + 1, 0)  # sets that allow no difference are matched as a whole
-    sums, base = _sums(values, owner, np.maximum(2 * parts, 1), 11)
-    begins = np.concatenate([[0], np.cumsum(2 * parts)])
-    piece = np.arange(begins[-1]) - np.repeat(begins[:-1], 2 * parts)
-    tag = mix((np.repeat(band, 2 * parts) << 40 | piece).astype(np.uint64) + np.uint64(1))
-    made = mix(sums[np.repeat(base[:-1], 2 * parts) + piece] + tag)
-    made = made & ~np.uint64(1) | np.repeat(band & 1, 2 * parts).astype(np.uint64)  # the last bit tells the band
-    sketch, where = _sums(values, owner, np.where(parts > 0, 4 * (apart + 1), 1), 29)
-    return made, begins, (sketch >> np.uint64(56)).astype(np.uint8), where
+               percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all sets for the given band of each, and the number of the set that each belongs to."""
+    apart, sizes = _pieces(first, band, bands, percent), np.diff(first)
+    used = apart > 0
+    owner = np.repeat(np.arange(len(band)), sizes)
+    sums, counts, base = _sums(values, owner, np.where(used, (6 * (apart + 1) + 4) // 5, 1), 11)
+    holder = np.repeat(np.arange(len(band)), np.diff(base))
+    fullest = counts[np.lexsort((-counts, holder))]
+    # A similar set in this band is no larger than the band and the threshold allow.
+    own = most_differences(sizes + np.minimum(bands[band + 1] - 1, sizes * 100 // percent), percent)
+    least = fullest[base[:-1] + np.where(used, own, 0)]
+    at = np.flatnonzero((counts >= least[holder]) & used[holder])
+    holder = holder[at]
+    tag = mix((band[holder] << 40 | at - base[holder]).astype(np.uint64) + np.uint64(1))
+    # The last bit tells odd from even bands.
+    return mix(sums[at] + tag) & ~np.uint64(1) | (band[holder] & 1).astype(np.uint64), holder
+
+
+def _keys(values: np.ndarray, first: np.ndarray) -> list[bytes | None]:
+    """A key that only equal sets share; None for an empty set."""
+    filled = np.flatnonzero(np.diff(first))
+    keys = np.zeros((len(first) - 1, 2), np.uint64)
+    for k in range(2 * bool(len(filled))):
+        keys[filled, k] = np.add.reduceat(mix(values + np.uint64(k + 1)), first[filled])
+    return [row.tobytes() if n else None for row, n in zip(keys, np.diff(first))]
 
 
 def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's set: ``id``, ``n`` features, ``key`` (equal for equal sets), and for the first of equal sets in
-    a task its ``signatures`` and ``sketches`` for its own band and the next. ``band`` is 1 for odd bands."""
+    """Each row's set: ``id``, ``n`` features, ``key`` (equal for equal sets), and ``sketches`` for its own band and
+    the next. ``band`` is 1 for odd bands."""
     bands = size_bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
         for batch in text_slices(batches):
             values, first = distinct_shingles(batch.column("text"), shingle_words)
             sizes = np.diff(first)
-            filled = np.flatnonzero(sizes)
-            keys = np.zeros((len(sizes), 2), np.uint64)
-            for k in range(2 * bool(len(filled))):
-                keys[filled, k] = np.add.reduceat(mix(values + np.uint64(k + 1)), first[filled])
-            keys = [row.tobytes() if n else None for row, n in zip(keys, sizes)]
-            if len(seen) > 1_000_000:
-                seen.clear()  # copies are then described once more, which costs rows but changes nothing
-            own = np.searchsorted(bands, np.maximum(sizes, 1), side="right") - 1
-            both = [signatures(values, first, own + k, bands, percent) for k in (0, 1)]
-            marks, sketches = [], []
-            for row, key in enumerate(keys):
-                new = key is not None and key not in seen and batch.column("id")[row].is_valid
-                if new:
-                    seen.add(key)
-                marks.append(np.concatenate([s[b[row]:b[row + 1]] for s, b, _, _ in both]).view(np.int64) if new else None)
-                sketches.append([s[b[row]:b[row + 1]].tobytes() for _, _, s, b in both] if new else None)
+            owner, own = np.repeat(np.arange(len(sizes)), sizes), _band(sizes, bands)
+            made = []
+            for band in (own, own + 1):
+                sums, _, base = _sums(values, owner, 2 * _pieces(first, band, bands, percent) + 1, 29)
+                data = (sums >> np.uint64(56)).astype(np.uint8).tobytes()
+                made.append([data[a:b] for a, b in zip(base, base[1:])])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(keys, pa.binary()), pa.array(marks, pa.list_(pa.int64())),
-                 pa.array(own & 1), pa.array(sketches, pa.list_(pa.binary()))],
-                names=["id", "n", "key", "signatures", "band", "sketches"])
+                [batch.column("id"), pa.array(sizes), pa.array(_keys(values, first), pa.binary()), pa.array(own & 1),
+                 pa.array(list(zip(*made)), pa.list_(pa.binary()))], names=["id", "n", "key", "band", "sketches"])
 
     return documents.mapInArrow(run, f"id {documents.schema['id'].dataType.simpleString()}, n long, key binary, "
-                                     "signatures array<long>, band long, sketches array<binary>")
+                                     "band long, sketches array<binary>")
+
+
+def _band(sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    return np.searchsorted(bands, np.maximum(sizes, 1), side="right") - 1
+
+
+def sign_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``signature`` and ``id`` for every signature of the first of equal sets in each task."""
+    bands = size_bands(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
+        for batch in text_slices(batches):
+            values, first = distinct_shingles(batch.column("text"), shingle_words)
+            if len(seen) > 1_000_000:
+                seen.clear()  # copies are then signed once more, which costs rows but changes nothing
+            fresh = np.zeros(batch.num_rows, bool)
+            for row, key in enumerate(_keys(values, first)):
+                fresh[row] = key is not None and key not in seen
+                seen.add(key)
+            own = _band(np.diff(first), bands)
+            for band in (own, own + 1):
+                marks, holder = signatures(values, first, band, bands, percent)
+                marks, holder = marks[fresh[holder]], holder[fresh[holder]]
+                yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), batch.column("id").take(pa.array(holder))],
+                                                 names=["signature", "id"])
+
+    kind = documents.schema["id"].dataType.simpleString()
+    return documents.filter("id is not null").mapInArrow(run, f"signature long, id {kind}")
 
 
 def verify(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -182,19 +216,18 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     words is linked with nothing. Ids are unique integers or strings; a row without an id stays alone.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    path = new_run_dir(documents.sparkSession, "similar-groups") + "/sets"
-    describe_sets(rows, shingle_words, percent).write.parquet(path)
-    sets = documents.sparkSession.read.parquet(path)
-    described = sets.filter("signatures is not null")
-
-    # Equal sets are joined to the smallest id among them by their key.
+    spark, path = documents.sparkSession, new_run_dir(documents.sparkSession, "similar-groups")
+    describe_sets(rows, shingle_words, percent).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    # Equal sets are linked to the smallest id among them by their key.
     firsts = sets.filter("key is not null").groupBy("key").agg(F.min("id").alias("first"))
-    copies = described.select("key", "id").join(firsts, "key").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    copies = sets.select("key", F.col("id").alias("a")).join(firsts, "key").filter("a != first").select("a", F.col("first").alias("b"))
 
     # Dealt out by signature once, for both the counts and the rows.
-    marks = described.select(F.explode("signatures").alias("signature"), "id").repartition("signature")
-    shared = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.count("id").alias("held")).filter("held > 1")
-    shared = checkpointed(marks.join(shared.hint("shuffle_hash"), "signature"))
+    marks = sign_sets(rows, shingle_words, percent).repartition("signature")
+    held = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.count("id").alias("held")).filter("held > 1")
+    marks.join(held.hint("shuffle_hash"), "signature").write.parquet(f"{path}/shared")
+    shared = spark.read.parquet(f"{path}/shared")
     stars = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     links = checkpointed(verify(stars, rows, shingle_words, percent).union(copies))
     groups = smallest_reachable(links)
@@ -206,16 +239,15 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     # Every two blocks of a signature meet once; most signatures have a single block.
     meet = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     members = (placed.join(mixed.select("signature"), "signature")
-               .join(described.select("id", "n", "band", "sketches"), "id")
+               .join(sets.select("id", "n", "band", "sketches"), "id")
                .select("signature", "id", "n", "component",
                        F.expr("sketches[if(pmod(signature, 2) = band, 0, 1)]").alias("sketch"),
                        F.explode(meet).alias("block")))
     more = verify(_possible_pairs(members, percent), rows, shingle_words, percent)
     groups = smallest_reachable(links.union(more))
-    return (sets.select("id", "n", "key").join(firsts, "key", "left")
-            .join(groups.withColumnRenamed("id", "first"), "first", "left")
+    return (sets.select("id", "n").join(groups, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("component", "first", "id")).alias("component_id")))
+                    F.coalesce("component", "id").alias("component_id")))
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
