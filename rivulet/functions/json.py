@@ -24,8 +24,19 @@ def parse_record(text: Column) -> Column:
     value.  Anything that is not one JSON object gives null, including an
     object followed by other text.
     """
-    whole_object = text.rlike(r"\}[ \t\r\n]*\z")
-    return F.when(whole_object, F.from_json(text, "map<string,string>", RECORD_JSON_OPTIONS))
+    # Inside brackets, text after the object breaks the array or adds an element to it.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", RECORD_JSON_OPTIONS)
+    one = F.filter(F.array(listed), lambda found: F.size(found) == 1)
+    record = F.get(F.transform(one, lambda found: _later_values(found[0])), F.lit(0))
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*\z"), record)
+
+
+def _later_values(record: Column) -> Column:
+    """The map with the last entry of each name that it holds more than once."""
+    names = F.map_keys(record)
+    last = F.filter(F.map_entries(record), lambda e, k: ~F.array_contains(
+        F.slice(names, k + 2, F.greatest(F.size(names), F.lit(1))), e["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), record).otherwise(F.map_from_entries(last))
 
 
 def utf16_key(col: Column) -> Column:

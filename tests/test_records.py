@@ -141,3 +141,13 @@ def test_late_records_on_made_up_offsets(spark):
     # offset 2 is 5 minutes behind offset 1 (its copy counts once); offset 3 is 30 s behind - not late;
     # offset 8 is 90 s behind offset 7; partitions are judged apart
     assert got == {(0, 2): 300_000, (0, 8): 90_000, (1, 2): 5_940_000}
+
+
+def test_repeated_names_and_text_after_the_object(spark):
+    from pyspark.sql import functions as F
+    from rivulet.functions.json import parse_record
+    texts = ['{"t":1,"u":2,"t":9}', '{"a":1} {"b":2}', '{"a":1}}', '{"a":1},{"b":2}', ' {} ', '{"a":[1,{"b":2}]}', "[1]", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, value string")
+    found = rows.select("n", F.map_entries(parse_record(F.col("value"))).alias("e")).orderBy("n").collect()
+    assert [None if r.e is None else [tuple(x) for x in r.e] for r in found] == [
+        [("u", "2"), ("t", "9")], None, None, None, [], [("a", '[1,{"b":2}]')], None, None]
