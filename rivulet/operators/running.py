@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 from rivulet.session import checkpointed
 
 
+def _join_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Join on equal columns, where a null equals a null."""
+    right = right.withColumnsRenamed({c: f"__r_{c}" for c in columns})
+    same = [left[c].eqNullSafe(right[f"__r_{c}"]) for c in columns]
+    return left.join(right, same).drop(*[f"__r_{c}" for c in columns])
+
+
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   blocks: Sequence[Column], value: Column | str | None = None, out: str = "cnt",
                   peers_share: bool = False, reuse_input: bool = False,
@@ -65,7 +72,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         earlier = Window.partitionBy(*keys).orderBy(*outer_names).rowsBetween(Window.unboundedPreceding, -1)
         outer_base = per_outer.select(*outer_cols,
                                       F.coalesce(F.sum("__m").over(earlier), F.lit(0)).alias("__obase"))
-        base = (base.join(outer_base, on=outer_cols, how="inner")
+        base = (_join_equal(base, outer_base, outer_cols)
                 .select(*group_cols, (F.col("__base") + F.col("__obase")).alias("__base")))
 
     inside = Window.partitionBy(*group_cols).orderBy(*order)
@@ -73,7 +80,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = staged.withColumn("__local", F.sum("__amount").over(inside))
 
-    joined = with_local.join(base, on=group_cols, how="inner")
+    joined = _join_equal(with_local, base, group_cols)
     total = F.col("__base") + F.col("__local")
     return (joined.withColumn(out, total if value is not None else total.cast("bigint"))
             .drop("__base", "__local", "__amount", *block_names, *outer_names))

@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import checkpointed
+
 from rivulet.functions.text import drop_trailing_cr, split_fields
 from rivulet.operators.running import running_count
 
 # Lines per block when running counts are spread over tasks.
 LINES_PER_BLOCK = 256
-# Above this many files, files are also grouped into ordered ranges of about
-# FILE_GROUPS groups for the running word count.
-GROUP_FILES_OVER = 100_000
-FILE_GROUPS = 1024
 
 
 def line_tokens(line):
@@ -57,35 +55,25 @@ def distinct_words_estimate(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_distinct"))
 
 
-def file_groups(tokens: DataFrame, groups: int) -> DataFrame:
-    """``file_name, fgroup``: files cut into about ``groups`` ranges in file-name
-    order, the group number rising with the name.  Range partitioning samples
-    the names for its bounds, as a sort would, so no task sees all files."""
+def file_groups(tokens: DataFrame) -> DataFrame:
+    """``file_name, fgroup``: files cut into ranges in file-name order, the group
+    number rising with the name.  The ranges come from a sample, so the table is
+    computed once and kept: every reader of it sees the same groups."""
     files = tokens.select("file_name").distinct()
-    return files.repartitionByRange(groups, "file_name").select(
-        "file_name", F.spark_partition_id().alias("fgroup"))
-
-
-def many_files(lines: DataFrame, over: int = GROUP_FILES_OVER) -> bool:
-    """Whether the lines come from more than ``over`` files (a one-column scan)."""
-    return lines.select("file_name").distinct().count() > over
+    return checkpointed(files.repartitionByRange("file_name").select(
+        "file_name", F.spark_partition_id().alias("fgroup")))
 
 
-def running_word_count(tokens: DataFrame, lines_per_block: int = LINES_PER_BLOCK,
-                       group_files: bool = False, file_groups_n: int = FILE_GROUPS) -> DataFrame:
+def running_word_count(tokens: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """For each token in reading order (file_name, line_no, pos), the count of
     its word so far, itself included.
 
-    A word's offsets are kept per (file, block of lines).  With ``group_files``
-    (see :func:`many_files`) files are also grouped into ordered ranges, so
-    that a word found in every one of very many files still never puts all its
+    A word's offsets are kept per (file, block of lines), and files are grouped
+    into ordered ranges, so a word found in every file never puts all its
     blocks in one window.
     """
     blocks = [F.col("file_name"), F.floor(F.col("line_no") / lines_per_block)]
-    outer = []
-    if group_files:
-        tokens = tokens.join(file_groups(tokens, file_groups_n), "file_name")
-        outer = [F.col("fgroup")]
+    tokens = tokens.join(file_groups(tokens), "file_name")
     counted = running_count(tokens, keys=["word"], order=["file_name", "line_no", "pos"],
-                            blocks=blocks, outer_blocks=outer)
+                            blocks=blocks, outer_blocks=[F.col("fgroup")])
     return counted.select("file_name", "line_no", "pos", "word", "cnt")

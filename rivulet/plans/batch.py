@@ -265,7 +265,7 @@ def distinct_words_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each token with the running count of its word in reading order."""
     lines = read_table(spark, base_dir, "text_lines")
-    return text.running_word_count(text.tokenize_lines(lines), group_files=text.many_files(lines))
+    return text.running_word_count(text.tokenize_lines(lines))
 
 
 # ---------------------------------------------------------------- rules

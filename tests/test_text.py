@@ -40,11 +40,10 @@ def test_tokenizer_edge_cases(spark, line, tokens):
     assert got == tokens
 
 
-def test_sample_word_count(spark):
-    sample = ["hello world", "hello river", "hello spark", "keep going", "keep calm", "and carry on"]
-    counts = {r.word: r.cnt for r in text.word_count(text.tokenize_lines(lines_df(spark, sample))).collect()}
-    assert counts["hello"] == 3 and counts["keep"] == 2
-    assert sum(counts.values()) == 13 and len(counts) == 10
+def test_word_count_keeps_case_and_empty_tokens(spark):
+    lines = ["Tea  tea", "tea TEA", " milk", "tea,"]
+    counts = {r.word: r.cnt for r in text.word_count(text.tokenize_lines(lines_df(spark, lines))).collect()}
+    assert counts == {"Tea": 1, "": 2, "tea": 2, "TEA": 1, "milk": 1, "tea,": 1}
 
 
 # Made-up lines for the test, with odd spacing, case and characters.
@@ -90,13 +89,22 @@ def test_distinct_estimate_on_whole_tables(spark, data_root, sf):
     assert abs(est - exact) / exact < 0.05
 
 
-def test_running_word_count_with_file_groups_matches_reference(spark, duck, sf001):
-    from rivulet.plans.reference_sql import RUNNING_WORD_COUNT_SQL
-    from util import bag, diff
-    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
-    assert text.many_files(lines, over=0) and not text.many_files(lines)
-    grouped = text.running_word_count(text.tokenize_lines(lines), lines_per_block=7,
-                                      group_files=True, file_groups_n=5)
-    got = bag(grouped.collect())
-    expected = bag(duck(sf001).execute(RUNNING_WORD_COUNT_SQL).fetchall())
-    assert got == expected, diff(got, expected)
+def test_running_word_count_over_many_files_without_exchange_reuse(spark):
+    rows = [(f"f{k:05d}", 1, "w") for k in range(3000)]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "1")
+    try:
+        tokens = text.tokenize_lines(spark.createDataFrame(rows, TEXT_LINE_SCHEMA).repartition(5))
+        got = {r.file_name: r.cnt for r in text.running_word_count(tokens).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+        spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+    assert got == {name: k + 1 for k, (name, _, _) in enumerate(rows)}
+
+
+def test_running_total_keeps_rows_without_a_key(spark):
+    from pyspark.sql import functions as F
+    from rivulet.operators.running import running_count
+    rows = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "k string, n int")
+    got = running_count(rows, ["k"], ["n"], [F.col("n")]).collect()
+    assert sorted((r.n, r.cnt) for r in got) == [(1, 1), (2, 2), (3, 1)]
