@@ -155,7 +155,7 @@ def change_replay_from_position(changes: DataFrame, server: str, file: str, pos:
         F.col("source.row").alias("row_idx"), F.col("source.db").alias("db"),
         F.col("source.table").alias("tbl"), "op", F.col("source.ts_ms").alias("commit_ms"),
         "before", "after").dropDuplicates()
-        .sortWithinPartitions("file", "pos", "row_idx"))
+        .orderBy("file", "pos", "row_idx"))
 
 
 def change_counts_by_table(changes: DataFrame) -> DataFrame:

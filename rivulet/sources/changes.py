@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rivulet.sources.tables import CHANGE_SCHEMA
 
@@ -20,9 +21,20 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     Row images stay JSON text: a string-typed field of ``from_json`` keeps a
     nested object as its compact JSON.  Tombstones (null values) give envelopes
     whose every column is null, as landed change tables hold them.
+
+    Connectors name the server in ``source.name`` and may wrap the envelope
+    beside its schema as ``{"schema": ..., "payload": ...}``; both are accepted.
     """
-    env = F.from_json(F.col("value").cast("string"), CHANGE_SCHEMA)
-    return messages.select(env.alias("e")).select("e.*")
+    source = CHANGE_SCHEMA["source"].dataType
+    envelope = StructType([StructField("source", StructType([*source, StructField("name", StringType())]))
+                           if f.name == "source" else f for f in CHANGE_SCHEMA])
+    either = F.from_json(F.col("value").cast("string"), StructType([*envelope, StructField("payload", envelope)]))
+    bare = F.struct(*[F.col(f"m.{f.name}").alias(f.name) for f in envelope])
+    read = messages.select(either.alias("m")).select(F.coalesce("m.payload", bare).alias("e"))
+    fields = [F.coalesce("e.source.server", "e.source.name").alias(f.name) if f.name == "server"
+              else F.col(f"e.source.{f.name}").alias(f.name) for f in source]
+    return read.select(*[F.when(F.col("e.source").isNotNull(), F.struct(*fields)).alias(f.name) if f.name == "source"
+                         else F.col(f"e.{f.name}").alias(f.name) for f in CHANGE_SCHEMA])
 
 
 def snapshot_envelopes(rows: DataFrame, server: str, db: str, table: str, file: str, pos: int,

@@ -16,15 +16,19 @@ _RESET_TO_STARTING = {"earliest": "earliest", "latest": "latest"}
 
 def kafka_options(bootstrap_servers: str, topic: str, reset: str = "earliest",
                   group_id_prefix: str | None = None, session_timeout_ms: int | None = None,
-                  max_offsets_per_trigger: int | None = None, extra: dict | None = None) -> dict[str, str]:
-    """Reader options for one topic, values only, from a consumer-style configuration."""
+                  max_offsets_per_trigger: int | None = None, fail_on_data_loss: bool = True,
+                  extra: dict | None = None) -> dict[str, str]:
+    """Reader options for one topic, values only, from a consumer-style configuration.
+
+    A query fails when offsets it still needs have expired, unless ``fail_on_data_loss`` is off.
+    """
     if reset not in _RESET_TO_STARTING:
         raise ValueError(f"reset must be one of {sorted(_RESET_TO_STARTING)}")
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": _RESET_TO_STARTING[reset],
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id_prefix:
         opts["groupIdPrefix"] = group_id_prefix

@@ -152,15 +152,15 @@ def triples_sql_writer(messages_stream: DataFrame, root: str, on_error: str = "q
 
 
 def deploy_topic_triples_sql(messages_stream: DataFrame, root: str, on_error: str = "quarantine",
-                            interval: str = "500 milliseconds", attempts: int = 4, delay_s: float = 10.0):
+                            interval: str = "500 milliseconds", restarts: int = 4, delay_s: float = 10.0):
     """Run the triple SQL job continuously, a micro-batch every ``interval``,
-    restarting from its checkpoint after a failure up to ``attempts`` times,
+    restarting from its checkpoint after a failure up to ``restarts`` times,
     ``delay_s`` seconds apart.  Blocks until the query stops or gives up."""
     def run():
         query = start_continuous(triples_sql_writer(messages_stream, root, on_error), interval)
         query.awaitTermination()
         return query
-    return run_with_restarts(run, attempts, delay_s)
+    return run_with_restarts(run, restarts, delay_s)
 
 
 def topic_triples_sql(spark: SparkSession, base_dir: str, on_error: str = "quarantine") -> DataFrame:

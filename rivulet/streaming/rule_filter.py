@@ -144,7 +144,8 @@ def _rules_position(spark: SparkSession, paths: RuleFilterPaths, batch_id: int)
     and so sees the same rules.
     """
     fs, marker = _fs(spark, f"{paths.rules_used}/{batch_id}")
-    if fs.exists(marker):
+    # An empty marker was left by a run that stopped before it had noted anything.
+    if fs.exists(marker) and fs.getFileStatus(marker).getLen() > 0:
         stream = fs.open(marker)
         try:
             return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))

@@ -23,15 +23,13 @@ def start_continuous(writer: DataStreamWriter, interval: str = "500 milliseconds
     return writer.trigger(processingTime=interval).start()
 
 
-def run_with_restarts(run: Callable[[], StreamingQuery], attempts: int = 4,
+def run_with_restarts(run: Callable[[], StreamingQuery], restarts: int = 4,
                       delay_s: float = 10.0) -> StreamingQuery:
     """Run a streaming job, restarting it from its checkpoint after a failure,
-    up to ``attempts`` times ``delay_s`` seconds apart, then give up."""
-    for attempt in range(1, attempts + 1):
+    up to ``restarts`` times ``delay_s`` seconds apart, then give up."""
+    for _ in range(restarts):
         try:
             return run()
         except StreamingQueryException:
-            if attempt == attempts:
-                raise
             time.sleep(delay_s)
-    raise AssertionError("unreachable")
+    return run()

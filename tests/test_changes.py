@@ -84,7 +84,19 @@ def test_resume_position_and_replay(spark):
     pos = C.change_resume_position(df).first()
     assert (pos.file, pos.pos, pos.row_idx, pos.changes) == ("binlog.000010", 3, 2, 3)
     replay = C.change_replay_from_position(df, "s1", "binlog.000002", 11).collect()
-    assert sorted((r.file, r.row_idx) for r in replay) == [("binlog.000010", 1), ("binlog.000010", 2)]
+    assert [(r.file, r.row_idx) for r in replay] == [("binlog.000010", 1), ("binlog.000010", 2)]
+
+
+def test_replay_is_in_log_order_across_partitions(spark):
+    rows = [envelope("u", 1, after=f'{{"id": {k}}}', db="app", table="t", file=f"binlog.{k % 7:06d}", row=k) for k in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        replay = C.change_replay_from_position(changes_df(spark, rows), "s1", "binlog.000000", 0)
+        got = [(r.file, r.pos, r.row_idx) for r in replay.collect()]
+        assert replay.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == 200 and got == sorted(got)
 
 
 def test_counts_by_table(spark):

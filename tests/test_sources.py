@@ -13,7 +13,7 @@ def test_kafka_options_from_consumer_settings():
     opts = kafka.kafka_options("broker:9092", "records", reset="earliest", group_id_prefix="filter",
                                session_timeout_ms=30000, max_offsets_per_trigger=1000)
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "records",
-                    "startingOffsets": "earliest", "failOnDataLoss": "false", "groupIdPrefix": "filter",
+                    "startingOffsets": "earliest", "failOnDataLoss": "true", "groupIdPrefix": "filter",
                     "kafka.session.timeout.ms": "30000", "maxOffsetsPerTrigger": "1000"}
     with pytest.raises(ValueError):
         kafka.kafka_options("b", "t", reset="none")
@@ -33,6 +33,18 @@ def test_envelopes_from_topic_keep_images_as_json_text(spark):
     assert envelopes.where("op IS NULL").count() == 1
 
 
+def test_connector_messages_name_their_server_and_may_be_wrapped(spark):
+    # made-up messages in the two forms that a change connector publishes
+    source = {"version": "2", "connector": "mysql", "name": "shard-07", "db": "app", "table": "users", "snapshot": "false",
+              "file": "binlog.000002", "pos": 9, "row": 0, "ts_ms": 5}
+    bare = {"op": "c", "ts_ms": 7, "source": source, "before": None, "after": {"id": 1, "name": "x"}}
+    wrapped = {"schema": {"type": "struct"}, "payload": {**bare, "source": {**source, "pos": 10}, "after": {"id": 2}}}
+    rows = [(None, json.dumps(m).encode(), "changes", 0, k, None, 0) for k, m in enumerate([bare, wrapped])]
+    envelopes = parse_envelopes(spark.createDataFrame(rows, TOPIC_SCHEMA))
+    assert [json.loads(r.after)["id"] for r in C.change_replay_from_position(envelopes, "shard-07", "binlog.000002", 0).collect()] == [1, 2]
+    assert sorted(r.id for r in C.mirror_tables(envelopes).collect()) == [1, 2]
+
+
 def test_snapshot_then_log_is_one_feed(spark):
     snap = snapshot_envelopes(spark.createDataFrame([(1, "a", "t", 3, "5")],
                                                     "id INT, source STRING, parameter STRING, operator INT, value STRING"),

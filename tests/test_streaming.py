@@ -193,8 +193,8 @@ def test_triples_fail_mode_stops_with_the_line(spark, tmp_path):
         attempts.append(1)
         return run_available(J.triples_sql_writer(stream, str(tmp_path / "job"), on_error="fail"))
     with pytest.raises(StreamingQueryException, match="di,d"):
-        run_with_restarts(run, attempts=2, delay_s=0)
-    assert len(attempts) == 2
+        run_with_restarts(run, restarts=2, delay_s=0)
+    assert len(attempts) == 3
 
 
 def test_running_count_per_source_stream_equals_batch(spark, sf001, tmp_path):
