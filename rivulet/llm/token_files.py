@@ -116,7 +116,8 @@ def _library_merge(vocabulary: str):
     return merge
 
 
-def _tokenize(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+def _tokenize(documents: DataFrame, vocabulary: str, end_id: int, kind: str) -> DataFrame:
+    """``id`` and ``ids``, the token ids as numbers of the numpy type ``kind``."""
     vocab = load_vocabulary(vocabulary)
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
@@ -127,11 +128,26 @@ def _tokenize(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             ids, offsets = encoder.encode(batch.column("text").to_pylist())
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))],
-                names=["id", "ids"])
+            packed = [ids[a:b].tobytes() for ids in [ids.astype(kind)] for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "ids"])
 
-    return documents.mapInArrow(run, f"id {documents.schema['id'].dataType.simpleString()}, ids array<int>")
+    return documents.mapInArrow(run, f"id {documents.schema['id'].dataType.simpleString()}, ids binary")
+
+
+def _count_ids(coded: DataFrame, kind: str) -> DataFrame:
+    """``id`` and ``n``: how often each token id occurs, added up within tasks first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(1, np.int64)
+        for batch in text_slices(batches, "ids"):
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+            if len(found) > len(tally):
+                tally, found = found, tally
+            tally[:len(found)] += found
+        used = np.flatnonzero(tally)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(tally[used])], names=["id", "n"])
+
+    return coded.select("ids").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id: int = 1,
@@ -143,13 +159,14 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    _tokenize(rows, vocabulary, end_id).write.parquet(f"{path}/ids")
+    kind = "<u2" if max(end_id, len(load_vocabulary(vocabulary).tokens)) < 1 << 16 else "<u4"
+    _tokenize(rows, vocabulary, end_id, kind).write.parquet(f"{path}/ids")
     coded = spark.read.parquet(f"{path}/ids")
     # One row per id of the vocabulary comes to the driver, however large the corpus.
-    counted = coded.select(F.explode("ids").alias("id")).groupBy("id").count().collect()
+    counted = _count_ids(coded, kind).collect()
     counts = np.zeros(1 + max((r.id for r in counted), default=0), np.int64)
     for r in counted:
-        counts[r.id] = r["count"]
+        counts[r.id] = r.n
     lengths = code_lengths(counts)
     used = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     spark.createDataFrame(used, "id int, length int").coalesce(1).write.parquet(f"{path}/code")
@@ -157,13 +174,13 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(text_slices(batches, "ids", BLOCK_TOKENS)):
-            lists = batch.column("ids")
-            payload, offsets = code.pack(lists.flatten().to_numpy())
+        for number, batch in enumerate(text_slices(batches, "ids", BLOCK_TOKENS * np.dtype(kind).itemsize)):
+            lists = batch.column("ids").to_pylist()
+            payload, offsets = code.pack(np.frombuffer(b"".join(lists), kind))
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "block": pa.array([number], pa.int32()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
-                "counts": pa.array([lists.value_lengths().to_pylist()], pa.list_(pa.int32())),
+                "counts": pa.array([[len(ids) // np.dtype(kind).itemsize for ids in lists]], pa.list_(pa.int32())),
                 "offsets": pa.array([offsets], pa.list_(pa.int64())), "payload": pa.array([payload], pa.binary())})
 
     (coded.repartitionByRange("id").sortWithinPartitions("id")
