@@ -1,7 +1,7 @@
 """MinHash fingerprints of documents, their likeness, and near-duplicate candidates by signature bands.
 
 A text's shingles of five words pass through many universal hash functions; the fingerprint keeps the
-top 16 bits of each function's minimum. The share of equal positions in two fingerprints estimates the
+16 bits of a hash of each function's minimum. The share of equal positions in two fingerprints estimates the
 Jaccard similarity of the texts' shingle sets.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from rivulet.llm.tables import read_table, text_slices
-from rivulet.llm.words import cut_words, shingles
+from rivulet.llm.words import cut_words, mix, shingles
 
 SHINGLE_WORDS = 5
 FUNCTIONS = 128
@@ -33,7 +33,8 @@ def signatures(texts: pa.Array, functions: int = FUNCTIONS, shingle_words: int =
     if len(filled):
         for k in range(functions):
             minima = np.minimum.reduceat(values * factors[k] + shifts[k], first[filled])
-            out[filled, k] = minima >> np.uint64(48)
+            # A long text's minima are all small numbers: their own top bits would not tell texts apart.
+            out[filled, k] = mix(minima) >> np.uint64(48)
     return out
 
 

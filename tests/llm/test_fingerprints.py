@@ -47,6 +47,12 @@ def test_likeness_estimates_jaccard(spark):
         assert abs(got[k] - len(a & b) / len(a | b)) < 0.15
 
 
+def test_long_unlike_texts_have_unlike_fingerprints():
+    texts = [" ".join(f"{name}{i}" for i in range(100_000)) for name in "ab"]
+    first, second = fingerprints.signatures(pa.array(texts))
+    assert (first == second).mean() < 0.05
+
+
 def test_next_row_crosses_ranges_and_wraps(spark):
     ids = [1, 2, 9, 10, 11, 35, 700, 701]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(3)
