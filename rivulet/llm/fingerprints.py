@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from rivulet.llm.jaccard import similar_groups
 from rivulet.llm.tables import SLICE_BYTES, limited, read_table, text_slices
 from rivulet.llm.words import cut_words, mix, shingles
 from rivulet.session import checkpointed
 
 SHINGLE_WORDS = 5
 FUNCTIONS = 128
+BAND_FUNCTIONS = 4
 
 
 def signatures(texts: pa.Array, functions: int = FUNCTIONS, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -61,6 +63,30 @@ def fingerprint(texts: DataFrame, text_column: str, fingerprint_column: str = "f
     return rows.mapInArrow(run, StructType([*rows.schema, StructField(fingerprint_column, BinaryType())]))
 
 
+def band_signatures(values: np.ndarray, first: np.ndarray, band: np.ndarray, bands: np.ndarray,
+                    percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every four neighbouring positions of each set's fingerprint as one signature, and the set's number.
+
+    Sets only meet within the given size ``band``, as similar sets share one; the last bit tells odd from even.
+    """
+    filled = np.flatnonzero(np.diff(first))
+    marks = np.ascontiguousarray(_minima(values, first, FUNCTIONS)[filled]).view(np.uint64)
+    tag = mix((band[filled, None] << 8 | np.arange(FUNCTIONS // BAND_FUNCTIONS)).astype(np.uint64) + np.uint64(1))
+    marks = mix(mix(marks) + tag) & ~np.uint64(1) | (band[filled, None] & 1).astype(np.uint64)
+    return marks.ravel(), np.repeat(filled, marks.shape[1])
+
+
+def near_duplicates(documents: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id_column``, ``n_shingles`` and ``component_id``, the smallest id of its group of near copies, for every row.
+
+    Documents that share a band of their fingerprints are joined, and a link counts only if the sets of
+    shingles have a Jaccard similarity of ``percent`` or more. Of the pairs at exactly 80 percent, fewer than
+    one in a million share no band; more similar ones are missed even less. Nulls, short texts and missing
+    ids are treated as by ``similar_groups``.
+    """
+    return similar_groups(documents, SHINGLE_WORDS, percent, id_column, text_column, band_signatures)
+
+
 def likeness(left: str, right: str) -> Column:
     """Share of equal positions of two binary fingerprint columns, 0 to 1; null if either is null."""
     return F.expr(f"""size(filter(sequence(0, {FUNCTIONS - 1}),

@@ -14,7 +14,7 @@ could still be similar are verified. Links inside a group add nothing, so no gro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,7 +122,7 @@ def _band(sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
     return np.searchsorted(bands, np.maximum(sizes, 1), side="right") - 1
 
 
-def sign_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def sign_sets(documents: DataFrame, shingle_words: int, percent: int, sign: Callable = signatures) -> DataFrame:
     """``signature`` and ``id`` for every signature of the first of equal sets in each task."""
     bands = size_bands(percent)
 
@@ -138,7 +138,7 @@ def sign_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFra
                 seen.add(key)
             own = _band(np.diff(first), bands)
             for band in (own, own + 1):
-                marks, holder = signatures(values, first, band, bands, percent)
+                marks, holder = sign(values, first, band, bands, percent)
                 marks, holder = marks[fresh[holder]], holder[fresh[holder]]
                 yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), batch.column("id").take(pa.array(holder))],
                                                  names=["signature", "id"])
@@ -208,12 +208,13 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", sign: Callable = signatures) -> DataFrame:
     """``id_column``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every row.
 
     Two documents are linked when their sets of distinct shingles have a Jaccard similarity of ``percent`` or
     more. A text of fewer words than a shingle has its word sequence as its only feature; a text without
     words is linked with nothing. Ids are unique integers or strings; a row without an id stays alone.
+    ``sign`` makes the signatures that candidates share; those of this module miss no similar pair.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     spark, path = documents.sparkSession, new_run_dir(documents.sparkSession, "similar-groups")
@@ -224,7 +225,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     copies = sets.select("key", F.col("id").alias("a")).join(firsts, "key").filter("a != first").select("a", F.col("first").alias("b"))
 
     # Dealt out by signature once, for both the counts and the rows.
-    marks = sign_sets(rows, shingle_words, percent).repartition("signature")
+    marks = sign_sets(rows, shingle_words, percent, sign).repartition("signature")
     held = marks.groupBy("signature").agg(F.min("id").alias("hub"), F.count("id").alias("held")).filter("held > 1")
     marks.join(held.hint("shuffle_hash"), "signature").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")

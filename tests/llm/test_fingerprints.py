@@ -81,3 +81,19 @@ def test_fingerprint_replaces_a_clashing_column(spark):
     got = fingerprints.fingerprint(rows, "t").collect()
     assert len({r.fingerprint for r in got}) == 2 and all(len(r.fingerprint) == 256 for r in got)
     assert fingerprints.fingerprint(rows.limit(0), "t").collect() == []
+
+
+def test_near_duplicates_by_bands(spark):
+    draw = np.random.default_rng(5)
+    base = [[f"w{i}" for i in draw.integers(9000, size=400)] for _ in range(6)]
+    rows, want = [(900, None), (901, ""), (902, "one"), (903, "ONE")], {900: 900, 901: 901, 902: 902, 903: 902}
+    for family, words in enumerate(base):
+        for k in range(6):  # each copy has its own three words replaced, the last one half of its words
+            copy = list(words)
+            for at in draw.integers(400, size=3) if k < 5 else range(0, 400, 2):
+                copy[at] = f"v{draw.integers(10**9)}"
+            rows.append((family * 10 + k, " ".join(copy)))
+            want[family * 10 + k] = family * 10 + (k if k == 5 else 0)
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in fingerprints.near_duplicates(frame).collect()} == want
+    assert fingerprints.near_duplicates(frame.limit(0)).collect() == []
