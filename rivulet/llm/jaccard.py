@@ -8,8 +8,9 @@ sets, so no similar pair is missed, while nearly empty pieces, which unlike sets
 
 Groups of copies may be large, so pairs are not all written out. First each signature's smallest document
 is compared with the others. Where a signature's documents then still lie in different groups, they are
-compared in blocks by small sketches, whose differences never exceed those of the sets, and the pairs that
-could still be similar are verified. Links inside a group add nothing, so no group is missed.
+compared in blocks by odd sketches: bits that tell whether an odd number of features fell on them. A feature
+that only one set has flips one bit, so sketches never differ in more bits than the sets do in features, and
+only the pairs that could still be similar are verified. Links inside a group add nothing, so no group is missed.
 """
 
 from __future__ import annotations
@@ -86,6 +87,13 @@ def signatures(values: np.ndarray, first: np.ndarray, band: np.ndarray, bands: n
     return mix(sums[at] + tag) & ~np.uint64(1) | (band[holder] & 1).astype(np.uint64), holder
 
 
+def odd_sketches(values: np.ndarray, owner: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bits of every set's features, in ``words`` 64-bit words for each set, and where its words begin."""
+    base = np.concatenate([[0], np.cumsum(words)])
+    place = 64 * base[owner] + (mix(values + np.uint64(29)) % (64 * words[owner]).astype(np.uint64)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=64 * base[-1]) & 1).view(np.uint64), base
+
+
 def _keys(values: np.ndarray, first: np.ndarray) -> list[bytes | None]:
     """A key that only equal sets share; None for an empty set."""
     filled = np.flatnonzero(np.diff(first))
@@ -107,9 +115,9 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
             owner, own = np.repeat(np.arange(len(sizes)), sizes), _band(sizes, bands)
             made = []
             for band in (own, own + 1):
-                sums, _, base = _sums(values, owner, 2 * _pieces(first, band, bands, percent) + 1, 29)
-                data = (sums >> np.uint64(56)).astype(np.uint8).tobytes()
-                made.append([data[a:b] for a, b in zip(base, base[1:])])
+                # 16 bits for every difference that similar sets may have, so few differences meet on a bit.
+                bits, base = odd_sketches(values, owner, _pieces(first, band, bands, percent) // 4 + 1)
+                made.append([bits[a:b].tobytes() for a, b in zip(base, base[1:])])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes), pa.array(_keys(values, first), pa.binary()), pa.array(own & 1),
                  pa.array(list(zip(*made)), pa.list_(pa.binary()))], names=["id", "n", "key", "band", "sketches"])
@@ -192,11 +200,11 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def pairs(rows: list[dict]) -> pa.RecordBatch:
         found: list[tuple] = []
-        sketches = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1)
+        sketches = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint64).reshape(len(rows), -1)
         sizes, groups = np.array([r["n"] for r in rows]), np.array([r["component"] for r in rows])
         for k in range(len(rows) - 1):
             rest = np.flatnonzero(groups[k + 1:] != groups[k]) + k + 1
-            apart = np.count_nonzero(sketches[rest] != sketches[k], axis=1)
+            apart = np.bitwise_count(sketches[rest] ^ sketches[k]).sum(axis=1, dtype=np.int64)
             for j in rest[apart <= most_differences(sizes[rest] + sizes[k], percent)]:
                 found.append((rows[k]["id"], rows[j]["id"]))
         return pa.RecordBatch.from_pydict({"a": pa.array([min(p) for p in found], rows_type),

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from rivulet.llm import jaccard
@@ -47,6 +48,17 @@ def test_groups_match_all_pairs(spark, monkeypatch, size, percent):
     assert groups(spark, rows, size, percent) == brute_force(rows, size, percent)
 
 
+def test_sketches_never_overstate_differences():
+    draw = np.random.default_rng(1)
+    for size, apart in ((1, 1), (40, 3), (2000, 0), (2000, 150), (2000, 900)):
+        pool = draw.integers(1 << 63, size=size + apart, dtype=np.uint64)
+        values, owner = np.concatenate([pool[:size], pool[apart:]]), np.repeat([0, 1], size)
+        bits, base = jaccard.odd_sketches(values, owner, np.array([60, 60]))
+        found = int(np.bitwise_count(bits[:base[1]] ^ bits[base[1]:]).sum())
+        both = len(np.intersect1d(pool[:size], pool[apart:]))
+        assert found <= 2 * (size - both) and found >= 0.8 * min(2 * (size - both), 400)
+
+
 def test_documents_of_the_tables(spark, data_root):
     base = os.path.join(data_root, "odd")
     rows = [tuple(r) for r in spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect()]
