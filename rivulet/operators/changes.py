@@ -219,8 +219,8 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
 def decode_changes(scoped: DataFrame, row_schema: str, snapshot_as_insert: bool = False) -> DataFrame:
     """Decode the envelopes of any table into typed rows of ``row_schema``
     (a DDL string): ``type`` 0 add, 1 update, 2 delete, the row's fields read
-    from ``after`` (``before`` for deletes), and the change position.  Rows
-    whose image is missing or not a JSON object are dropped."""
+    from ``after`` (``before`` for deletes), and the change position.  Changes
+    whose image is missing or not a JSON object are left to :func:`change_rejects`."""
     staged = scoped.where(F.col("op").isin(*(list(ROW_CHANGE_OPS) + (["r"] if snapshot_as_insert else []))))
     row = F.when(parse_record(_chosen_image()).isNotNull(), F.from_json(_chosen_image(), row_schema))
     typed = staged.select(_rule_type(snapshot_as_insert).cast("int").alias("type"), row.alias("row"),
@@ -228,6 +228,15 @@ def decode_changes(scoped: DataFrame, row_schema: str, snapshot_as_insert: bool
     return typed.where(F.col("row").isNotNull()).select("type", "row.*", "commit_ms", "file", "pos", "row_idx")
 
 
+def change_rejects(scoped: DataFrame, snapshot_as_insert: bool = False) -> DataFrame:
+    """``file, pos, row_idx, op, reason, image`` for changes that :func:`decode_changes` cannot
+    decode: no image, or an image that is not a JSON object."""
+    staged = scoped.where(F.col("op").isin(*ROW_CHANGE_OPS, *(["r"] if snapshot_as_insert else [])))
+    reason = F.when(F.col("image").isNull(), "no_image").when(parse_record(F.col("image")).isNull(), "bad_image")
+    return (staged.withColumn("image", _chosen_image()).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("file", "pos", "row_idx", "op", "reason", "image"))
+
+
 def change_capture_lag(changes: DataFrame) -> DataFrame:
     """Per (server, db, table): landed log changes and how far capture trailed
     commit, ``capture_ms - commit_ms``: least, mean, greatest and approximate

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.running import running_count
+from rivulet.operators.running import BLOCKS_PER_RANGE, running_count
 
 # Sequence numbers per block when a bucket's running count is spread over tasks.
 SEQ_PER_BLOCK = 4096
@@ -25,7 +25,8 @@ def sensor_running_count(readings: DataFrame, buckets: int = 4, seq_per_block: i
     """``seq, bucket, cnt`` for each valid reading."""
     staged = readings.select("seq", bucket_of(F.col("seq"), buckets).alias("bucket"))
     counted = running_count(staged, keys=["bucket"], order=["seq"],
-                            blocks=[F.floor(F.col("seq") / seq_per_block)])
+                            blocks=[F.floor(F.col("seq") / seq_per_block)],
+                            outer_blocks=[F.floor(F.col("seq") / (seq_per_block * BLOCKS_PER_RANGE))])
     return counted.select("seq", "bucket", "cnt")
 
 

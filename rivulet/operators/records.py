@@ -17,10 +17,6 @@ from rivulet.functions.rows import select_where
 from rivulet.functions.text import field, split_fields
 
 
-class RejectedInput(Exception):
-    """Raised in fail mode when a record cannot be parsed."""
-
-
 # ---------------------------------------------------------------- topic rows
 
 def decode_topic(messages: DataFrame) -> DataFrame:
@@ -58,14 +54,15 @@ def render_records(records: DataFrame) -> DataFrame:
 
 def json_field_inventory(records: DataFrame) -> DataFrame:
     """Per (record source, top-level field): records carrying the field and how
-    many of them hold JSON null there.  One exploded row per field, aggregated
-    partially on each task."""
-    fields = records.select(
-        F.col("attrs")["source"].alias("source"),
-        F.explode(F.col("attrs")).alias("field", "val"))
-    return fields.groupBy("source", "field").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("val").isNull(), 1)).alias("nulls"))
+    many of them hold JSON null there.  One exploded row per field, without its
+    value, aggregated partially on each task."""
+    names = F.transform(F.map_entries("attrs"), lambda e: F.struct(
+        e["key"].alias("field"), e["value"].isNull().alias("is_null")))
+    # The outer form keeps the optimizer from computing the names twice, once to test for any.
+    fields = (records.select(F.col("attrs")["source"].alias("source"), names.alias("names"))
+              .select("source", F.explode_outer("names").alias("name")).where(F.col("name").isNotNull()))
+    return fields.groupBy("source", F.col("name.field").alias("field")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("name.is_null").alias("nulls"))
 
 
 # ---------------------------------------------------------------- name,alias,id triples

@@ -44,8 +44,8 @@ RULE_KEY = ["source", "id"]
 DEFAULT_BUCKET_MS = 3_600_000
 # Bucket entries of closed versions that the bucket width is chosen for.
 DEFAULT_TARGET_BUCKET_ROWS = 500_000
-# Largest lookup table (rows) that is broadcast; larger ones are joined by key.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup table (bytes) that is broadcast; larger ones are joined by key.
+DEFAULT_BROADCAST_MAX_BYTES = 128_000_000
 
 VERSION_FIELDS = ["id", "parameter", "operator", "value", "valid_from", "valid_to"]
 
@@ -141,13 +141,19 @@ def _version_struct() -> Column:
     return F.struct(*[F.col(c) for c in VERSION_FIELDS])
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count (or a bound on it) is within ``max_rows``."""
-    return F.broadcast(df) if rows <= max_rows else df
+def _version_bytes() -> Column:
+    """About how many bytes a rule version takes in a lookup table; its texts have no length limit."""
+    return sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("source", "parameter", "value")), F.lit(96)).cast("double")
+
+
+def _maybe_broadcast(df: DataFrame, size: float, max_bytes: int) -> DataFrame:
+    """Broadcast ``df`` only when its size (or a bound on it) is within ``max_bytes``.  Beyond that records
+    are joined by key, where adaptive execution splits the partitions of frequent sources."""
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def build_lookup(versions: DataFrame, bucket_ms: int | None = None,
-                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                 broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
                  target_bucket_rows: int = DEFAULT_TARGET_BUCKET_ROWS) -> RuleLookup:
     """Shape rule versions into the two lookup tables of the as-of filter.
 
@@ -161,13 +167,15 @@ def build_lookup(versions: DataFrame, bucket_ms: int | None = None,
                         .select("source", *VERSION_FIELDS))
     closed_span = F.when(F.col("valid_to").isNotNull(), F.col("valid_to") - F.col("valid_from"))
     sizes = real.agg(
-        F.count(F.when(F.col("valid_to").isNull(), 1)).alias("open_rows"),
-        F.count(closed_span).alias("closed_versions"),
+        F.coalesce(F.sum(F.when(F.col("valid_to").isNull(), _version_bytes())), F.lit(0.0)).alias("open_bytes"),
+        F.coalesce(F.sum(F.when(closed_span.isNotNull(), _version_bytes())), F.lit(0.0)).alias("closed_bytes"),
+        F.coalesce(F.sum(closed_span * _version_bytes()), F.lit(0.0)).alias("closed_byte_span"),
         F.coalesce(F.sum(closed_span), F.lit(0)).alias("closed_span"),
     ).first()
     if bucket_ms is None:
         bucket_ms = max(DEFAULT_BUCKET_MS, -(-int(sizes.closed_span) // target_bucket_rows))
-    closed_rows = int(sizes.closed_span) // bucket_ms + 2 * int(sizes.closed_versions)
+    # A version is listed in every bucket that it overlaps, at most two more than its span fills.
+    closed_bytes = sizes.closed_byte_span / bucket_ms + 2 * sizes.closed_bytes
     first = F.floor(F.col("valid_from") / bucket_ms)
     last = F.floor((F.col("valid_to") - 1) / bucket_ms)
     open_ = (real.where(F.col("valid_to").isNull()).groupBy("source")
@@ -175,19 +183,20 @@ def build_lookup(versions: DataFrame, bucket_ms: int | None = None,
     closed = (real.where(F.col("valid_to").isNotNull())
               .select("source", F.explode(F.sequence(first, last)).alias("bucket"), _version_struct().alias("v"))
               .groupBy("source", "bucket").agg(F.collect_list("v").alias("closed_rules")))
-    return RuleLookup(closed=_maybe_broadcast(closed, closed_rows, broadcast_max_rows),
-                      open=_maybe_broadcast(open_, int(sizes.open_rows), broadcast_max_rows),
+    return RuleLookup(closed=_maybe_broadcast(closed, closed_bytes, broadcast_max_bytes),
+                      open=_maybe_broadcast(open_, sizes.open_bytes, broadcast_max_bytes),
                       bucket_ms=bucket_ms)
 
 
-def build_final_lookup(rules: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> RuleLookup:
+def build_final_lookup(rules: DataFrame, broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> RuleLookup:
     """Lookup for a fixed rule table (``source, id, parameter, operator, value``): every rule
     applies whatever the record's time."""
     fixed = checkpointed(rules.select("source", "id", "parameter", "operator", "value",
                                       F.lit(None).cast("bigint").alias("valid_from"),
                                       F.lit(None).cast("bigint").alias("valid_to")))
     open_ = fixed.groupBy("source").agg(F.collect_list(_version_struct()).alias("open_rules"))
-    return RuleLookup(closed=None, open=_maybe_broadcast(open_, fixed.count(), broadcast_max_rows),
+    size = fixed.agg(F.sum(_version_bytes()).alias("bytes")).first().bytes or 0
+    return RuleLookup(closed=None, open=_maybe_broadcast(open_, size, broadcast_max_bytes),
                       bucket_ms=DEFAULT_BUCKET_MS, timeless=True)
 
 
@@ -270,8 +279,10 @@ def passing_text(judged: DataFrame) -> DataFrame:
 
 def rule_verdicts(judged: DataFrame) -> DataFrame:
     """One row per record and rule in force for it: pass, fail, skip or error."""
-    # Records that do not parse or have no source match no rules, so their arrays are empty.
-    rows = judged.select("partition", "offset", F.col("src").alias("source"), F.explode("rules").alias("r"))
+    # Records that do not parse or have no source match no rules, so their arrays are empty. The outer form
+    # keeps the optimizer from computing all verdicts twice, once to test for any.
+    rows = (judged.select("partition", "offset", F.col("src").alias("source"), F.explode_outer("rules").alias("r"))
+            .where(F.col("r").isNotNull()))
     verdict = F.when(F.col("r.verdict").isin("null_field", "null_rule_value"), "error") \
         .otherwise(F.col("r.verdict"))
     return rows.select("partition", "offset", "source", F.col("r.id").alias("rule_id"),

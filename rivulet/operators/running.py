@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from rivulet.session import checkpointed
 
 
+# Blocks in one outer block, for callers whose blocks are numbered: no window then holds more of them.
+BLOCKS_PER_RANGE = 4096
+
+
 def _join_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Join on equal columns, where a null equals a null."""
     right = right.withColumnsRenamed({c: f"__r_{c}" for c in columns})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import parse_record, utf8_text
 from rivulet.functions.rows import select_where
-from rivulet.operators.running import running_count
+from rivulet.operators.running import BLOCKS_PER_RANGE, running_count
 from rivulet.session import checkpointed
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -70,7 +70,8 @@ def running_count_per_source(messages: DataFrame, block_ms: int = RUNNING_BLOCK_
     keep = select_where(parsed, F.col("source").isNotNull(), "partition", "offset", "timestamp", "source")
     blocks = [F.floor(F.unix_micros("timestamp") / (block_ms * 1000))]
     counted = running_count(keep, keys=["source"], order=["timestamp", "partition", "offset"],
-                            blocks=blocks, peers_share=True, reuse_input=True)
+                            blocks=blocks, peers_share=True, reuse_input=True,
+                            outer_blocks=[F.floor(F.unix_micros("timestamp") / (block_ms * 1000 * BLOCKS_PER_RANGE))])
     return counted.select("partition", "offset", "source", "cnt")
 
 
@@ -85,16 +86,21 @@ def late_records(messages: DataFrame, lag_ms: int = 60_000, offsets_per_block: i
 
     One row per late message (copies removed): ``topic, partition, offset,
     timestamp, max_seen`` (the greatest earlier time) and ``late_ms``.  The
-    running maximum is taken in blocks of offsets, like the running counts, so
-    a hot partition is spread over many tasks.
+    running maximum is taken in blocks of offsets and ranges of blocks, like the
+    running counts, so a hot partition is spread over many tasks.
     """
     one = messages.select(*MESSAGE_ID, "timestamp").dropDuplicates(MESSAGE_ID)
     staged = one.select(*MESSAGE_ID, "timestamp", F.unix_micros("timestamp").alias("ts_us"),
                         F.floor(F.col("offset") / offsets_per_block).alias("blk"))
     keys = ["topic", "partition"]
-    per_block = staged.groupBy(*keys, "blk").agg(F.max("ts_us").alias("blk_max"))
-    before = Window.partitionBy(*keys).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_block.select(*keys, "blk", F.max("blk_max").over(before).alias("prior_max"))
+    per_block = (staged.groupBy(*keys, "blk").agg(F.max("ts_us").alias("blk_max"))
+                 .withColumn("rng", F.floor(F.col("blk") / BLOCKS_PER_RANGE)))
+    per_range = per_block.groupBy(*keys, "rng").agg(F.max("blk_max").alias("rng_max"))
+    earlier = Window.partitionBy(*keys).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys, "rng").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_range.select(*keys, "rng", F.max("rng_max").over(earlier).alias("range_max"))
+    base = (per_block.withColumn("block_max", F.max("blk_max").over(before)).join(ranges, [*keys, "rng"])
+            .select(*keys, "blk", F.greatest("block_max", "range_max").alias("prior_max")))
     inside = Window.partitionBy(*keys, "blk").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     local = staged.withColumn("local_max", F.max("ts_us").over(inside))
     joined = local.join(base, [*keys, "blk"])

@@ -8,10 +8,11 @@ the standard deployment.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators import changes as C
 from rivulet.operators import counters, records, rules, sql, text, topics
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_records, read_table
 
 RULES_DB, RULES_TABLE = "ctl", "filter_rules"
 # 2026-03-05 00:00:00 UTC, the instant of the standard as-of views.
@@ -27,8 +28,8 @@ def _messages(spark, base_dir):
 
 
 def _records(spark, base_dir):
-    """The record topic for jobs that parse every message as JSON: spread over the cores first."""
-    return read_table(spark, base_dir, "data_messages", spread_small=True)
+    """The record topic for jobs that parse every message as JSON."""
+    return read_records(spark, base_dir, "data_messages")
 
 
 def _scoped_rules(spark, base_dir):
@@ -72,13 +73,15 @@ def mirror_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.mirror_tables(_changes(spark, base_dir))
 
 
-def write_mirror_tables(spark: SparkSession, base_dir: str, out: str) -> None:
+def write_mirror_tables(spark: SparkSession, base_dir: str, out: str, files_per_table: int = 64) -> None:
     """Write the mirrors as one folder per captured table, ``out/db=<db>/tbl=<table>``.
 
+    A table is split by a hash of its ids into up to ``files_per_table`` files, each written by its own task.
     ``out`` must not exist yet; a new snapshot of the mirrors goes to a new folder.
     """
     mirrors = C.mirror_tables(_changes(spark, base_dir))
-    mirrors.repartition("db", "tbl").write.mode("errorifexists").partitionBy("db", "tbl").parquet(out)
+    part = F.pmod(F.xxhash64("id"), F.lit(files_per_table))
+    mirrors.repartition("db", "tbl", part).write.mode("errorifexists").partitionBy("db", "tbl").parquet(out)
 
 
 def mirror_tables_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:

@@ -67,51 +67,38 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table landed as a few large row groups scans in a few tasks, and jobs
-    without a shuffle would then run entirely in those tasks.  Below
-    ``min_partitions`` (default: the default parallelism) the rows are
-    redistributed by a hash of their own columns - deterministic on retry,
-    without the sort that round-robin redistribution needs; a scan of many
-    files or row groups - any large table - is left as it is, so this never
-    adds a shuffle at scale.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) leave the scan as it is.
-        return df
-    if partitions >= target:
-        return df
-    hashable = [c for c, t in df.dtypes if not t.startswith(("map", "array"))]
-    return df.repartition(target, *hashable) if hashable else df.repartition(target)
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = False) -> DataFrame:
-    """Read one landed table as a batch DataFrame.
-
-    ``spread_small`` spreads a scan of few splits over the cores (see
-    :func:`spread`); jobs whose costly per-row work comes before their first
-    shuffle, such as parsing JSON records, ask for it.
+# Most files in one micro-batch: about a terabyte where files have the usual 128 MB.
+FILES_PER_TRIGGER = 8_000
+
+# Session setting: how many partitions a record topic is dealt over before its JSON is parsed.
+RECORD_PARTITIONS = "rivulet.records.partitions"
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one landed table as a batch DataFrame."""
+    return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A landed topic for jobs that parse every message.
+
+    A topic landed as one large row group is read, and so parsed, in one task.  For such
+    a table set :data:`RECORD_PARTITIONS`; its messages are then dealt over that many
+    partitions by their place in the topic.  Without the setting nothing is shuffled.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
-    return spread(df) if spread_small else df
+    messages, partitions = read_table(spark, base_dir, name), int(spark.conf.get(RECORD_PARTITIONS, "0"))
+    return messages.repartition(partitions, "partition", "offset") if partitions else messages
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Read one landed table as a file stream.
 
     ``base_dir`` may hold the table as one ``<name>.parquet`` file or as a folder
     ``<name>.parquet/`` of part files that grows over time; new part files become
-    new micro-batches.
+    new micro-batches of at most ``max_files_per_trigger`` files, so a long backlog is worked off in steps.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -18,13 +18,14 @@ from rivulet.functions.json import parse_record, utf8_text
 from rivulet.functions.rows import select_where
 from rivulet.operators import changes as C
 from rivulet.operators import records, sql, text
-from rivulet.operators.counters import bucket_of, merge_counts
+from rivulet.operators.counters import merge_counts, saved_counts
+from rivulet.operators.counters import sensor_running_count as sensor_running_count_of
 from rivulet.operators.topics import MESSAGE_ID, message_dedup
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import rule_filter as RF
 from rivulet.streaming.runner import run_available, run_with_restarts, start_continuous
-from rivulet.streaming.sinks import BATCH_COLUMN, latest_per_key, read_batches, write_batch
+from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, latest_per_key, read_batches, write_batch
 from rivulet.streaming.state import running_count_stream
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -183,11 +184,31 @@ CAPTURE_SCHEMA = T.StructType([
 ])
 
 
+def _write_unlanded(rows: DataFrame, root: str, schema: T.StructType, batch_id: int, rising: str,
+                    same: list[str]) -> None:
+    """Write the rows that no earlier batch under ``root`` has, by the columns ``same`` (a null equals a null).
+
+    Only earlier rows within the batch's range of ``rising`` can match.  It rises with arrival, so that
+    range filter lets the Parquet reader skip nearly every earlier file by its statistics.
+    """
+    fresh = rows.persist()
+    try:
+        lo, hi = fresh.agg(F.min(rising), F.max(rising)).first()
+        near = F.col(rising).between(lo, hi) | F.col(rising).isNull()
+        earlier = read_batches(rows.sparkSession, root, schema).where((F.col(BATCH_COLUMN) < batch_id) & near)
+        earlier = earlier.select(*[F.col(c).alias(f"_{c}") for c in same])
+        landed = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+        write_batch(fresh.join(earlier, landed, "left_anti"), root, batch_id)
+    finally:
+        fresh.unpersist()
+
+
 def change_capture_writer(changes_stream: DataFrame, root: str):
-    """Land every non-tombstone change as a typed row, one folder per micro-batch."""
+    """Land every non-tombstone change once as a typed row, one folder per micro-batch."""
     return (changes_stream.writeStream
-            .foreachBatch(lambda batch, batch_id: write_batch(C.change_feed_capture(batch), f"{root}/changes",
-                                                               batch_id))
+            .foreachBatch(lambda batch, batch_id: _write_unlanded(
+                C.change_feed_capture(batch), f"{root}/changes", CAPTURE_SCHEMA, batch_id, "capture_ms",
+                CAPTURE_SCHEMA.names))
             .option("checkpointLocation", f"{root}/_checkpoint"))
 
 
@@ -195,7 +216,7 @@ def change_feed_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed change table, each distinct change once."""
     root = new_run_dir(spark, "change_feed_capture")
     run_available(change_capture_writer(read_table_stream(spark, base_dir, "change_events"), root))
-    return read_batches(spark, f"{root}/changes", CAPTURE_SCHEMA).drop(BATCH_COLUMN).dropDuplicates()
+    return read_batches(spark, f"{root}/changes", CAPTURE_SCHEMA).drop(BATCH_COLUMN)
 
 
 def rule_change_capture(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,24 +239,10 @@ def message_dedup_writer(messages_stream: DataFrame, root: str):
     """Write each message once: copies within a batch are dropped here, and a
     message already written by an earlier batch is dropped by an anti join on
     its (topic, partition, offset) against the table written so far.
-
-    Only earlier rows within the batch's offset range can match, and offsets
-    rise with append order, so that range filter lets the Parquet reader skip
-    nearly every earlier file by its statistics.
     """
-    def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = message_dedup(batch).persist()
-        try:
-            lo, hi = fresh.agg(F.min("offset"), F.max("offset")).first()
-            earlier = read_batches(spark, f"{root}/messages", DEDUP_SCHEMA).where(
-                (F.col(BATCH_COLUMN) < batch_id) & F.col("offset").between(lo, hi))
-            write_batch(fresh.join(earlier.select(*MESSAGE_ID), MESSAGE_ID, "left_anti"),
-                        f"{root}/messages", batch_id)
-        finally:
-            fresh.unpersist()
-
-    return (messages_stream.writeStream.foreachBatch(land)
+    return (messages_stream.writeStream
+            .foreachBatch(lambda batch, batch_id: _write_unlanded(
+                message_dedup(batch), f"{root}/messages", DEDUP_SCHEMA, batch_id, "offset", MESSAGE_ID))
             .option("checkpointLocation", f"{root}/_checkpoint"))
 
 
@@ -245,29 +252,38 @@ SENSOR_COUNT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("bucket", T.IntegerType()),
     T.StructField("cnt", T.LongType()),
 ])
+SAVED_COUNT_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("cnt", T.LongType())])
 
 
 def sensor_counter_writers(lines_stream: DataFrame, root: str, buckets: int = 4,
                            restore_from: str | None = None):
-    """Two writers over one line stream: the per-bucket running counter (counts
-    saved in the checkpointed state store) and the quarantine of bad lines.
+    """Two writers over one line stream: the per-bucket running counter and the quarantine of bad lines.
+
+    Every micro-batch continues from the counts that the one before it saved, and saves those of all
+    buckets, idle ones included.  Its own readings are counted in blocks, so a bucket is spread over tasks.
 
     ``restore_from`` names the folder of an earlier counter job, possibly with
     another number of buckets: its saved counts are merged into this job's
     buckets (old bucket ``b`` goes to ``b mod buckets``) and every bucket's
     count continues from the sum it receives.
     """
-    initial = None
-    if restore_from is not None:
-        merged = merge_counts(saved_bucket_counts(lines_stream.sparkSession, restore_from), buckets)
-        # one row per bucket: a bounded handful of numbers
-        initial = {r.bucket: r.cnt for r in merged.collect()}
-    readings = records.parse_sensor_lines(lines_stream).select(
-        "seq", bucket_of(F.col("seq"), buckets).alias("bucket"))
-    counted = running_count_stream(readings, "bucket", ["seq"], ["seq", "bucket"], initial=initial)
-    counter = (counted.writeStream.outputMode("append")
-               .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{root}/counts", batch_id))
-               .option("checkpointLocation", f"{root}/_checkpoints/counter"))
+    spark, saved = lines_stream.sparkSession, f"{root}/saved"
+    if read_batches(spark, saved, SAVED_COUNT_SCHEMA).isEmpty():
+        earlier = (saved_bucket_counts(spark, restore_from) if restore_from is not None
+                   else spark.createDataFrame([], SAVED_COUNT_SCHEMA))
+        write_batch(merge_counts(earlier, buckets), saved, -1)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        readings = records.parse_sensor_lines(batch)
+        before = batch.sparkSession.read.schema(SAVED_COUNT_SCHEMA).parquet(batch_path(saved, batch_id - 1))
+        before = before.select("bucket", F.col("cnt").alias("before"))
+        counted = sensor_running_count_of(readings, buckets).join(F.broadcast(before), "bucket", "left")
+        write_batch(counted.select("seq", "bucket", (F.col("cnt") + F.coalesce("before", F.lit(0))).alias("cnt")),
+                    f"{root}/counts", batch_id)
+        after = before.join(saved_counts(readings, buckets), "bucket", "left")
+        write_batch(after.select("bucket", (F.col("before") + F.coalesce("cnt", F.lit(0))).alias("cnt")), saved, batch_id)
+
+    counter = lines_stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{root}/_checkpoints/counter")
     quarantine = (records.sensor_rejects(lines_stream).writeStream
                   .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{root}/quarantine", batch_id))
                   .option("checkpointLocation", f"{root}/_checkpoints/quarantine"))
@@ -280,7 +296,13 @@ def read_sensor_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def saved_bucket_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``bucket, cnt`` as saved in the counter's state store at its last checkpoint."""
-    state = spark.read.format("statestore").load(f"{root}/_checkpoints/counter")
-    return state.select(F.col("key")["bucket"].cast("int").alias("bucket"),
-                        F.col("value")["groupState"]["count"].alias("cnt"))
+    """``bucket, cnt`` as the counter under ``root`` saved them after its last micro-batch."""
+    return latest_per_key(read_batches(spark, f"{root}/saved", SAVED_COUNT_SCHEMA), ["bucket"], ["cnt"])
+
+
+def sensor_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading with the running count of its bucket, counted and its bad lines set aside by streams."""
+    root = new_run_dir(spark, "sensor_running_count")
+    for writer in sensor_counter_writers(read_table_stream(spark, base_dir, "sensor_lines"), root):
+        run_available(writer)
+    return read_sensor_counts(spark, root)

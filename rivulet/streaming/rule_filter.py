@@ -3,10 +3,10 @@
 1. Rule capture reads the change feed, keeps the rule table's envelopes,
    decodes them and appends the rule changes (and rejected ones, with a
    reason) to a rule-change table.
-2. The record filter reads the record topic.  For each micro-batch it rereads
-   the rule-change table, rebuilds the rule versions, judges the batch and
+2. The record filter reads the record topic.  For each micro-batch it takes
+   the rule versions of the rule-change table, judges the batch and
    writes passing records, their rendered text, and a quarantine of records
-   that cannot be judged.
+   that cannot be judged.  The versions are rebuilt only after new rule changes.
 
 Modes: ``as_of`` judges each record by the rules in force at its timestamp
 (repeatable when rule capture has caught up with the records' times; run
@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from rivulet.operators import rules as R
 from rivulet.operators.changes import decode_rule_changes, rule_change_rejects, scope_changes
-from rivulet.sources.tables import spread
 from rivulet.streaming.sinks import BATCH_COLUMN, fan_out, read_batches
 
 RULE_CHANGE_SCHEMA = T.StructType([
@@ -165,13 +164,17 @@ def record_filter_writer(records_stream: DataFrame, paths: RuleFilterPaths, mode
     if mode not in ("as_of", "current"):
         raise ValueError("mode must be 'as_of' or 'current'")
 
+    held: dict[int, R.RuleLookup] = {}  # the lookup in use, by the last rule-change batch in it
+
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         upto = _rules_position(spark, paths, batch_id)
-        versions = R.rule_versions(read_rule_changes(spark, paths, upto))
-        lookup = (R.build_lookup(versions) if mode == "as_of"
-                  else R.build_final_lookup(R.rule_table(versions)))
-        judged = R.judge_records(spread(batch), lookup)
+        if upto not in held:
+            versions = R.rule_versions(read_rule_changes(spark, paths, upto))
+            held.clear()
+            held[upto] = (R.build_lookup(versions) if mode == "as_of"
+                          else R.build_final_lookup(R.rule_table(versions)))
+        judged = R.judge_records(batch, held[upto])
         fan_out(judged, batch_id, {
             paths.passed: R.passing_records,
             paths.passed_text: R.passing_text,

@@ -124,3 +124,14 @@ def test_mirror_written_per_table(spark, sf001, tmp_path):
     assert back.count() == expected.count()
     tables = {(r.db, r.tbl) for r in expected.select("db", "tbl").distinct().collect()}
     assert {(r.db, r.tbl) for r in back.select("db", "tbl").distinct().collect()} == tables
+
+
+def test_generic_decoder_and_its_rejects_partition_the_changes(spark):
+    # made-up changes: two good, one without an image, one whose image is no JSON object
+    rows = [("c", 1, "f", 1, 0, None, '{"id": 1, "name": "x"}'), ("d", 1, "f", 2, 0, '{"id": 1, "name": "x"}', None),
+            ("u", 1, "f", 3, 0, None, None), ("u", 1, "f", 4, 0, None, "[1]"), ("r", 1, "f", 5, 0, None, None)]
+    scoped = spark.createDataFrame(rows, "op STRING, commit_ms BIGINT, file STRING, pos BIGINT, row_idx INT, before STRING, after STRING")
+    assert [(r.type, r.id, r.name, r.pos) for r in C.decode_changes(scoped, "id INT, name STRING").collect()] == [
+        (0, 1, "x", 1), (2, 1, "x", 2)]
+    assert [(r.pos, r.reason) for r in C.change_rejects(scoped).collect()] == [(3, "no_image"), (4, "bad_image")]
+    assert C.change_rejects(scoped, snapshot_as_insert=True).count() == 3

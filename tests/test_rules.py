@@ -168,3 +168,12 @@ def test_long_history_widens_buckets(spark):
     # a record passes when its t sorts after the value in force, as text
     expected = {k * 100 * day + 5 for k in range(12) if str(k + 1) > str(k)}
     assert passed == expected
+
+
+def test_verdicts_are_computed_once_and_long_rules_are_not_broadcast(spark):
+    changes, recs = _feeds(spark)
+    verdicts = R.rule_verdicts(R.judge_records(recs, R.build_lookup(_versions(changes))))
+    assert "size(transform" not in verdicts._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = R.rule_verdicts(R.judge_records(recs, R.build_lookup(_versions(changes), broadcast_max_bytes=0)))
+    assert "rightHint=(strategy=broadcast)" not in shuffled._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter(map(tuple, shuffled.collect())) == Counter(map(tuple, verdicts.collect()))

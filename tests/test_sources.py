@@ -6,7 +6,7 @@ from rivulet.operators import changes as C
 from rivulet.sources import kafka
 from rivulet.sources.changes import change_feed, parse_envelopes, snapshot_envelopes
 from rivulet.sources.lines import read_text_files
-from rivulet.sources.tables import TOPIC_SCHEMA, read_table, spread
+from rivulet.sources.tables import RECORD_PARTITIONS, TOPIC_SCHEMA, read_records, read_table
 
 
 def test_kafka_options_from_consumer_settings():
@@ -64,12 +64,16 @@ def test_text_files_with_line_numbers(spark, tmp_path):
     assert read_text_files(spark, str(tmp_path)).count() == 4
 
 
-def test_spread_only_widens_narrow_scans(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/data_messages.parquet")
-    wide = raw.repartition(16)
-    assert spread(wide) is wide
-    assert spread(raw, 4).rdd.getNumPartitions() == 4
-    assert read_table(spark, sf001, "data_messages").count() == raw.count()
+def test_records_are_dealt_out_only_when_asked(spark, sf001):
+    raw = read_table(spark, sf001, "data_messages")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan(read_records(spark, sf001, "data_messages"))
+    spark.conf.set(RECORD_PARTITIONS, "5")
+    try:
+        dealt = read_records(spark, sf001, "data_messages")
+        assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == raw.count()
+    finally:
+        spark.conf.unset(RECORD_PARTITIONS)
 
 
 def test_command_line_lists_and_runs(spark, tmp_path, capsys):

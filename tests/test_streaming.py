@@ -365,3 +365,50 @@ def test_retract_accepts_projection_over_aggregated_input(spark):
     df = spark.createDataFrame([("a", "b", 1), ("a", "b", 1)], "name STRING, alias STRING, id INT").distinct()
     out = sql.to_retract_stream(sql.run_sql(df, view="deduped", query="SELECT name, alias, id FROM {view} WHERE id > 0"))
     assert [tuple(r) for r in out.collect()] == [(True, "a", "b", 1)]
+
+
+def sensor_lines(seqs):
+    """Made-up readings with the given arrival numbers."""
+    import pyarrow as pa
+    return pa.table({"seq": pa.array(seqs, pa.int64()), "received_at": pa.array([0] * len(seqs), pa.timestamp("us", tz="UTC")),
+                     "value": [f"made-up,{1700000000 + s},20.5" for s in seqs]})
+
+
+def test_counts_of_idle_buckets_survive_repeated_restores(spark, tmp_path):
+    roots, landings = [str(tmp_path / f"job{k}") for k in range(3)], [Landing(tmp_path / f"in{k}") for k in range(3)]
+    # After the first restore only bucket 1 gets readings, after the second only bucket 2.
+    for k, seqs in enumerate([range(12), [13, 17], [22]]):
+        landings[k].add("sensor_lines", sensor_lines(list(seqs)))
+        stream = read_table_stream(spark, landings[k].root, "sensor_lines")
+        counter, _ = J.sensor_counter_writers(stream, roots[k], restore_from=roots[k - 1] if k else None)
+        run_available(counter)
+    assert {r.bucket: r.cnt for r in J.saved_bucket_counts(spark, roots[2]).collect()} == {0: 3, 1: 5, 2: 4, 3: 3}
+    assert [tuple(r) for r in J.read_sensor_counts(spark, roots[2]).collect()] == [(22, 2, 4)]
+
+
+def test_redelivered_changes_are_landed_once(spark, sf001, tmp_path):
+    changes = pq.read_table(f"{sf001}/change_events.parquet")
+    land, root, half = Landing(tmp_path / "in"), str(tmp_path / "job"), changes.num_rows // 2
+    for part in (changes.slice(0, half), changes.slice(half - 200)):
+        land.add("change_events", part)
+        run_available(J.change_capture_writer(read_table_stream(spark, land.root, "change_events"), root))
+    got = bag(read_batches(spark, f"{root}/changes", J.CAPTURE_SCHEMA).drop("batch_id").collect())
+    expected = bag(B.change_feed_capture(spark, sf001).collect())
+    assert got == expected, diff(got, expected)
+
+
+def test_late_records_match_brute_force_over_ranges_of_blocks(spark):
+    from datetime import datetime, timedelta
+    from rivulet.operators.topics import late_records
+    # Made-up messages; with two offsets a block, their offsets fall into several ranges of blocks.
+    rows = [("t", k % 2, 3001 * k, datetime(2026, 3, 2) + timedelta(seconds=(k * 7919) % 500)) for k in range(60)]
+    got = {(r.partition, r.offset): r.late_ms for r in late_records(
+        spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"),
+        offsets_per_block=2).collect()}
+    expected, seen = {}, {}
+    for _, partition, offset, at in rows:
+        late = seen.get(partition, at) - at
+        if late > timedelta(minutes=1):
+            expected[partition, offset] = late // timedelta(milliseconds=1)
+        seen[partition] = max(seen.get(partition, at), at)
+    assert got == expected and got
