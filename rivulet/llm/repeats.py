@@ -88,17 +88,31 @@ def _merged(spans: DataFrame) -> DataFrame:
     return lists.mapInArrow(run, f"id {kind}, spans array<struct<start: int, end: int>>")
 
 
-def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], window: int, gram: int) -> DataFrame:
+def _single_items(words: Words, chosen: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The chosen items as stretches of one item. Each has an edge of its own, which no window is filed under."""
+    at = np.flatnonzero(chosen)
+    owner = np.searchsorted(words.first, at, side="right") - 1
+    content = Runs(words)(at, at + 1)
+    return owner, at - words.first[owner], np.full(len(at), 2 - window), ~content, content
+
+
+def repeated_spans(documents: DataFrame, cut: Callable[[pa.Array], Words], window: int, gram: int,
+                   alone: Callable[[Words], np.ndarray] | None = None) -> DataFrame:
     """``id`` and ``spans`` (start and end in items) covered by windows that also occur in a document with a smaller id.
 
-    ``documents`` has ``id`` and ``text``. Only documents with such windows are returned.
+    ``documents`` has ``id`` and ``text``. ``alone`` marks items that count as a window by themselves. Only
+    documents with such windows are returned.
     """
     kind = documents.schema["id"].dataType.simpleString()
     documents = documents.filter("id is not null")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            owner, place, sizes, edge, content = _stretches(cut(batch.column("text")), window, gram)
+            words = cut(batch.column("text"))
+            found = _stretches(words, window, gram)
+            if alone is not None:
+                found = map(np.concatenate, zip(found, _single_items(words, alone(words), window)))
+            owner, place, sizes, edge, content = found
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(owner)), pa.array(place.astype(np.int32)), pa.array(sizes.astype(np.int32)),
                  pa.array(edge.view(np.int64)), pa.array(content.view(np.int64))],

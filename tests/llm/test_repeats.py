@@ -57,6 +57,42 @@ def test_repeated_runs_of_lines(spark):
                    6: ("r\nr\nr", 3, 0), 7: ("", 0, 0), 8: ("a", 1, 0), 9: ("é\r\n\r\n", 1, 0), None: ("a\nb", 4, 2)}
 
 
+def test_single_repeated_lines(spark):
+    long, other = "one two  three four five", "six seven eight nine ten é"
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, long), (4, f"{other}\nx\n{other}\ny\n{long}"),
+            (5, "one two three four"), (6, "e\none two three four\nf"), (7, f"{other}\ng"), (None, f"{long}\nh\n{long}")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.text, r.n_removed) for r in lines.remove_repeated_lines(frame).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("c\nd", 1), 3: ("", 1), 4: (f"{other}\nx\ny", 2), 5: (rows[4][1], 0),
+                   6: (rows[5][1], 0), 7: ("g", 1), None: (f"{long}\nh", 1)}
+
+
+def test_lines_of_the_tables(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    rows = sorted(tuple(r) for r in spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").collect())
+    seen, want = set(), {}
+    for i, text in rows:
+        cut = [line for line in re.split(r"[\n\r]+", text or "") if line]
+        gone = set()
+        for size in (1, 2):
+            for k in range(len(cut) - size + 1):
+                run = tuple(cut[k:k + size])
+                if size == 1 and len(re.findall(r"[^\x20\x09-\x0D]+", run[0])) < 5:
+                    continue
+                if run in seen:
+                    gone |= set(range(k, k + size))
+                elif size == 1:
+                    seen.add(run)
+        own = {}
+        for k in range(len(cut) - 1):
+            if k - own.setdefault(tuple(cut[k:k + 2]), k) >= 2:
+                gone |= {k, k + 1}
+        seen |= set(own)
+        want[i] = (len(cut), len(gone))
+    got = {r.doc_id: (r.n_lines, r.n_removed) for r in lines.deduplicated_lines(spark, base).collect()}
+    assert got == want
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, spans int")
     assert passages.remove_passages(empty).collect() == lines.remove_repeated_lines(empty).collect() == []
