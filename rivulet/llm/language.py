@@ -5,8 +5,9 @@
 * The host: how often its rows declare each language, smoothed towards its address suffix, and that towards
   the whole table.
 
-Everything is learned from the table itself, by counting over all rows that declare a language. A row's own
-text is strong evidence once it has a few words, so wrong declarations are outvoted.
+Everything is learned from the table itself, by counting over all rows that declare a language, however few
+declare the same one. A row's own text is strong evidence once it has a few words, so wrong declarations are
+outvoted. A row is not compared with its own trigrams: else the only row of a language would always fit it.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm.language_codes import CODES, SHORTER
 from rivulet.llm.tables import read_table, text_slices
 from rivulet.llm.words import LOWER, SPACES, text_bytes
 
 BUCKETS = 8192
-LEAST_SHARE = 0.001
+PSEUDO_TRIGRAMS = 4096
 TRUST = 0.9
 PSEUDO_ROWS = 20
 TEMPER = 3
@@ -39,36 +41,66 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside].astype(np.int64), owner[:-2][inside]
 
 
+def language_code(declared: Column) -> Column:
+    """The language part of a declaration such as ``en-US``, in small letters."""
+    return F.regexp_extract(F.lower(declared), r"^\s*([^\s_-]*)", 1)
+
+
 def declared_languages(rows: DataFrame) -> list[str]:
-    """Codes that at least a thousandth of the declaring rows declare, so under a thousand, in order."""
-    counts = rows.filter("declared is not null").groupBy("declared").count().collect()
-    total = sum(r["count"] for r in counts)
-    return sorted(r.declared for r in counts if r["count"] >= LEAST_SHARE * total)
+    """Every ISO 639 code that a row declares, in order."""
+    found = rows.filter(F.col("declared").rlike("^[a-z]{2,3}$")).select("declared").distinct().collect()
+    return sorted(r.declared for r in found if r.declared in CODES)
 
 
-def learn_trigrams(rows: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-probability of each bucket in each language, counted over all rows that declare one.
+def count_trigrams(rows: DataFrame, languages: list[str]) -> np.ndarray:
+    """How often each bucket occurs in each language, over all rows that declare one.
 
     Each task adds up its own rows; the result has one number per language and bucket, whatever the input.
     """
     number = {language: k for k, language in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(len(languages) * BUCKETS, np.int64)
+        tally = {}
         for batch in text_slices(batches):
             codes, owner = _trigrams(batch.column("text"))
-            spoken = np.array([number[x] for x in batch.column("declared").to_pylist()], np.int64)
-            tally += np.bincount(spoken[owner] * BUCKETS + codes, minlength=len(tally))
-        cells = np.flatnonzero(tally)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(tally[cells])], names=["cell", "n"])
+            spoken, own = np.unique([number[x] for x in batch.column("declared").to_pylist()], return_inverse=True)
+            counts = np.bincount(own[owner] * BUCKETS + codes, minlength=len(spoken) * BUCKETS).reshape(-1, BUCKETS)
+            for language, row in zip(spoken.tolist(), counts):
+                tally[language] = tally.get(language, 0) + row
+        for language, row in tally.items():
+            cells = np.flatnonzero(row)
+            yield pa.RecordBatch.from_arrays([pa.array(cells + language * BUCKETS), pa.array(row[cells])], names=["cell", "n"])
 
     counted = (rows.filter(F.col("declared").isin(languages)).select("text", "declared")
-               .mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect())
-    tally = np.full(len(languages) * BUCKETS, 0.5)
-    for r in counted:
-        tally[r.cell] += r.n
-    tally = tally.reshape(len(languages), BUCKETS)
-    return np.log(tally / tally.sum(axis=1, keepdims=True)).astype(np.float32)
+               .mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    tally = np.zeros(len(languages) * BUCKETS, np.float32)
+    tally[counted["cell"].to_numpy(np.int64)] = counted["n"]
+    return tally.reshape(len(languages), BUCKETS)
+
+
+class Trigrams:
+    """Log-likelihoods of texts from ``count_trigrams``, smoothed towards the shares in all languages together.
+
+    A language with few rows is thus told by what it has more often than the whole table.
+    """
+
+    def __init__(self, tally: np.ndarray):
+        self.tally, self.totals = tally, tally.sum(axis=1, dtype=np.float64)
+        everywhere = tally.sum(axis=0, dtype=np.float64) + 0.5
+        self.extra = PSEUDO_TRIGRAMS * everywhere / everywhere.sum()
+        self.logs = np.log((tally + self.extra) / (self.totals + PSEUDO_TRIGRAMS)[:, None]).astype(np.float32)
+
+    def __call__(self, codes: np.ndarray, owner: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """A row per text and a column per language. ``counted`` is the language each text was counted in, or -1."""
+        sums = np.stack([np.bincount(owner, logs[codes], len(counted)) for logs in self.logs], axis=1)
+        cells, n = np.unique((owner * BUCKETS + codes)[counted[owner] >= 0], return_counts=True)
+        text, code = cells // BUCKETS, cells % BUCKETS
+        language = counted[text]
+        others = self.totals[language] - np.bincount(owner, minlength=len(counted))[text] + PSEUDO_TRIGRAMS
+        own = n * np.log((np.maximum(self.tally[language, code] - n, 0) + self.extra[code]) / others)
+        known = np.flatnonzero(counted >= 0)
+        sums[known, counted[known]] = np.bincount(text, own, len(counted))[known]
+        return sums
 
 
 def host_priors(rows: DataFrame, languages: list[str]) -> DataFrame:
@@ -91,27 +123,28 @@ def host_priors(rows: DataFrame, languages: list[str]) -> DataFrame:
 def identify_languages(rows: DataFrame) -> DataFrame:
     """``id``, ``language``, ``confidence`` and ``text_language`` (by the text alone) for every row.
 
-    ``rows`` has ``id``, ``text``, ``declared`` (a language code or null), ``host`` and ``suffix``. Missing
+    ``rows`` has ``id``, ``text``, ``declared`` (an ISO 639 code, a region may follow, or null), ``host`` and ``suffix``. Missing
     evidence counts for nothing. Without any trigram the text is silent and ``text_language`` is null; where
     no row declares a language, every ``language`` is null with confidence 0. Repeated rows are all answered.
     """
-    rows = rows.select("id", "text", F.lower("declared").alias("declared"), F.coalesce("host", F.lit("")).alias("host"),
-                       F.coalesce("suffix", F.lit("")).alias("suffix"))
+    rows = rows.select("id", "text", language_code(F.col("declared")).alias("declared"), F.coalesce("host", F.lit("")).alias("host"),
+                       F.coalesce("suffix", F.lit("")).alias("suffix")).replace(SHORTER, subset=["declared"])
     languages = declared_languages(rows)
     if not languages:
         return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
                            F.lit(None).cast("string").alias("text_language"))
-    model = learn_trigrams(rows, languages)
+    tally, number = count_trigrams(rows, languages), {language: k for k, language in enumerate(languages)}
     kind = rows.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Trigrams(tally)
         for batch in text_slices(batches):
-            codes, owner = _trigrams(batch.column("text"))
-            sums = np.stack([np.bincount(owner, table[codes], batch.num_rows) for table in model], axis=1) / TEMPER
+            counted = np.array([number.get(x, -1) for x in batch.column("declared").to_pylist()], np.int64)
+            sums = model(*_trigrams(batch.column("text")), counted) / TEMPER
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "declared", "host", "suffix")),
                  pa.array(list(sums - sums.max(axis=1, keepdims=True)), pa.list_(pa.float64())),
-                 pa.array(np.bincount(owner, minlength=batch.num_rows) > 0)],
+                 pa.array(sums.any(axis=1))],
                 names=["id", "declared", "host", "suffix", "likelihood", "spoken"])
 
     scored = rows.mapInArrow(score, f"id {kind}, declared string, host string, suffix string, "

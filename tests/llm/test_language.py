@@ -26,6 +26,21 @@ def test_text_outvotes_a_wrong_declaration_and_hosts_decide_without_text(spark):
     assert got["bare"].text_language is None and got["bare"].confidence < 0.5
 
 
+def test_rare_languages_are_told_whatever_their_share(spark):
+    finnish = ["kissa ja koira menivät kuninkaan taloon hatun kanssa", "koira ja kissa olivat kuninkaan talossa ilman hattua"]
+    many = [(f"{code}-{k}", TEXTS[code], code, f"h{code}", "org") for code in TEXTS for k in range(1000)]
+    got = identify(spark, many + [("fi0", finnish[0], "fi", "a", "org"), ("fi1", finnish[1], "fin-FI", "b", "org"),
+                                  ("wrong", TEXTS["en"], "mt", "c", "org")])
+    assert [got[i].language for i in ("fi0", "fi1", "wrong")] == ["fi", "fi", "en"]
+
+
+def test_many_languages(spark):
+    codes = sorted(c for c in language.CODES if len(c) == 2)
+    rare = [(c, " ".join(f"{c}{x}{c}" for x in "abcdefgh"), c, "many", "org") for c in codes if c not in TEXTS]
+    got = identify(spark, rare)
+    assert [got[r[0]].language for r in rare] == [r[0] for r in rare]
+
+
 def test_tables_without_declarations_or_rows(spark):
     frame = spark.createDataFrame([("a", "text", None, None, None)], "id string, text string, declared string, host string, suffix string")
     assert [tuple(r) for r in language.identify_languages(frame).collect()] == [("a", None, 0.0, None)]
