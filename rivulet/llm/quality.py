@@ -3,14 +3,14 @@
 Every labelled good text is preferred to every labelled bad one. The model gives a text a strength,
 linear in features of its text alone, and the chance that one text is preferred to another is the
 logistic function of the difference of their strengths. Fitting minimises the logistic loss over sampled
-pairs' feature differences. The strength at the quantile that separates the bad share of the labelled
+pairs' feature differences. The strength at the quantile that separates the bad share of all labelled
 texts is the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.tables import read_table, text_slices
 from rivulet.llm.words import cut_words, text_bytes
+from rivulet.session import checkpointed
 
 CUT = 0.3
 LABELLED_ROWS = 10_000
 RIVALS = 20
+BINS = 1000
 # Bytes whose shares of the text are features.
 CHARACTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", " ", "\n\r\t", ".,;:", "!", "?",
               "'\"()-", "|", "#$%&*+=@^_~", "/\\<>[]{}`")
@@ -107,26 +109,61 @@ def _features(texts: DataFrame, extra: str) -> DataFrame:
 
 
 def learn_ranking(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Ranking:
-    """Fit on at most ``rows`` labelled documents (``doc_id``, ``quality`` 0 or 1), drawn by a hash of their id.
+    """Fit weights on at most ``rows`` labelled documents (``doc_id``, ``quality`` 0 or 1), drawn by a hash of their id.
 
-    A ranking has under 20 weights, so more rows do not change it; the bound also lets the labels be broadcast.
+    A ranking has under 20 weights, so more rows hardly change them; the bound also lets the labels be broadcast.
+    The threshold is taken from all labelled documents.
     """
-    drawn = (labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
+    labels = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
+    drawn = (labels.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
     texts = (documents.select("doc_id", F.col("text").cast("string").alias("text"))
              .join(F.broadcast(drawn), "doc_id").withColumn("quality", F.col("quality").cast("int")))
     found = _features(texts, "quality").collect()
     width = text_features(pa.array([""])).shape[1]
-    return fit_ranking(np.array([r.features for r in found]).reshape(-1, width), np.array([r.quality == 1 for r in found], bool))
+    ranking = fit_ranking(np.array([r.features for r in found]).reshape(-1, width), np.array([r.quality == 1 for r in found], bool))
+    return replace(ranking, threshold=_threshold(documents, labels, ranking))
+
+
+def _threshold(documents: DataFrame, labels: DataFrame, ranking: Ranking) -> float:
+    """The strength at the quantile of the bad share, over all labelled documents."""
+    strengths = _scored(documents, "doc_id", "text", ranking.strengths)
+    labelled = checkpointed(strengths.join(labels, "doc_id").select("score", (F.col("quality").cast("int") == 1).alias("good")))
+    count, good = labelled.agg(F.count("*"), F.count_if("good")).first()
+    if not 0 < good < count:
+        return ranking.threshold
+    place = (count - good) * (count - 1)  # the quantile's place among the sorted strengths, times their number
+    return (value_at(labelled, "score", place // count) + value_at(labelled, "score", -(-place // count))) / 2
+
+
+def value_at(rows: DataFrame, column: str, place: int) -> float:
+    """The value at ``place``, from 0, among the sorted numbers of ``column``.
+
+    Each pass counts values in ``BINS`` equal ranges and goes on inside the one that holds the place.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        number = F.least(F.floor((value - low) / (high - low) * BINS), F.lit(BINS - 1))
+        for r in (rows.filter(value.between(low, high)).groupBy(number.alias("bin"))
+                  .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).orderBy("bin").collect()):
+            if place < r.n:
+                low, high = r.low, r.high
+                break
+            place -= r.n
+    return low
 
 
 def score_texts(documents: DataFrame, ranking: Ranking, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id_column`` and ``score`` for every row, in place. Null and empty texts are scored alike."""
+    return _scored(documents, id_column, text_column, ranking.scores)
+
+
+def _scored(documents: DataFrame, id_column: str, text_column: str, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            scores = ranking.scores(text_features(batch.column("text")))
+            scores = measure(text_features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], names=["id", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()

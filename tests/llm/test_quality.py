@@ -28,6 +28,17 @@ def test_ranking_separates_preferred_rows():
     assert np.mean((ranking.scores(features) >= quality.CUT) == good) > 0.97
 
 
+def test_threshold_covers_all_labelled_rows(spark):
+    draw = np.random.default_rng(4)
+    texts = [" ".join(draw.choice(["word", "Other", "12", "a|b", "x!"], 12)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, int(t.count("!") < 3)) for i, t in enumerate(texts)], "doc_id long, quality int")
+    ranking = quality.learn_ranking(docs, labels, rows=40)
+    bad = np.mean([t.count("!") >= 3 for t in texts])
+    want = np.quantile(ranking.strengths(quality.text_features(pa.array(texts))), bad, method="midpoint")
+    assert abs(ranking.threshold - want) < 1e-9
+
+
 def test_odd_texts_and_missing_labels(spark):
     features = quality.text_features(pa.array([None, "", " \n", "ABC abc", "a" * 100_000]))
     assert np.isfinite(features).all() and (features[0] == features[1]).all()
