@@ -12,6 +12,7 @@ outvoted. A row is not compared with its own trigrams: else the only row of a la
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.language_codes import CODES, SHORTER
 from rivulet.llm.tables import read_table, text_slices
 from rivulet.llm.words import LOWER, SPACES, text_bytes
+from rivulet.session import checkpointed
 
 BUCKETS = 8192
 PSEUDO_TRIGRAMS = 4096
@@ -29,6 +31,8 @@ TRUST = 0.9
 PSEUDO_ROWS = 20
 TEMPER = 3
 SURE = 0.5
+# A language whose text likelihood is below e**-40 of the best one's is ruled out, whatever the other evidence.
+NEGLIGIBLE = 40
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,9 +45,15 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside].astype(np.int64), owner[:-2][inside]
 
 
+def _constant_map(entries: dict, kind: str) -> Column:
+    """A map from text as one constant of the plan, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string,{kind}>")
+
+
 def language_code(declared: Column) -> Column:
-    """The language part of a declaration such as ``en-US``, in small letters."""
-    return F.regexp_extract(F.lower(declared), r"^\s*([^\s_-]*)", 1)
+    """The language part of a declaration such as ``en-US``, in small letters and in its shorter form (``eng`` is ``en``)."""
+    code = F.regexp_extract(F.lower(declared), r"^\s*([^\s_-]*)", 1)
+    return F.coalesce(F.try_element_at(_constant_map(SHORTER, "string"), code), code)
 
 
 def declared_languages(rows: DataFrame) -> list[str]:
@@ -103,21 +113,24 @@ class Trigrams:
         return sums
 
 
-def host_priors(rows: DataFrame, languages: list[str]) -> DataFrame:
-    """``host``, ``suffix`` and ``prior``: the chance of each language there, in the order of ``languages``."""
-    declared = rows.filter(F.col("declared").isin(languages))
-    shares = lambda frame, by: frame.groupBy(*by).agg(*[F.sum(F.col(f"n{k}")).alias(f"n{k}") for k in range(len(languages))])
-    hosts = declared.groupBy("host", "suffix").agg(
-        *[F.count_if(F.col("declared") == language).alias(f"n{k}") for k, language in enumerate(languages)])
-    counts = F.array(*[F.col(f"n{k}").cast("double") for k in range(len(languages))])
-    plus = lambda own, above: F.transform(F.zip_with(own, above, lambda n, p: n + PSEUDO_ROWS * p),
-                                          lambda x: x / (F.aggregate(own, F.lit(0.0), lambda a, n: a + n) + PSEUDO_ROWS))
-    even = F.array(*[F.lit(1.0 / len(languages))] * len(languages))
-    table = shares(hosts, []).select(plus(counts, even).alias("all"))
-    suffixes = shares(hosts, ["suffix"]).select("suffix", counts.alias("own")).crossJoin(F.broadcast(table))
-    suffixes = suffixes.select("suffix", plus(F.col("own"), F.col("all")).alias("above"))
-    return (hosts.select("host", "suffix", counts.alias("own")).join(suffixes, "suffix")
-            .select("host", "suffix", plus(F.col("own"), F.col("above")).alias("prior")))
+def declared_counts(rows: DataFrame) -> DataFrame:
+    """``host``, ``suffix``, ``declared`` and ``n``: how often each host declares each language."""
+    return checkpointed(rows.groupBy("host", "suffix", "declared").agg(F.count("*").alias("n")))
+
+
+def _totals(counts: DataFrame, by: list[str], name: str) -> DataFrame:
+    """A row for each group: a map from language to its rows in ``name``, and all its rows in ``<name>_all``."""
+    sums = counts.groupBy(*by, "declared").agg(F.sum("n").alias("n"))
+    return sums.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("declared", "n"))).alias(name), F.sum("n").alias(f"{name}_all"))
+
+
+def _prior(language: Column, shares: Column) -> Column:
+    """The chance of a language on a host: its share there, smoothed with that of the suffix and of all rows."""
+    chance = F.try_element_at(shares, language)
+    for level in ("suffix", "host"):
+        rows = F.coalesce(F.try_element_at(F.col(f"{level}_rows"), language), F.lit(0))
+        chance = (rows + PSEUDO_ROWS * chance) / (F.coalesce(f"{level}_rows_all", F.lit(0)) + PSEUDO_ROWS)
+    return chance
 
 
 def identify_languages(rows: DataFrame) -> DataFrame:
@@ -125,49 +138,61 @@ def identify_languages(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``id``, ``text``, ``declared`` (an ISO 639 code, a region may follow, or null), ``host`` and ``suffix``. Missing
     evidence counts for nothing. Without any trigram the text is silent and ``text_language`` is null; where
-    no row declares a language, every ``language`` is null with confidence 0. Repeated rows are all answered.
+    no row declares a language, every ``language`` is null with confidence 0. Of equally likely languages the
+    last by its code is given. Repeated rows are all answered.
     """
     rows = rows.select("id", "text", language_code(F.col("declared")).alias("declared"), F.coalesce("host", F.lit("")).alias("host"),
-                       F.coalesce("suffix", F.lit("")).alias("suffix")).replace(SHORTER, subset=["declared"])
-    languages = declared_languages(rows)
+                       F.coalesce("suffix", F.lit("")).alias("suffix"))
+    counts = declared_counts(rows)
+    languages = declared_languages(counts)
     if not languages:
         return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
                            F.lit(None).cast("string").alias("text_language"))
     tally, number = count_trigrams(rows, languages), {language: k for k, language in enumerate(languages)}
-    kind = rows.schema["id"].dataType.simpleString()
+    names, kind = np.array(languages), rows.schema["id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Trigrams(tally)
         for batch in text_slices(batches):
             counted = np.array([number.get(x, -1) for x in batch.column("declared").to_pylist()], np.int64)
             sums = model(*_trigrams(batch.column("text")), counted) / TEMPER
+            spoken, sums = sums.any(axis=1), sums - sums.max(axis=1, keepdims=True)
+            text, language = np.nonzero(sums > -NEGLIGIBLE)
+            likely = pa.StructArray.from_arrays([pa.array(names[language]), pa.array(np.exp(sums[text, language]))], ["language", "chance"])
+            ends = np.cumsum(np.bincount(text, minlength=len(sums)))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "declared", "host", "suffix")),
-                 pa.array(list(sums - sums.max(axis=1, keepdims=True)), pa.list_(pa.float64())),
-                 pa.array(sums.any(axis=1))],
-                names=["id", "declared", "host", "suffix", "likelihood", "spoken"])
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), likely),
+                 pa.array(names[sums.argmax(axis=1)], mask=~spoken)],
+                names=["id", "declared", "host", "suffix", "likely", "text_language"])
 
     scored = rows.mapInArrow(score, f"id {kind}, declared string, host string, suffix string, "
-                                    "likelihood array<double>, spoken boolean")
-    codes = F.array(*map(F.lit, languages))
+                                    "likely array<struct<language: string, chance: double>>, text_language string")
+    valid = counts.filter(F.col("declared").isin(languages))
+    everywhere = {r.declared: r.n for r in valid.groupBy("declared").agg(F.sum("n").alias("n")).collect()}
+    whole = sum(everywhere.values()) + PSEUDO_ROWS
+    shares = _constant_map({x: (n + PSEUDO_ROWS / len(languages)) / whole for x, n in everywhere.items()}, "double")
+    evidence = (scored.join(_totals(valid, ["host", "suffix"], "host_rows"), ["host", "suffix"], "left")
+                .join(_totals(valid, ["suffix"], "suffix_rows"), "suffix", "left"))
     known = F.col("declared").isin(languages)
-    said = F.transform(codes, lambda code: F.when(known & (code == F.col("declared")), F.lit(TRUST))
-                       .when(known, F.lit((1 - TRUST) / max(1, len(languages) - 1))).otherwise(F.lit(1.0)))
-    prior = F.coalesce("prior", F.array(*[F.lit(1.0 / len(languages))] * len(languages)))
-    weights = F.transform(F.arrays_zip("likelihood", said.alias("said"), prior.alias("prior")),
-                          lambda x: F.exp(x["likelihood"]) * x["said"] * x["prior"])
-    best = lambda values: F.element_at(codes, F.array_position(values, F.array_max(values)).cast("int"))
-    fused = (scored.join(host_priors(rows, languages), ["host", "suffix"], "left").withColumn("weights", weights))
-    return fused.select("id", best(F.col("weights")).alias("language"),
-                        (F.array_max("weights") / F.aggregate("weights", F.lit(0.0), lambda a, w: a + w)).alias("confidence"),
-                        F.when(F.col("spoken"), best(F.col("likelihood"))).alias("text_language"))
+    said = lambda language: (F.when(~F.coalesce(known, F.lit(False)), 1.0).when(language == F.col("declared"), TRUST)
+                             .otherwise((1 - TRUST) / max(1, len(languages) - 1)))
+    weights = F.transform("likely", lambda x: F.struct(
+        (x["chance"] * said(x["language"]) * _prior(x["language"], shares)).alias("weight"), x["language"].alias("language")))
+    fused = evidence.select("id", "text_language", weights.alias("weights")).withColumn("best", F.array_max("weights"))
+    return fused.select("id", F.col("best.language").alias("language"),
+                        (F.col("best.weight") / F.aggregate("weights", F.lit(0.0), lambda a, w: a + w["weight"])).alias("confidence"),
+                        "text_language")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Visible text, declared markup language, host and address suffix of ``page_id``, ``url`` and ``html``."""
+    """Visible text, declared markup language, host and address suffix of ``page_id``, ``url`` and ``html``.
+
+    A script, style or comment that is never closed reaches to the end of the page.
+    """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     declared = F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1)
-    text = F.regexp_replace("html", r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>", " ")
+    text = F.regexp_replace("html", r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<!--.*?(?:-->|\z)|<[^>]*>", " ")
     return pages.select(F.col("page_id").alias("id"), text.alias("text"), F.nullif(declared, F.lit("")).alias("declared"),
                         host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"))
 

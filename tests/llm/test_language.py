@@ -41,6 +41,35 @@ def test_many_languages(spark):
     assert [got[r[0]].language for r in rare] == [r[0] for r in rare]
 
 
+def test_plan_stays_small_with_hundreds_of_declared_languages(spark):
+    codes = sorted(language.CODES)[::20]
+    many = spark.createDataFrame([(c, f"{c} word", c, "host", "org") for c in codes], "id string, text string, declared string, host string, suffix string")
+    found = language.identify_languages(many)
+    assert len(codes) > 300 and found.count() == len(codes)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") < 20
+
+
+def test_priors_are_smoothed_from_host_to_suffix_to_all_rows(spark):
+    declared = [("a", "en", 30), ("a", "de", 10), ("b", "de", 20), ("c", "fr", 40)]
+    suffix = {"a": "org", "b": "org", "c": "net"}
+    more = [(f"{h}{c}{k}", None, c, h, suffix[h]) for h, c, n in declared for k in range(n)]
+    silent = [("ask-a", None, None, "a", "org"), ("ask-new", None, None, "new", "org"), ("ask-far", None, None, "far", "info")]
+    frame = spark.createDataFrame(more + silent, "id string, text string, declared string, host string, suffix string")
+    got = {r.id: r for r in language.identify_languages(frame).collect()}
+    share = lambda rows, above: {c: (rows.get(c, 0) + 20 * above[c]) / (sum(rows.values()) + 20) for c in above}
+    everywhere = share({"en": 30, "de": 30, "fr": 40}, dict.fromkeys(("en", "de", "fr"), 1 / 3))
+    org = share({"en": 30, "de": 30}, everywhere)
+    for name, prior in (("ask-a", share({"en": 30, "de": 10}, org)), ("ask-new", org), ("ask-far", everywhere)):
+        assert prior[got[name].language] == max(prior.values()) and abs(got[name].confidence - max(prior.values())) < 1e-9
+
+
+def test_pages_with_unclosed_scripts_and_very_long_texts(spark):
+    pages = [(1, "http://a.org/", '<html lang="en">the cat' + "<script" * 50_000), (2, None, "<p>" + "the dog and the cat " * 100_000), (3, "x", None)]
+    found = language.page_evidence(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.id: (r.text or "").strip()[:7] for r in found.collect()} == {1: "the cat", 2: "the dog", 3: ""}
+    assert language.identify_languages(found).count() == 3
+
+
 def test_tables_without_declarations_or_rows(spark):
     frame = spark.createDataFrame([("a", "text", None, None, None)], "id string, text string, declared string, host string, suffix string")
     assert [tuple(r) for r in language.identify_languages(frame).collect()] == [("a", None, 0.0, None)]
