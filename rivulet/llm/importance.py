@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.ranking import ranked
 from rivulet.llm.tables import read_table, text_slices
+from rivulet.session import checkpointed
 
 BUCKETS = 10_000
-# The frequent features sent to every task: at most so many of each kind, none longer than so many bytes.
+# Features are frequent if they are one in so many of their kind, so there are no more than that; none has more bytes than this.
 FREQUENT, FREQUENT_BYTES = 50_000, 64
 # Distinct features that a task counts before it hands its counts on.
 COUNTED = 500_000
@@ -76,7 +77,7 @@ def _texts(documents: DataFrame, text_column: str, *columns) -> DataFrame:
 
 def frequent_features(documents: DataFrame, pairs: bool = False, buckets: int = BUCKETS,
                       text_column: str = "text") -> Features:
-    """Count the features of all documents and keep the most frequent, at most :data:`FREQUENT` of each kind."""
+    """Count the features of all documents and keep the frequent ones, at most :data:`FREQUENT` of each kind."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["feature", "n"])
@@ -93,11 +94,16 @@ def frequent_features(documents: DataFrame, pairs: bool = False, buckets: int =
 
     counted = (_texts(documents, text_column).mapInArrow(count, "feature binary, n long")
                .filter(F.octet_length("feature") <= FREQUENT_BYTES).groupBy("feature").agg(F.sum("n").alias("n")))
-    top = lambda rows: [bytes(r.feature) for r in rows.orderBy(F.desc("n"), "feature").limit(FREQUENT).collect()]
+    repeated = checkpointed(counted.filter("n > 1"))
     paired = F.instr(F.col("feature").cast("string"), " ") > 0
-    features = Features(buckets, WordStates((w, zlib.crc32(w)) for w in top(counted.filter(~paired) if pairs else counted)), None)
+
+    def frequent(rows: DataFrame) -> list[bytes]:
+        total = rows.agg(F.sum("n")).first()[0] or 0
+        return [bytes(r.feature) for r in rows.filter(F.col("n") * FREQUENT >= total).select("feature").collect()]
+
+    features = Features(buckets, WordStates((w, zlib.crc32(w)) for w in frequent(repeated.filter(~paired))), None)
     if pairs:
-        features.pairs = {tuple(p.split(b" ")): zlib.crc32(p) % buckets for p in top(counted.filter(paired))}
+        features.pairs = {tuple(p.split(b" ")): zlib.crc32(p) % buckets for p in frequent(repeated.filter(paired))}
     return features
 
 
