@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts into token ids, and decoding ids back into token text.
 
 The vocabulary file is a ``tokenizer.json`` of the kind with lower-cased words and an end-of-word
-suffix. Text is put into NFC, lower-cased and cut into words; white space is dropped. Characters
-newer than Python's Unicode tables may be cut into other words than a newer library cuts them.
+suffix. Text is put into NFC, lower-cased and cut into words; white space is dropped. A text with a
+character newer than Python's Unicode tables is cut by the tokenizers library, whose tables are its own.
 
 A corpus repeats most of its words, so each task merges a distinct word once and looks it up
 afterwards. New words are merged together: their symbols lie in one flat array, each round finds
@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rivulet.llm.tables import read_table, text_slices
 
@@ -31,9 +35,30 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 NO_MERGE = np.iinfo(np.int32).max
 
 
+def _latin_words() -> re.Pattern:
+    """The same for texts of Latin-1 characters only, which Python's own expressions cut faster."""
+    of = lambda kind: "".join(re.escape(c) for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind)
+    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{of('L')}]+|[{of('N')}]|[^\x09-\x0D\x20\x85\xA0{of('L')}{of('N')}]+")
+
+
+LATIN_WORDS = _latin_words()
+
+
+@cache
+def unassigned() -> re.Pattern:
+    """Finds a character that Python's Unicode tables do not have."""
+    edges, last = [], False
+    for code in range(sys.maxunicode + 2):
+        now = code <= sys.maxunicode and unicodedata.category(chr(code)) == "Cn"
+        if now != last:
+            edges.append(code - last)
+            last = now
+    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+
+
 @dataclass
 class Vocabulary:
-    """Token texts by id and the merge table, the pairs sorted by their key."""
+    """Token texts by id and the merge table, the pairs sorted by their key. ``cutter`` is the file without its vocabulary."""
 
     tokens: np.ndarray
     special: dict[str, int]
@@ -42,6 +67,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    cutter: str
 
 
 def byte_symbols() -> list[str]:
@@ -71,7 +97,9 @@ def load_vocabulary(path: str) -> Vocabulary:
         tokens, special,
         np.array([ids[s] for s in byte_symbols()], np.int64),
         np.array([ids[s + suffix] for s in byte_symbols()], np.int64),
-        keys[order], order.astype(np.int32), np.array([ids[a + b] for a, b in pairs], np.int64))
+        keys[order], order.astype(np.int32), np.array([ids[a + b] for a, b in pairs], np.int64),
+        json.dumps({"version": spec["version"], "normalizer": spec["normalizer"], "pre_tokenizer": spec["pre_tokenizer"], "added_tokens": [],
+                    "model": {"type": "BPE", "vocab": {}, "merges": []}}))
 
 
 def _ranks(vocab: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -121,9 +149,11 @@ def merge_words(words: list[bytes], vocab: Vocabulary) -> tuple[np.ndarray, np.n
     return symbols[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner, minlength=len(words))
 
 
-def _cut(text: str) -> list[str]:
-    # Each character is lower-cased on its own: a final capital sigma has no special form.
-    return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+def _library_cut(cutter: str) -> Callable[[str], list[str]]:
+    """Cuts texts into words with the tokenizers library."""
+    library, values = Tokenizer.from_str(cutter), {symbol: b for b, symbol in enumerate(byte_symbols())}
+    return lambda text: [bytes(map(values.__getitem__, word)).decode()
+                         for word, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))]
 
 
 class _Numbering(dict):
@@ -142,6 +172,7 @@ class Encoder:
 
     def __init__(self, vocab: Vocabulary, max_words: int = 400_000, merge=merge_words):
         self.vocab, self.max_words, self.merge = vocab, max_words, merge
+        self.library_cut = _library_cut(vocab.cutter)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocab.special)) + ")") if vocab.special else None
         self._forget()
 
@@ -152,12 +183,22 @@ class Encoder:
         self.ids = np.array([*self.vocab.special.values()], np.int32)
         self.counts = np.ones(len(self.ids), np.int64)
 
+    def _cut(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            if unassigned().search(text):
+                return self.library_cut(text)
+            # Each character is lower-cased on its own: a final capital sigma has no special form.
+            return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return LATIN_WORDS.findall(text.lower())
+
     def _words(self, text: str) -> list:
         # Special tokens are recognised in the raw text, before anything is lower-cased.
         if self.special and "<" in text and self.special.search(text):
             parts = self.special.split(text)
-            return [w for k, part in enumerate(parts) for w in ([(part,)] if k % 2 else _cut(part))]
-        return _cut(text)
+            return [w for k, part in enumerate(parts) for w in ([(part,)] if k % 2 else self._cut(part))]
+        return self._cut(text)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the offset at which each begins (and the last ends)."""

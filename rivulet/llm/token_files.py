@@ -117,37 +117,31 @@ def _library_merge(vocabulary: str):
 
 
 def _tokenize(documents: DataFrame, vocabulary: str, end_id: int, kind: str) -> DataFrame:
-    """``id`` and ``ids``, the token ids as numbers of the numpy type ``kind``."""
+    """``id`` and ``ids``, the token ids as numbers of the numpy type ``kind``.
+
+    Each task adds a last row with what it counted instead: the ids that it ``used`` and how many ``times``.
+    """
     vocab = load_vocabulary(vocabulary)
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
+    key = documents.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocab, merge=_library_merge(spec))
+        encoder, tally, id_type = Encoder(vocab, merge=_library_merge(spec)), np.zeros(1 + max(end_id, len(vocab.tokens)), np.int64), None
+        rows = lambda *columns: pa.RecordBatch.from_arrays([*columns], names=["id", "ids", "used", "times"])
         for batch in text_slices(batches):
             ids, offsets = encoder.encode(batch.column("text").to_pylist())
             ids = np.insert(ids, offsets[1:], end_id)
+            tally += np.bincount(ids, minlength=len(tally))
             offsets = offsets + np.arange(len(offsets))
             packed = [ids[a:b].tobytes() for ids in [ids.astype(kind)] for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "ids"])
-
-    return documents.mapInArrow(run, f"id {documents.schema['id'].dataType.simpleString()}, ids binary")
-
-
-def _count_ids(coded: DataFrame, kind: str) -> DataFrame:
-    """``id`` and ``n``: how often each token id occurs, added up within tasks first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(1, np.int64)
-        for batch in text_slices(batches, "ids"):
-            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
-            if len(found) > len(tally):
-                tally, found = found, tally
-            tally[:len(found)] += found
-        used = np.flatnonzero(tally)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(tally[used])], names=["id", "n"])
+            id_type = batch.column("id").type
+            yield rows(batch.column("id"), pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.list_(pa.int32())), pa.nulls(len(packed), pa.list_(pa.int64())))
+        if id_type is not None:
+            used = np.flatnonzero(tally)
+            yield rows(pa.nulls(1, id_type), pa.nulls(1, pa.binary()), pa.array([used], pa.list_(pa.int32())), pa.array([tally[used]], pa.list_(pa.int64())))
 
-    return coded.select("ids").mapInArrow(run, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return documents.mapInArrow(run, f"id {key}, ids binary, used array<int>, times array<long>")
 
 
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id: int = 1,
@@ -161,9 +155,11 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = "<u2" if max(end_id, len(load_vocabulary(vocabulary).tokens)) < 1 << 16 else "<u4"
     _tokenize(rows, vocabulary, end_id, kind).write.parquet(f"{path}/ids")
-    coded = spark.read.parquet(f"{path}/ids")
+    kept = spark.read.parquet(f"{path}/ids")
+    coded = kept.filter("ids is not null").select("id", "ids")
     # One row per id of the vocabulary comes to the driver, however large the corpus.
-    counted = _count_ids(coded, kind).collect()
+    counted = (kept.select(F.explode(F.arrays_zip("used", "times")).alias("c")).groupBy(F.col("c.used").alias("id"))
+               .agg(F.sum("c.times").alias("n")).collect())
     counts = np.zeros(1 + max((r.id for r in counted), default=0), np.int64)
     for r in counted:
         counts[r.id] = r.n

@@ -37,7 +37,7 @@ def test_odd_texts_match_the_tokenizers_library(encoder, library):
 
 
 def test_every_character_matches_the_tokenizers_library(encoder, library):
-    marks = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    marks = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) != "Cs"]
     check(encoder, library, [f"a{c}b {c}" for c in marks])
 
 
