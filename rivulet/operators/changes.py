@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import append_raw_members, parse_record, to_json_keep_nulls
+from rivulet.functions.rows import select_where
 
 ROW_CHANGE_OPS = ("c", "u", "d")
 ALL_OPS = ("c", "r", "u", "d")
@@ -36,14 +37,14 @@ def position_columns() -> list:
             F.col("source.pos").alias("pos"), F.col("source.row").alias("row_idx")]
 
 
-def scope_changes(changes: DataFrame, db: str, table: str) -> DataFrame:
+def scope_changes(changes: DataFrame, db: str, table: str, with_capture: bool = False) -> DataFrame:
     """Envelopes of one table, matched exactly (case-sensitive, untrimmed).
 
-    Columns: ``op, commit_ms, file, pos, row_idx, before, after``.  The filter on
+    Columns: ``op, commit_ms, file, pos, row_idx, before, after`` and, if asked for, ``capture_ms``.  The filter on
     nested fields reaches the Parquet reader as a pushed filter.
     """
     scoped = changes.where((F.col("source.db") == db) & (F.col("source.table") == table))
-    return scoped.select("op", *position_columns(), "before", "after")
+    return scoped.select("op", *position_columns(), "before", "after", *([F.col("ts_ms").alias("capture_ms")] if with_capture else []))
 
 
 # ---------------------------------------------------------------- rule-table changes
@@ -87,7 +88,7 @@ def decode_rule_changes(scoped: DataFrame, snapshot_as_insert: bool = False,
         F.col("rule.id").alias("id"), _rule_type(snapshot_as_insert).cast("int").alias("type"),
         F.col("rule.source").alias("source"), F.col("rule.parameter").alias("parameter"),
         F.col("rule.operator").alias("operator"), F.col("rule.value").alias("value"),
-        "commit_ms", "file", "pos", "row_idx"]
+        "commit_ms", "file", "pos", "row_idx", *(["capture_ms"] if "capture_ms" in scoped.columns else [])]
     if with_before_key:
         before = F.from_json(F.when(F.col("op") == "u", F.col("before")), "id INT, source STRING")
         cols += [before["source"].alias("before_source"), before["id"].alias("before_id")]
@@ -188,32 +189,39 @@ def change_resume_position(changes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- table mirrors
 
+def row_changes(changes: DataFrame) -> DataFrame:
+    """``db, tbl, id, last``: the row that each change names, and the change as a struct that orders a row's changes.
+
+    The order is that of the log: commit time, file, position and row. Distinct changes that share all four (a
+    malformed feed) follow by capture time, op and both images as text. Tombstones and changes without a
+    database, table or id name no row.
+    """
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    keyed = changes.where(F.col("op").isin(*ALL_OPS)).select(
+        F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
+        F.get_json_object(image, "$.id").try_cast("bigint").alias("id"),
+        F.struct(*position_columns(), F.col("ts_ms").alias("capture_ms"), "op", "after", "before").alias("last"))
+    return select_where(keyed, F.col("db").isNotNull() & F.col("tbl").isNotNull() & F.col("id").isNotNull(), *keyed.columns)
+
+
+def present_rows(last_changes: DataFrame) -> DataFrame:
+    """``db, tbl, id, image, last_op, commit_ms`` of the rows whose last change is not a delete."""
+    return (last_changes.where(F.col("last.op") != "d")
+            .select("db", "tbl", "id", F.col("last.after").alias("image"), F.col("last.op").alias("last_op"), "last.commit_ms"))
+
+
 def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     """Rebuild every captured table: the last change per (db, table, id), keys
     whose last change is a delete removed.
 
-    ``max_by`` over the change order is aggregated partially on each task, so a
+    The greatest change is taken partially on each task first, so a
     hot row key shuffles one row per task, and redelivered copies - identical
-    in order and content - need no separate dedup.  Distinct changes at one log
-    position (a malformed feed) are ordered by capture time, op and image hash.  With ``as_of_ms`` only
+    in order and content - need no separate dedup.  With ``as_of_ms`` only
     changes committed at or before that time are applied.
     """
-    live = changes.where(F.col("op").isin(*ALL_OPS))
     if as_of_ms is not None:
-        live = live.where(F.col("source.ts_ms") <= as_of_ms)
-    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    keyed = live.select(
-        F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
-        F.get_json_object(image, "$.id").try_cast("bigint").alias("id"),
-        # Log order; distinct changes sharing a position are ordered by capture
-        # time, op and a hash of the image so that the choice does not depend on the plan.
-        F.struct(F.col("source.ts_ms"), F.col("source.file"), F.col("source.pos"),
-                 F.col("source.row"), F.col("ts_ms"), F.col("op"), F.xxhash64("after")).alias("ord"),
-        F.struct(F.col("after").alias("image"), F.col("op").alias("last_op"),
-                 F.col("source.ts_ms").alias("commit_ms")).alias("chg"))
-    last = keyed.groupBy("db", "tbl", "id").agg(F.max_by("chg", "ord").alias("last"))
-    return (last.where(F.col("last.last_op") != "d")
-            .select("db", "tbl", "id", "last.image", "last.last_op", "last.commit_ms"))
+        changes = changes.where(F.col("source.ts_ms") <= as_of_ms)
+    return present_rows(row_changes(changes).groupBy("db", "tbl", "id").agg(F.max("last").alias("last")))
 
 
 def decode_changes(scoped: DataFrame, row_schema: str, snapshot_as_insert: bool = False) -> DataFrame:

@@ -82,6 +82,22 @@ def rule_versions(decoded: DataFrame, retire_moved: bool = False) -> DataFrame:
                     F.col("commit_ms").alias("valid_from"), "valid_to", "file", "pos", "row_idx"))
 
 
+def known_versions(changes: DataFrame) -> DataFrame:
+    """The rules as a live filter knew them: one row per add or update, with the time in which it was the last change
+    of its rule among those captured.
+
+    ``changes`` are decoded rule changes with ``capture_ms``. A change takes effect when it is captured, unless a
+    later change of the rule was captured before it, and lasts until a later one is. One that was
+    never captured is never known; of repeated deliveries the first counts.
+    """
+    columns = [c for c in changes.columns if c != "capture_ms"]
+    captured = changes.where(F.col("capture_ms").isNotNull()).groupBy(*columns).agg(F.min("capture_ms").alias("valid_from"))
+    later = Window.partitionBy(*RULE_KEY).orderBy(*RULE_ORDER).rowsBetween(1, Window.unboundedFollowing)
+    versions = captured.withColumn("valid_to", F.min("valid_from").over(later))
+    in_force = F.col("type").isin(0, 1) & (F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
+    return versions.where(in_force).select("source", "id", "parameter", "operator", "value", "valid_from", "valid_to")
+
+
 def rule_table(versions: DataFrame) -> DataFrame:
     """Rules in force after all changes: one row per (source, id)."""
     return (versions.where(F.col("valid_to").isNull())
@@ -225,12 +241,17 @@ def _rule_verdict(attrs: Column, rule: Column) -> Column:
 def judge_records(messages: DataFrame, lookup: RuleLookup) -> DataFrame:
     """Every message with its judgement.
 
-    Adds ``value_text``, ``attrs``, ``src`` (the record's source text), ``rules``
+    Adds ``value_text``, ``attrs``, ``src`` (the record's source text), ``ts_ms``, ``rules``
     (versions in force, with a ``verdict`` code each), ``reason`` (null unless
     the record cannot be judged) and ``passed``.
     """
-    recs = with_attrs(messages).withColumn("src", F.col("attrs")["source"]) \
-        .withColumn("ts_ms", F.unix_millis("timestamp"))
+    return judge_parsed(with_attrs(messages).withColumn("src", F.col("attrs")["source"])
+                        .withColumn("ts_ms", F.unix_millis("timestamp")), lookup)
+
+
+def judge_parsed(recs: DataFrame, lookup: RuleLookup) -> DataFrame:
+    """The judgement of records that already have ``attrs``, ``src`` and ``ts_ms``; an earlier one is replaced."""
+    recs = recs.drop("rules", "reason", "passed", "open_rules", "closed_rules", "bucket")
     empty = F.array().cast(
         "array<struct<id:int,parameter:string,operator:int,value:string,valid_from:bigint,valid_to:bigint>>")
     cands = F.coalesce(F.col("open_rules"), empty)
@@ -272,6 +293,20 @@ def filter_errors(judged: DataFrame) -> DataFrame:
     return select_where(judged, F.col("reason").isNotNull(), "partition", "offset", "reason")
 
 
+def outcome() -> Column:
+    """``pass``, ``error`` (cannot be judged) or ``drop`` for a judged record."""
+    return F.when(F.col("reason").isNotNull(), "error").when(F.col("passed"), "pass").otherwise("drop")
+
+
+def late_rule_corrections(messages: DataFrame, right: RuleLookup, known: RuleLookup) -> DataFrame:
+    """``partition, offset, source, live_outcome, right_outcome`` of records whose outcome by the rules known at their
+    time differs from that by the rules then in force. Each record is parsed once and judged twice where it is read."""
+    once = judge_records(messages, right).withColumn("right_outcome", outcome())
+    twice = judge_parsed(once, known).withColumn("live_outcome", outcome())
+    return select_where(twice, F.col("live_outcome") != F.col("right_outcome"), "partition", "offset",
+                        F.col("src").alias("source"), "live_outcome", "right_outcome")
+
+
 def passing_text(judged: DataFrame) -> DataFrame:
     """``partition, offset, text``: passing records rendered as sorted ``{name=value, ...}``."""
     return select_where(judged, F.col("passed"), "partition", "offset", render_map(F.col("attrs")).alias("text"))

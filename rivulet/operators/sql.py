@@ -4,8 +4,8 @@ The triples are registered as a temporary view with positional column names
 (``name, alias, id``) and queried with Spark SQL, so any projection a user
 writes runs through Catalyst.  The result is offered as an append stream with
 declared types or as a retract stream of ``(is_add, row)`` pairs.  Only
-insert-only queries have a retract form here; a query whose plan aggregates,
-deduplicates, sorts or limits is refused, because its rows could later need
+insert-only queries have a retract form here: those that select, filter, explode
+or unite rows. Any other query is refused, because its rows could later need
 retracting.
 """
 
@@ -25,8 +25,8 @@ APPEND_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
 ])
 
-_UPDATING_NODES = ("Aggregate", "Distinct", "Deduplicate", "Sort", "GlobalLimit", "LocalLimit",
-                   "Window", "Except", "Intersect", "Join")
+# Operators that never take back a row, and what they read from.
+_INSERT_ONLY_NODES = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "View", "OneRowRelation"}
 
 
 def register_positional(df: DataFrame, view: str, names=TRIPLE_NAMES) -> DataFrame:
@@ -62,7 +62,7 @@ def _query_operators(result: DataFrame) -> list[str]:
 
 
 def _is_insert_only(result: DataFrame) -> bool:
-    return not any(name.startswith(node) for node in _UPDATING_NODES for name in _query_operators(result))
+    return _INSERT_ONLY_NODES.issuperset(_query_operators(result))
 
 
 def to_retract_stream(result: DataFrame) -> DataFrame:

@@ -349,6 +349,13 @@ def rule_filter_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.filter_errors(judged_as_of(spark, base_dir))
 
 
+def late_rule_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that a live filter judged by too old rules, because a rule change was captured late, with both outcomes."""
+    changes = C.scope_changes(_changes(spark, base_dir), RULES_DB, RULES_TABLE, with_capture=True)
+    known = rules.build_lookup(rules.known_versions(C.decode_rule_changes(changes)))
+    return rules.late_rule_corrections(_records(spark, base_dir), rules.build_lookup(_versions(spark, base_dir)), known)
+
+
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per record and rule in force: pass, fail, skip or error."""
     return rules.rule_verdicts(judged_as_of(spark, base_dir))

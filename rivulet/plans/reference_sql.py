@@ -234,11 +234,12 @@ keyed AS (
   SELECT source.db AS db, source."table" AS tbl,
          TRY_CAST(json_extract_string(CASE WHEN op = 'd' THEN "before" ELSE "after" END, '$.id') AS BIGINT) AS id,
          "after" AS image, op AS last_op, source.ts_ms AS commit_ms,
-         source.file AS f, source.pos AS p, source."row" AS r
+         source.file AS f, source.pos AS p, source."row" AS r, ts_ms, "before"
   FROM live),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY db, tbl, id ORDER BY commit_ms DESC, f DESC, p DESC, r DESC) AS rn
-  FROM keyed)
+  SELECT *, row_number() OVER (PARTITION BY db, tbl, id ORDER BY commit_ms DESC NULLS LAST, f DESC NULLS LAST,
+    p DESC NULLS LAST, r DESC NULLS LAST, ts_ms DESC NULLS LAST, last_op DESC, image DESC NULLS LAST, "before" DESC NULLS LAST) AS rn
+  FROM keyed WHERE db IS NOT NULL AND tbl IS NOT NULL AND id IS NOT NULL)
 """
 
 MIRROR_TABLES_SQL = f"""WITH {_MIRROR.format(cond='')}

@@ -21,12 +21,13 @@ from rivulet.operators import records, sql, text
 from rivulet.operators.counters import merge_counts, saved_counts
 from rivulet.operators.counters import sensor_running_count as sensor_running_count_of
 from rivulet.operators.topics import MESSAGE_ID, message_dedup
+from rivulet.plans.reference_sql import PARSE_SENSOR_LINES_SQL
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import rule_filter as RF
 from rivulet.streaming.runner import run_available, run_with_restarts, start_continuous
 from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, latest_per_key, read_batches, write_batch
-from rivulet.streaming.state import running_count_stream
+from rivulet.streaming.state import JUMP_SCHEMA, running_count_stream, temperature_jumps
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
 
@@ -306,3 +307,33 @@ def sensor_running_count(spark: SparkSession, base_dir: str) -> DataFrame:
     for writer in sensor_counter_writers(read_table_stream(spark, base_dir, "sensor_lines"), root):
         run_available(writer)
     return read_sensor_counts(spark, root)
+
+
+# What the alerts of all lines are, in DuckDB's SQL.
+SENSOR_TEMPERATURE_JUMPS_SQL = f"""
+WITH readings AS (
+  SELECT seq, name, temperature, lag(seq) OVER s AS previous_seq, lag(temperature) OVER s AS previous_temperature
+  FROM ({PARSE_SENSOR_LINES_SQL}) WHERE isfinite(temperature) WINDOW s AS (PARTITION BY name ORDER BY seq))
+SELECT * FROM readings WHERE abs(temperature - previous_temperature) > 10"""
+
+
+def temperature_jump_writer(lines_stream: DataFrame, root: str, limit: float = 10.0):
+    """Write an alert for every finite reading that differs by more than ``limit`` from its sensor's one before."""
+    temperature = F.col("temperature")
+    finite = select_where(records.parse_sensor_lines(lines_stream), ~F.isnan(temperature) & (F.abs(temperature) < float("inf")),
+                          "seq", "name", "temperature")
+    return (temperature_jumps(finite, limit).writeStream.outputMode("append")
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{root}/alerts", batch_id))
+            .option("checkpointLocation", f"{root}/_checkpoint"))
+
+
+def read_temperature_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts written so far."""
+    return read_batches(spark, f"{root}/alerts", JUMP_SCHEMA).drop(BATCH_COLUMN)
+
+
+def sensor_temperature_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for temperature jumps of more than ten degrees, each sensor's last reading kept as state."""
+    root = new_run_dir(spark, "sensor_temperature_jumps")
+    run_available(temperature_jump_writer(read_table_stream(spark, base_dir, "sensor_lines"), root))
+    return read_temperature_jumps(spark, root)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from rivulet.operators import rules as R
 from rivulet.operators.changes import decode_rule_changes, rule_change_rejects, scope_changes
-from rivulet.streaming.sinks import BATCH_COLUMN, fan_out, read_batches
+from rivulet.streaming.sinks import BATCH_COLUMN, fan_out, file_system, landed_batches, read_batches
 
 RULE_CHANGE_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()), T.StructField("type", T.IntegerType()),
@@ -86,19 +86,19 @@ class RuleFilterPaths:
         return self._p(f"_checkpoints/{name}")
 
 
+def land_rule_changes(scoped: DataFrame, batch_id: int, paths: RuleFilterPaths, snapshot_as_insert: bool = False) -> None:
+    """Write the rule changes and rejects of one micro-batch. Rules change rarely: a batch without changes writes no folder."""
+    fan_out(scoped, batch_id, {
+        paths.rule_changes: lambda b: decode_rule_changes(b, snapshot_as_insert=snapshot_as_insert),
+        paths.rule_rejects: rule_change_rejects,
+    }, skip_empty=True)
+
+
 def rule_capture_writer(changes_stream: DataFrame, paths: RuleFilterPaths, db: str = "ctl",
                         table: str = "filter_rules", snapshot_as_insert: bool = False):
     """Streaming writer that lands decoded rule changes and rejects, one folder per batch."""
     scoped = scope_changes(changes_stream, db, table)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # Rules change rarely: batches without changes write no folder.
-        fan_out(batch, batch_id, {
-            paths.rule_changes: lambda b: decode_rule_changes(b, snapshot_as_insert=snapshot_as_insert),
-            paths.rule_rejects: rule_change_rejects,
-        }, skip_empty=True)
-
-    return (scoped.writeStream.foreachBatch(land)
+    return (scoped.writeStream.foreachBatch(lambda batch, batch_id: land_rule_changes(batch, batch_id, paths, snapshot_as_insert))
             .option("checkpointLocation", paths.checkpoint("rule_capture")))
 
 
@@ -115,34 +115,13 @@ def current_rule_table(spark: SparkSession, paths: RuleFilterPaths) -> DataFrame
     return R.rule_table(R.rule_versions(read_rule_changes(spark, paths)))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _landed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a completed folder under ``root`` (a listing, no Spark job)."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            done = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(done):
-                ids.append(int(name.split("=", 1)[1]))
-    return ids
-
-
 def _rules_position(spark: SparkSession, paths: RuleFilterPaths, batch_id: int) -> int:
     """The last rule-change batch a record batch uses, fixed on its first attempt.
 
     The first attempt notes it in a small marker file; a retry reads the marker
     and so sees the same rules.
     """
-    fs, marker = _fs(spark, f"{paths.rules_used}/{batch_id}")
+    fs, marker = file_system(spark, f"{paths.rules_used}/{batch_id}")
     # An empty marker was left by a run that stopped before it had noted anything.
     if fs.exists(marker) and fs.getFileStatus(marker).getLen() > 0:
         stream = fs.open(marker)
@@ -150,7 +129,7 @@ def _rules_position(spark: SparkSession, paths: RuleFilterPaths, batch_id: int)
             return int(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-    upto = max(_landed_batches(spark, paths.rule_changes), default=-1)
+    upto = max(landed_batches(spark, paths.rule_changes), default=-1)
     out = fs.create(marker, True)
     try:
         out.write(bytearray(str(upto).encode()))

@@ -48,6 +48,27 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(root)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def landed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids with a completed folder under ``root`` (a listing, no Spark job)."""
+    fs, jpath = file_system(spark, root)
+    if not fs.exists(jpath):
+        return []
+    ids = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
+            done = status.getPath().suffix("/_SUCCESS")
+            if fs.exists(done):
+                ids.append(int(name.split("=", 1)[1]))
+    return ids
+
+
 def latest_per_key(df: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """For update streams: the value emitted in the latest batch for each key."""
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), BATCH_COLUMN).alias("v"))

@@ -49,7 +49,7 @@ def test_triples_fail_mode_quotes_the_line(spark):
 
 # Made-up sensor lines for the test, malformed ones included.
 SENSORS = [
-    ("s1,1618128710,26.1", ("s1", 1618128710, 26.1)),
+    ("porch-7,1700000000,19.4", ("porch-7", 1700000000, 19.4)),
     ("a,1, 24.1 ", ("a", 1, 24.1)),
     ("a,1,25,3", ("a", 1, 25.0)),
     ("a,1,1e3", ("a", 1, 1000.0)),

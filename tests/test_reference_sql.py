@@ -26,12 +26,8 @@ def test_capture_lag_percentile_is_within_range(spark, sf001):
         assert r.min_lag_ms <= r.p95_lag_ms <= r.max_lag_ms
 
 
-# The odd tables hold nulls, repeats and keys sharing one log position; jobs
-# whose result is fully determined there must still agree.
-ODD_NAMES = [n for n in NAMES if not n.startswith("mirror_tables")]
-
-
-@pytest.mark.parametrize("name", ODD_NAMES)
+# The odd tables hold nulls, repeats and keys sharing one log position.
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_on_odd_rows(spark, duck, odd, name):
     expected = bag(duck(odd).execute(reference_sql()[name]).fetchall())
     got = bag(_exact_part(getattr(B, name)(spark, odd)).collect())

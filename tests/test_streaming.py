@@ -129,6 +129,12 @@ def test_retract_refuses_updating_queries(spark):
     df = spark.createDataFrame([("a", "b", 1)], "name STRING, alias STRING, id INT")
     with pytest.raises(ValueError):
         sql.to_retract_stream(sql.run_sql(df, view="t", query="SELECT name, count(*) AS n FROM {view} GROUP BY name"))
+    for query in ("SELECT name FROM {view} OFFSET 1", "SELECT name FROM {view} LIMIT 1", "SELECT DISTINCT name FROM {view}",
+                  "SELECT name FROM {view} WHERE id = (SELECT max(id) FROM {view})"):
+        with pytest.raises(ValueError):
+            sql.to_retract_stream(sql.run_sql(df, view="t", query=query))
+    both = sql.run_sql(df, view="t", query="SELECT name FROM {view} WHERE id > 0 UNION ALL SELECT alias FROM {view}")
+    assert sql.to_retract_stream(both).count() == 2
 
 
 def test_sensor_counter_resumes_and_saves_counts(spark, sf001, tmp_path):
