@@ -301,7 +301,8 @@ def outcome() -> Column:
 def late_rule_corrections(messages: DataFrame, right: RuleLookup, known: RuleLookup) -> DataFrame:
     """``partition, offset, source, live_outcome, right_outcome`` of records whose outcome by the rules known at their
     time differs from that by the rules then in force. Each record is parsed once and judged twice where it is read."""
-    once = judge_records(messages, right).withColumn("right_outcome", outcome())
+    # A row selection keeps the first judgement, and the parsing under it, from being computed again for the second.
+    once = select_where(judge_records(messages, right), F.lit(True), "partition", "offset", "attrs", "src", "ts_ms", outcome().alias("right_outcome"))
     twice = judge_parsed(once, known).withColumn("live_outcome", outcome())
     return select_where(twice, F.col("live_outcome") != F.col("right_outcome"), "partition", "offset",
                         F.col("src").alias("source"), "live_outcome", "right_outcome")

@@ -16,7 +16,7 @@ from rivulet.operators import records, sql
 from rivulet.plans.reference_sql import MIRROR_TABLES_SQL, PARSE_TRIPLES_SQL
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming.keyed_table import KeyedTable
+from rivulet.streaming.keyed_table import BUCKETS, KeyedTable
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import BATCH_COLUMN, read_batches, write_batch
 
@@ -45,14 +45,14 @@ def _writer(stream: DataFrame, root: str, handle):
 
 # ---------------------------------------------------------------- newest message per key
 
-def latest_messages_table(spark: SparkSession, root: str) -> KeyedTable:
+def latest_messages_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> KeyedTable:
     return KeyedTable(spark, f"{root}/latest", ["key_text"], {"last": F.max},
-                      "key_text string, last struct<timestamp: timestamp, partition: int, offset: long, topic: string, value_text: string>")
+                      "key_text string, last struct<timestamp: timestamp, partition: int, offset: long, topic: string, value_text: string>", buckets)
 
 
-def latest_record_writer(messages_stream: DataFrame, root: str):
+def latest_record_writer(messages_stream: DataFrame, root: str, buckets: int = BUCKETS):
     """Keep the newest message of every key by time, then partition, offset and topic; messages without a key are passed over."""
-    table = latest_messages_table(messages_stream.sparkSession, root)
+    table = latest_messages_table(messages_stream.sparkSession, root, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("key").isNotNull()).select(
@@ -78,16 +78,16 @@ def latest_record_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- mirrors, merged batch by batch
 
-def mirror_table(spark: SparkSession, root: str, name: str = "mirror") -> KeyedTable:
+def mirror_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> KeyedTable:
     """The last change of every row of every captured table, deletes included."""
-    return KeyedTable(spark, f"{root}/{name}", ["db", "tbl", "id"], {"last": F.max},
+    return KeyedTable(spark, f"{root}/mirror", ["db", "tbl", "id"], {"last": F.max},
                       "db string, tbl string, id long, last struct<commit_ms: long, file: string, pos: long, row_idx: int, "
-                      "capture_ms: long, op: string, after: string, before: string>")
+                      "capture_ms: long, op: string, after: string, before: string>", buckets)
 
 
-def mirror_writer(changes_stream: DataFrame, root: str):
+def mirror_writer(changes_stream: DataFrame, root: str, buckets: int = BUCKETS):
     """Merge each micro-batch of changes into the mirrors of all captured tables."""
-    table = mirror_table(changes_stream.sparkSession, root)
+    table = mirror_table(changes_stream.sparkSession, root, buckets)
     return _writer(changes_stream, root, lambda batch, batch_id: table.merge(C.row_changes(batch), batch_id))
 
 
@@ -104,13 +104,13 @@ TICKET_ROW = ("struct<device_id: long, title: string, state: string, priority: i
               "serial: string, model: string, site: string, device_status: string>")
 
 
-def joined_tickets_table(spark: SparkSession, root: str) -> KeyedTable:
+def joined_tickets_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> KeyedTable:
     """A joined row per ticket, from the batch that made it last; ``row`` is null for a deleted ticket."""
     return KeyedTable(spark, f"{root}/joined", ["ticket_id"], {"made": F.max},
-                      f"ticket_id long, made struct<batch: long, row: {TICKET_ROW}>")
+                      f"ticket_id long, made struct<batch: long, row: {TICKET_ROW}>", buckets)
 
 
-def ticket_join_writer(changes_stream: DataFrame, root: str, db: str = "appdb"):
+def ticket_join_writer(changes_stream: DataFrame, root: str, db: str = "appdb", buckets: int = BUCKETS):
     """Keep tickets joined with their devices while both sides change.
 
     Besides both mirrors and the joined table there is an index from devices to all tickets that ever named them. A
@@ -118,9 +118,9 @@ def ticket_join_writer(changes_stream: DataFrame, root: str, db: str = "appdb"):
     for its devices. An entry that a ticket has since left costs a look at that ticket and does no harm.
     """
     spark = changes_stream.sparkSession
-    mirror, joined = mirror_table(spark, root), joined_tickets_table(spark, root)
+    mirror, joined = mirror_table(spark, root, buckets), joined_tickets_table(spark, root, buckets)
     index = KeyedTable(spark, f"{root}/index", ["device_id", "ticket_id"], {"seen": F.max},
-                       "device_id long, ticket_id long, seen boolean", bucket_by=["device_id"])
+                       "device_id long, ticket_id long, seen boolean", buckets, bucket_by=["device_id"])
     of = lambda rows, table: rows.where((F.col("db") == db) & (F.col("tbl") == table))
     keyed = lambda ids, table: ids.select(F.lit(db).alias("db"), F.lit(table).alias("tbl"), "id")
 
@@ -165,7 +165,7 @@ CHANGELOG_SCHEMA = T.StructType([
 NAME_ID_SQL = "SELECT name, id, count(*) AS entries FROM {view} GROUP BY name, id"
 
 
-def grouped_changelog_writer(messages_stream: DataFrame, root: str):
+def grouped_changelog_writer(messages_stream: DataFrame, root: str, buckets: int = BUCKETS):
     """Keep ``SELECT name, count(*), count(DISTINCT id) ... GROUP BY name`` over the triples current.
 
     Every change of a name's row is written to ``<root>/changelog`` as a retraction of the row before, if there
@@ -173,8 +173,8 @@ def grouped_changelog_writer(messages_stream: DataFrame, root: str):
     seen are kept by name and id, so a frequent name is spread over buckets.
     """
     spark = messages_stream.sparkSession
-    pairs = KeyedTable(spark, f"{root}/pairs", ["name", "id"], {"entries": F.sum}, "name string, id int, entries long")
-    groups = KeyedTable(spark, f"{root}/groups", ["name"], {"entries": F.sum, "ids": F.sum}, "name string, entries long, ids long")
+    pairs = KeyedTable(spark, f"{root}/pairs", ["name", "id"], {"entries": F.sum}, "name string, id int, entries long", buckets)
+    groups = KeyedTable(spark, f"{root}/groups", ["name"], {"entries": F.sum, "ids": F.sum}, "name string, entries long, ids long", buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         triples = records.parse_triples(batch).select("name", "alias", "id")

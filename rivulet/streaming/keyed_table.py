@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rivulet.streaming.sinks import batch_path, file_system, landed_batches, write_batch
 
-BUCKETS = 32
+BUCKETS = 16
 # Versions that stay readable after a newer one, for readers that began with them.
 KEPT_VERSIONS = 3
 
@@ -26,8 +26,8 @@ class KeyedTable:
     """The table under ``root``: ``keys``, and ``values`` by column with the function that combines them.
 
     ``schema`` gives the types of all columns. ``bucket_by`` names the key columns that decide the bucket (all by
-    default), for look-ups by a part of the key. Choose ``buckets`` so that one task can rewrite a bucket; the
-    number is fixed with the first batch. No two writers may merge into one table at a time.
+    default), for look-ups by a part of the key. Choose ``buckets`` so that one task can rewrite a bucket: thousands
+    for a large table. The number is fixed with the first batch. No two writers may merge into one table at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], values: dict[str, Callable[[Column], Column]],
@@ -42,15 +42,17 @@ class KeyedTable:
         self._replaced: list[list[str]] = []
         self._last: int | None = None
 
-    def _bucket(self, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*(columns or self.bucket_by)), F.lit(self.buckets)).cast("int")
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
 
     def _version(self, upto: int | None) -> dict[int, int]:
         """For every bucket the batch that wrote it last, as published up to a batch."""
         published = [b for b in landed_batches(self.spark, f"{self.root}/versions") if upto is None or b <= upto]
         if not published:
             return {}
-        return {r.bucket: r.written for r in self.spark.read.parquet(batch_path(f"{self.root}/versions", max(published))).collect()}
+        rows = self.spark.read.parquet(batch_path(f"{self.root}/versions", max(published))).collect()
+        self.buckets = rows[0].buckets
+        return {r.bucket: r.written for r in rows}
 
     def _data(self, batch_id: int, bucket: int) -> str:
         return f"{batch_path(f'{self.root}/data', batch_id)}/bucket={bucket}"
@@ -65,9 +67,9 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame, upto: int | None = None) -> DataFrame:
         """The table's rows whose bucketing columns are equal to some row of ``rows``; other buckets are not read."""
-        wanted = rows.select(*self.bucket_by).distinct()
-        hit = {r[0] for r in wanted.select(self._bucket()).distinct().collect()}
-        found = self._read({bucket: written for bucket, written in self._version(upto).items() if bucket in hit})
+        version, wanted = self._version(upto), rows.select(*self.bucket_by).distinct()
+        hit = {r[0] for r in wanted.select(self._bucket()).distinct().collect()} if version else set()
+        found = self._read({bucket: written for bucket, written in version.items() if bucket in hit})
         return found.select(*self.schema.names).join(wanted, self.bucket_by, "left_semi")
 
     def changes(self, batch_id: int) -> DataFrame:
@@ -76,14 +78,13 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Combine a batch's rows into the table and publish the result. A batch without rows changes nothing."""
-        names = self.schema.names
+        names, version = self.schema.names, self._version(batch_id - 1)
         own = (rows.select(*names).groupBy(*self.keys).agg(*[combine(F.col(c)).alias(c) for c, combine in self.values.items()])
                .withColumn("bucket", self._bucket()).persist())
         try:
             hit = {r.bucket for r in own.select("bucket").distinct().collect()}
             if not hit:
                 return
-            version = self._version(batch_id - 1)
             old = self._read({bucket: written for bucket, written in version.items() if bucket in hit}).select(*names, self._bucket().alias("bucket"))
             both = old.withColumn("new", F.lit(False)).unionByName(own.withColumn("new", F.lit(True)))
             combined = both.repartition(min(len(hit), self.buckets), "bucket").groupBy("bucket", *self.keys).agg(
@@ -94,7 +95,8 @@ class KeyedTable:
             kept.write.mode("overwrite").partitionBy("bucket").parquet(batch_path(f"{self.root}/data", batch_id))
         finally:
             own.unpersist()
-        published = self.spark.createDataFrame([*(version | dict.fromkeys(hit, batch_id)).items()], "bucket int, written long")
+        published = self.spark.createDataFrame([(*item, self.buckets) for item in (version | dict.fromkeys(hit, batch_id)).items()],
+                                               "bucket int, written long, buckets int")
         write_batch(published.coalesce(1), f"{self.root}/versions", batch_id)
         self._made |= {self._data(batch_id, bucket) for bucket in hit} | {batch_path(f"{self.root}/versions", batch_id)}
         self._forget([self._data(version[bucket], bucket) for bucket in hit if bucket in version]

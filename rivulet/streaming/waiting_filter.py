@@ -4,9 +4,10 @@ A rule change may be captured up to ``max_lag`` after its commit. Capture has pa
 that holds rules has delivered some change committed more than ``max_lag`` after the record; no rule in force at
 the record's time can then still be on its way.
 
-Capture lands rule changes and, with them, how far each server has come. Records are landed by hour. A release
+Capture lands rule changes and, with them, how far each server has come. Records are landed too. A release
 then takes the records between the last mark and the new one, and those that came in since and lie before it,
-judges them by the rules in force at their time and writes their outcomes. Each release notes its marks before it
+judges them by the rules in force at their time and writes their outcomes. Files hold the records of a short time, so
+a release skips most earlier ones by their statistics. Each release notes its marks before it
 reads anything, so one that was cut short is done again with the same records and rules.
 """
 
@@ -24,13 +25,13 @@ from rivulet.streaming.rule_filter import RuleFilterPaths, land_rule_changes, re
 from rivulet.streaming.runner import run_available
 from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, landed_batches, read_batches, write_batch
 
-HOUR_MS = 3_600_000
+MAX_LAG_MS = 3_600_000
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("server", T.StringType()), T.StructField("commit_ms", T.LongType()), T.StructField("has_rules", T.BooleanType()),
 ])
 RECORD_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.BinaryType()), T.StructField("hour", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("value", T.BinaryType()),
 ])
 RELEASE_SCHEMA = T.StructType([
     T.StructField("before_ms", T.LongType()), T.StructField("records_upto", T.LongType()), T.StructField("rules_upto", T.LongType()),
@@ -38,8 +39,8 @@ RELEASE_SCHEMA = T.StructType([
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()), T.StructField("outcome", T.StringType()),
 ])
-# Before the first release: nothing is judged, no batch is seen.
-START = (-(1 << 62), -1, -1)
+# Before the first release: nothing from the year 1 on is judged, no batch is seen.
+START = (-62_135_596_800_000, -1, -1)
 
 
 def capture_writer(changes_stream: DataFrame, root: str, db: str = "ctl", table: str = "filter_rules"):
@@ -55,12 +56,10 @@ def capture_writer(changes_stream: DataFrame, root: str, db: str = "ctl", table:
 
 
 def record_writer(records_stream: DataFrame, root: str):
-    """Land records by the hour of their time, to be judged by a later release."""
-    def land(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.select("partition", "offset", "timestamp", "value", F.floor(F.unix_millis("timestamp") / HOUR_MS).alias("hour"))
-        hours.write.mode("overwrite").partitionBy("hour").parquet(batch_path(f"{root}/records", batch_id))
-
-    return records_stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoints/records")
+    """Land records, to be judged by a later release."""
+    return (records_stream.select(*RECORD_SCHEMA.names).writeStream
+            .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{root}/records", batch_id))
+            .option("checkpointLocation", f"{root}/_checkpoints/records"))
 
 
 def _capture_mark(spark: SparkSession, root: str) -> int | None:
@@ -75,7 +74,7 @@ def _noted(spark: SparkSession, root: str, release: int) -> tuple[int, int, int]
     return tuple(spark.read.schema(RELEASE_SCHEMA).parquet(batch_path(f"{root}/releases", release)).first()) if release >= 0 else START
 
 
-def release_records(spark: SparkSession, root: str, max_lag_ms: int = HOUR_MS) -> None:
+def release_records(spark: SparkSession, root: str, max_lag_ms: int = MAX_LAG_MS) -> None:
     """Judge all landed records that capture has passed and write each one's outcome once."""
     noted, done = (max(landed_batches(spark, f"{root}/{name}"), default=-1) for name in ("releases", "outcomes"))
     last = _noted(spark, root, done)
@@ -86,11 +85,10 @@ def release_records(spark: SparkSession, root: str, max_lag_ms: int = HOUR_MS) -
                max(landed_batches(spark, f"{root}/rule_changes"), default=-1))
         write_batch(spark.createDataFrame([now], RELEASE_SCHEMA).coalesce(1), f"{root}/releases", noted)
     before_ms, records_upto, rules_upto = _noted(spark, root, noted)
-    time = F.unix_millis("timestamp")
-    seen = (F.col(BATCH_COLUMN) <= last[1]) & (F.col("hour") >= last[0] // HOUR_MS) & (time >= last[0])
-    fresh = (F.col(BATCH_COLUMN) > last[1]) & (F.col(BATCH_COLUMN) <= records_upto)
-    ready = (read_batches(spark, f"{root}/records", RECORD_SCHEMA)
-             .where((F.col("hour") <= before_ms // HOUR_MS) & (time < before_ms) & (seen | fresh)))
+    landed, batch = read_batches(spark, f"{root}/records", RECORD_SCHEMA), F.col(BATCH_COLUMN)
+    passed = F.col("timestamp") < F.timestamp_millis(F.lit(before_ms))
+    held = landed.where((batch <= last[1]) & (F.col("timestamp") >= F.timestamp_millis(F.lit(last[0]))) & passed)
+    ready = held.unionByName(landed.where((batch > last[1]) & (batch <= records_upto) & passed))
     lookup = R.build_lookup(R.rule_versions(read_rule_changes(spark, RuleFilterPaths(root), rules_upto)))
     write_batch(R.judge_records(ready, lookup).select("partition", "offset", R.outcome().alias("outcome")), f"{root}/outcomes", noted)
 
@@ -99,12 +97,12 @@ def read_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """``partition, offset, outcome`` of every landed record; ``waiting`` for those not yet released."""
     before_ms, records_upto, _ = _noted(spark, root, max(landed_batches(spark, f"{root}/outcomes"), default=-1))
     held = (read_batches(spark, f"{root}/records", RECORD_SCHEMA)
-            .where((F.unix_millis("timestamp") >= before_ms) | (F.col(BATCH_COLUMN) > records_upto)))
+            .where((F.col("timestamp") >= F.timestamp_millis(F.lit(before_ms))) | (F.col(BATCH_COLUMN) > records_upto)))
     judged = read_batches(spark, f"{root}/outcomes", OUTCOME_SCHEMA).drop(BATCH_COLUMN)
     return judged.unionByName(held.select("partition", "offset", F.lit("waiting").alias("outcome")))
 
 
-def run_cycle(changes_stream: DataFrame, records_stream: DataFrame, root: str, max_lag_ms: int = HOUR_MS) -> None:
+def run_cycle(changes_stream: DataFrame, records_stream: DataFrame, root: str, max_lag_ms: int = MAX_LAG_MS) -> None:
     """Land what both streams have now, then release. A deployment repeats this; either stream may be ahead."""
     run_available(capture_writer(changes_stream, root))
     run_available(record_writer(records_stream, root))
