@@ -12,7 +12,7 @@ in every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import append_raw_members, parse_record, to_json_keep_nulls
@@ -189,8 +189,8 @@ def change_resume_position(changes: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- table mirrors
 
-def row_changes(changes: DataFrame) -> DataFrame:
-    """``db, tbl, id, last``: the row that each change names, and the change as a struct that orders a row's changes.
+def row_changes(changes: DataFrame, *carried: str) -> DataFrame:
+    """``db, tbl, id, last`` and the columns ``carried``: the row that each change names, and the change as a struct that orders a row's changes.
 
     The order is that of the log: commit time, file, position and row. Distinct changes that share all four (a
     malformed feed) follow by capture time, op and both images as text. Tombstones and changes without a
@@ -200,7 +200,7 @@ def row_changes(changes: DataFrame) -> DataFrame:
     keyed = changes.where(F.col("op").isin(*ALL_OPS)).select(
         F.col("source.db").alias("db"), F.col("source.table").alias("tbl"),
         F.get_json_object(image, "$.id").try_cast("bigint").alias("id"),
-        F.struct(*position_columns(), F.col("ts_ms").alias("capture_ms"), "op", "after", "before").alias("last"))
+        F.struct(*position_columns(), F.col("ts_ms").alias("capture_ms"), "op", "after", "before").alias("last"), *carried)
     return select_where(keyed, F.col("db").isNotNull() & F.col("tbl").isNotNull() & F.col("id").isNotNull(), *keyed.columns)
 
 
@@ -224,6 +224,35 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     return present_rows(row_changes(changes).groupBy("db", "tbl", "id").agg(F.max("last").alias("last")))
 
 
+# A row's changes are compared in blocks of this many milliseconds of commit time.
+GAP_BLOCK_MS = 3_600_000
+
+
+def change_feed_gaps(changes: DataFrame) -> DataFrame:
+    """Changes that do not fit the row as the change before them left it, with the ``reason``: changes between are missing.
+
+    ``unknown_row`` is an update or delete of a row that does not exist, ``row_exists`` a creation of one that does,
+    ``image_differs`` an update or delete whose before image is not the row as it was. Snapshot rows always fit.
+
+    A row's changes are compared inside blocks of commit time. The first of a block is compared with the last
+    change of the block before, which comes from a table with one change per row and block, so
+    a row that changes all the time is spread over tasks.
+    """
+    row, block = ["db", "tbl", "id"], "block"
+    keyed = (row_changes(changes.withColumn("server", F.col("source.server")), "server").distinct()
+             .withColumn(block, F.coalesce(F.floor(F.col("last.commit_ms") / GAP_BLOCK_MS), F.lit(-(1 << 62)))))
+    ends = keyed.groupBy(*row, block).agg(F.max("last").alias("end"))
+    handed_on = ends.select(*row, block, F.lag("end").over(Window.partitionBy(*row).orderBy(block)).alias("handed_on"))
+    inside = keyed.withColumn("previous", F.lag("last").over(Window.partitionBy(*row, block).orderBy("last", "server")))
+    previous = F.coalesce("previous", "handed_on")
+    known = F.when(previous["op"] != "d", previous["after"])
+    op, before = F.col("last.op"), F.col("last.before")
+    reason = (F.when(op.isin("u", "d") & known.isNull(), "unknown_row").when((op == "c") & known.isNotNull(), "row_exists")
+              .when(op.isin("u", "d") & (before != known), "image_differs"))
+    return select_where(inside.join(handed_on, [*row, block]), reason.isNotNull(), "server", *row, "last.file", "last.pos", "last.row_idx",
+                        op.alias("op"), reason.alias("reason"))
+
+
 def decode_changes(scoped: DataFrame, row_schema: str, snapshot_as_insert: bool = False) -> DataFrame:
     """Decode the envelopes of any table into typed rows of ``row_schema``
     (a DDL string): ``type`` 0 add, 1 update, 2 delete, the row's fields read

@@ -89,6 +89,11 @@ def mirror_tables_as_of(spark: SparkSession, base_dir: str, as_of_ms: int = AS_O
     return C.mirror_tables(_changes(spark, base_dir), as_of_ms=as_of_ms)
 
 
+def change_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the change feed lost changes: those that do not fit the row as the change before them left it."""
+    return C.change_feed_gaps(_changes(spark, base_dir))
+
+
 def change_counts_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed rows, distinct changes and commit range per server, table and op."""
     return C.change_counts_by_table(_changes(spark, base_dir))

@@ -248,6 +248,24 @@ SELECT db, tbl, id, image, last_op, commit_ms FROM ranked WHERE rn = 1 AND last_
 MIRROR_TABLES_AS_OF_SQL = f"""WITH {_MIRROR.format(cond='AND source.ts_ms <= 1772668800000')}
 SELECT db, tbl, id, image, last_op, commit_ms FROM ranked WHERE rn = 1 AND last_op <> 'd'"""
 
+CHANGE_FEED_GAPS_SQL = """
+WITH live AS (SELECT DISTINCT * FROM change_events WHERE op IN ('c', 'r', 'u', 'd')),
+keyed AS (
+  SELECT source.server AS server, source.db AS db, source."table" AS tbl,
+         TRY_CAST(json_extract_string(CASE WHEN op = 'd' THEN "before" ELSE "after" END, '$.id') AS BIGINT) AS id,
+         source.file AS file, source.pos AS pos, source."row" AS row_idx, op, "before", "after", source.ts_ms AS commit_ms, ts_ms
+  FROM live),
+w AS (
+  SELECT *, CASE WHEN lag(op) OVER k <> 'd' THEN lag("after") OVER k END AS known
+  FROM keyed WHERE db IS NOT NULL AND tbl IS NOT NULL AND id IS NOT NULL
+  WINDOW k AS (PARTITION BY db, tbl, id ORDER BY commit_ms NULLS FIRST, file NULLS FIRST, pos NULLS FIRST, row_idx NULLS FIRST,
+               ts_ms NULLS FIRST, op, "after" NULLS FIRST, "before" NULLS FIRST)),
+r AS (
+  SELECT *, CASE WHEN op IN ('u', 'd') AND known IS NULL THEN 'unknown_row' WHEN op = 'c' AND known IS NOT NULL THEN 'row_exists'
+                 WHEN op IN ('u', 'd') AND "before" <> known THEN 'image_differs' END AS reason
+  FROM w)
+SELECT server, db, tbl, id, file, pos, row_idx, op, reason FROM r WHERE reason IS NOT NULL"""
+
 CHANGE_COUNTS_BY_TABLE_SQL = """
 SELECT source.server AS server, source.db AS db, source."table" AS tbl, op,
        count(*) AS n_rows,

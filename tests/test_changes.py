@@ -72,6 +72,19 @@ def test_mirror_applies_each_change_once(spark):
     assert as_of == {("app", 1): "u"}
 
 
+def test_gaps_are_found_across_blocks_of_time(spark):
+    # made-up feed of rows 1 to 4, a change an hour
+    hour, img = C.GAP_BLOCK_MS, lambda i, v: json.dumps({"id": i, "v": v})
+    env = lambda op, n, before=None, after=None: envelope(op, n * hour, before=before, after=after, db="app", table="t")
+    fits = [env("r", 0, after=img(1, "a")), env("u", 1, img(1, "a"), img(1, "b")), env("u", 1, img(1, "a"), img(1, "b")), env("u", 5, None, img(1, "c")),
+            env("d", 9, img(1, "c")), env("c", 9.5, after=img(1, "d"))]
+    gaps = [env("u", 2, img(2, "a"), img(2, "b")), env("u", 3, img(2, "x"), img(2, "c")), env("c", 7, after=img(2, "d")), env("d", 8, img(3, "a"))]
+    feed = [(op, int(ts), (*s[:5], int(s[5]), s[6], int(s[7]), s[8]), b, a) for op, ts, s, b, a in fits + gaps]
+    assert C.change_feed_gaps(changes_df(spark, feed[:len(fits)])).count() == 0
+    got = {(r.id, r.pos // hour): r.reason for r in C.change_feed_gaps(changes_df(spark, feed)).collect()}
+    assert got == {(2, 2): "unknown_row", (2, 3): "image_differs", (2, 7): "row_exists", (3, 8): "unknown_row"}
+
+
 def test_resume_position_and_replay(spark):
     rows = [
         envelope("r", 1, after='{"id": 1}', db="app", table="t"),
