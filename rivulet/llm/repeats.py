@@ -1,13 +1,13 @@
 """Find long passages that documents share, over sequences of words or of lines.
 
-A document is a path through a De Bruijn graph whose edges are runs of ``gram`` items. Every window of
-``window`` items is filed under its smallest edge, so equal windows are filed together wherever they
-occur, and neighbouring windows under the same edge are compacted into one stretch.
+This is winnowing. A fingerprint is the hash of ``gram`` items. Every window of ``window`` items is filed under
+its smallest fingerprint, called its edge, so equal windows are filed together wherever they occur, and
+neighbouring windows of a document under the same edge form one stretch.
 
 Edges seen in one document only are dropped. Where all occurrences of an edge lie in equal stretches, the
-path does not branch and the stretch is settled as a whole: its first document keeps it, later ones repeat
-it. Where paths branch, the first document of each distinct stretch is read again at the stretch's place,
-and its windows are compared one by one.
+stretch is settled as a whole: its first document keeps it, later ones repeat it. Where they differ (the edge
+branches), the first document of each distinct stretch is read again at the stretch's place, and its windows
+are compared one by one.
 """
 
 from __future__ import annotations
