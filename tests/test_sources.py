@@ -5,7 +5,7 @@ import pytest
 from rivulet.operators import changes as C
 from rivulet.sources import kafka
 from rivulet.sources.changes import change_feed, parse_envelopes, snapshot_envelopes
-from rivulet.sources.lines import read_text_files
+from rivulet.sources.lines import read_numbered_lines, read_text_files
 from rivulet.sources.tables import RECORD_PARTITIONS, TOPIC_SCHEMA, read_records, read_table
 
 
@@ -64,6 +64,29 @@ def test_text_files_with_line_numbers(spark, tmp_path):
     assert read_text_files(spark, str(tmp_path)).count() == 4
 
 
+@pytest.mark.parametrize("split_bytes", ["3", "64", "128m"])
+def test_numbered_lines_do_not_depend_on_where_files_are_cut(spark, tmp_path, split_bytes):
+    # made-up texts with empty lines, carriage returns, characters of several bytes, invalid bytes and a byte order mark
+    texts = {"a": "one\r\n\n\nzwölf \U0001f600\u2028x\n".encode() * 9 + b"\xff\xfe bad\nno newline", "b": "\ufeffmarked\n\ufeffb\n\n".encode(),
+             "c": b"", "d": b"\n", "e": b"x"}
+    for name, content in texts.items():
+        (tmp_path / name).write_bytes(content)
+    expected = []
+    for name, content in texts.items():
+        offset = 0
+        for k, line in enumerate(content.removesuffix(b"\n").split(b"\n") if content else [], 1):
+            expected.append((name, k, offset, line))
+            offset += len(line) + 1
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        lines = read_numbered_lines(spark, str(tmp_path))
+        got = [(r.file_name.rsplit("/", 1)[-1], r.line_no, r.byte_offset, bytes(r.value))
+               for r in lines.withColumn("value", lines.value.cast("binary")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(got) == expected
+
+
 def test_records_are_dealt_out_only_when_asked(spark, sf001):
     raw = read_table(spark, sf001, "data_messages")
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
