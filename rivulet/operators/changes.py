@@ -121,9 +121,9 @@ def rule_change_capture(changes: DataFrame, db: str = "ctl", table: str = "filte
 
 # ---------------------------------------------------------------- whole feed
 
-def change_feed_capture(changes: DataFrame) -> DataFrame:
-    """Every distinct non-tombstone change of every table as a typed row."""
-    typed = not_tombstone(changes).select(
+def typed_changes(changes: DataFrame) -> DataFrame:
+    """Every non-tombstone change of every table as a typed row, repeats kept."""
+    return not_tombstone(changes).select(
         F.col("source.server").alias("server"), F.col("source.db").alias("db"),
         F.col("source.table").alias("tbl"), "op",
         F.col("source.file").alias("file"), F.col("source.pos").alias("pos"),
@@ -131,7 +131,11 @@ def change_feed_capture(changes: DataFrame) -> DataFrame:
         F.col("ts_ms").alias("capture_ms"),
         (F.col("source.snapshot") == "true").alias("snapshot"),
         "before", "after")
-    return typed.dropDuplicates()
+
+
+def change_feed_capture(changes: DataFrame) -> DataFrame:
+    """Every distinct non-tombstone change of every table as a typed row."""
+    return typed_changes(changes).dropDuplicates()
 
 
 def render_change_events(changes: DataFrame) -> DataFrame:
@@ -224,6 +228,23 @@ def mirror_tables(changes: DataFrame, as_of_ms: int | None = None) -> DataFrame:
     return present_rows(row_changes(changes).groupBy("db", "tbl", "id").agg(F.max("last").alias("last")))
 
 
+def compact_changes(landed: DataFrame, cut_ms: int) -> DataFrame:
+    """Landed changes (as :func:`change_feed_capture` gives them) with the history up to a commit time folded.
+
+    Of the changes that a row saw up to ``cut_ms`` only the last stays, and none if that one is a delete. A change
+    without a commit time counts as one before. Later changes stay, and so do those that name no row or have
+    an unknown op. Mirrors of the tables, now or as of any time from ``cut_ms`` on, come out the same.
+    """
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    names_row = F.col("op").isin(*ALL_OPS) & F.col("db").isNotNull() & F.col("tbl").isNotNull() & F.col("id").isNotNull()
+    folds = F.coalesce(names_row & (F.coalesce("commit_ms", F.lit(cut_ms)) <= cut_ms), F.lit(False))
+    order = ["commit_ms", "file", "pos", "row_idx", "capture_ms", "op", "after", "before", "server", "snapshot"]
+    keyed = landed.withColumn("id", F.get_json_object(image, "$.id").try_cast("bigint"))
+    last = keyed.where(folds).groupBy("db", "tbl", "id").agg(F.max(F.struct(*order)).alias("last"))
+    last = last.where(F.col("last.op") != "d").select("db", "tbl", "last.*")
+    return keyed.where(~folds).select(*landed.columns).unionByName(last.select(*landed.columns))
+
+
 # A row's changes are compared in blocks of this many milliseconds of commit time.
 GAP_BLOCK_MS = 3_600_000
 

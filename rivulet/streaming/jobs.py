@@ -23,10 +23,11 @@ from rivulet.operators.counters import sensor_running_count as sensor_running_co
 from rivulet.operators.topics import MESSAGE_ID, message_dedup
 from rivulet.plans.reference_sql import PARSE_SENSOR_LINES_SQL
 from rivulet.session import new_run_dir
+from rivulet.sources.changes import parse_envelopes
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import rule_filter as RF
 from rivulet.streaming.runner import run_available, run_with_restarts, start_continuous
-from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, latest_per_key, read_batches, write_batch
+from rivulet.streaming.sinks import BATCH_COLUMN, batch_path, latest_per_key, read_batches, write_batch, write_unlanded
 from rivulet.streaming.state import JUMP_SCHEMA, running_count_stream, temperature_jumps
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
@@ -187,21 +188,9 @@ CAPTURE_SCHEMA = T.StructType([
 
 def _write_unlanded(rows: DataFrame, root: str, schema: T.StructType, batch_id: int, rising: str,
                     same: list[str]) -> None:
-    """Write the rows that no earlier batch under ``root`` has, by the columns ``same`` (a null equals a null).
-
-    Only earlier rows within the batch's range of ``rising`` can match.  It rises with arrival, so that
-    range filter lets the Parquet reader skip nearly every earlier file by its statistics.
-    """
-    fresh = rows.persist()
-    try:
-        lo, hi = fresh.agg(F.min(rising), F.max(rising)).first()
-        near = F.col(rising).between(lo, hi) | F.col(rising).isNull()
-        earlier = read_batches(rows.sparkSession, root, schema).where((F.col(BATCH_COLUMN) < batch_id) & near)
-        earlier = earlier.select(*[F.col(c).alias(f"_{c}") for c in same])
-        landed = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
-        write_batch(fresh.join(earlier, landed, "left_anti"), root, batch_id)
-    finally:
-        fresh.unpersist()
+    """Write the rows that no earlier batch under ``root`` has, by the columns ``same``."""
+    earlier = read_batches(rows.sparkSession, root, schema).where(F.col(BATCH_COLUMN) < batch_id)
+    write_unlanded(rows, earlier, root, batch_id, rising, same)
 
 
 def change_capture_writer(changes_stream: DataFrame, root: str):
@@ -220,6 +209,33 @@ def change_feed_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/changes", CAPTURE_SCHEMA).drop(BATCH_COLUMN)
 
 
+# Row images as sorted lists of fields: unlike maps, lists can be compared.
+FIELDS = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))
+TOPIC_CAPTURE_SCHEMA = T.StructType([T.StructField(f.name, FIELDS) if f.name in ("before", "after") else f
+                                     for f in CAPTURE_SCHEMA])
+
+
+def change_topic_writer(messages_stream: DataFrame, root: str):
+    """Land each change of a connector's topic once, its row images read as fields; messages without a value are passed over.
+
+    Messages may be bare or wrapped beside their schema. Two changes are the same if all columns and all fields of
+    both images are, however their JSON was written.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        typed = C.typed_changes(parse_envelopes(batch.where(F.col("value").isNotNull())))
+        fields = lambda image: F.array_sort(F.map_entries(parse_record(F.col(image))))
+        changes = typed.withColumns({image: fields(image) for image in ("before", "after")}).dropDuplicates()
+        _write_unlanded(changes, f"{root}/changes", TOPIC_CAPTURE_SCHEMA, batch_id, "capture_ms", TOPIC_CAPTURE_SCHEMA.names)
+
+    return messages_stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{root}/_checkpoint")
+
+
+def read_topic_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The changes landed from a connector's topic, with row images as maps from field to value text."""
+    landed = read_batches(spark, f"{root}/changes", TOPIC_CAPTURE_SCHEMA).drop(BATCH_COLUMN)
+    return landed.withColumns({image: F.map_from_entries(image) for image in ("before", "after")})
+
+
 def rule_change_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed rule-change table, each distinct change once."""
     paths = RF.RuleFilterPaths(new_run_dir(spark, "rule_change_capture"))

@@ -27,6 +27,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = Fals
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def write_unlanded(rows: DataFrame, earlier: DataFrame, root: str, batch_id: int, rising: str, same: list[str]) -> None:
+    """Write the rows of a batch that are not among the ``earlier`` ones, by the columns ``same`` (a null equals a null).
+
+    Only earlier rows within the batch's range of ``rising`` can match.  It rises with arrival, so that
+    range filter lets the Parquet reader skip nearly every earlier file by its statistics.
+    """
+    fresh = rows.persist()
+    try:
+        lo, hi = fresh.agg(F.min(rising), F.max(rising)).first()
+        near = earlier.where(F.col(rising).between(lo, hi) | F.col(rising).isNull()).select(*[F.col(c).alias(f"_{c}") for c in same])
+        write_batch(fresh.join(near, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti"), root, batch_id)
+    finally:
+        fresh.unpersist()
+
+
 def fan_out(batch: DataFrame, batch_id: int, branches: dict[str, Callable[[DataFrame], DataFrame]],
             skip_empty: bool = False) -> None:
     """Write several outputs derived from one micro-batch, computing the batch once."""

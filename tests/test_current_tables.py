@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import batch as B
-from rivulet.sources.tables import read_table_stream
+from rivulet.sources.tables import SENSOR_LINE_SCHEMA, read_table_stream
+from rivulet.streaming import account_balances, keyed_table, sensor_outages
 from rivulet.streaming import current_tables as CT
-from rivulet.streaming import keyed_table
 from rivulet.streaming.runner import run_available
 from test_streaming import Landing
 from util import bag, diff
@@ -98,3 +99,37 @@ def test_keyed_table_rewrites_touched_buckets_and_forgets_old_ones(spark, tmp_pa
     again = keyed_table.KeyedTable(spark, str(tmp_path / "t"), ["k"], {"n": F.sum}, "k int, n long", buckets=4)
     again.merge(rows((2, 1)), 8)
     assert {r.k: r.n for r in again.read().collect()} == {1: 10, 2: 6, None: 7}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_late_readings_correct_outages(spark, duck, request, tmp_path, folder):
+    base = request.getfixturevalue(folder)
+    root = run_in_parts(spark, base, "sensor_lines", tmp_path, sensor_outages.sensor_outage_writer, seed=6, again=1)
+    got = bag(sensor_outages.read_sensor_outages(spark, root).collect())
+    expected = bag(duck(base).execute(sensor_outages.SENSOR_OUTAGES_SQL).fetchall())
+    assert got == expected, diff(got, expected)
+
+
+def test_outages_split_shrink_and_end(spark, tmp_path):
+    # made-up readings of two sensors over a day, at whole hours
+    at = lambda seq, hour, name, arrived=None: (seq, datetime.fromtimestamp((arrived or hour) * 3600, timezone.utc), f"{name},{hour * 3600},20.5")
+    land, root = str(tmp_path / "in"), str(tmp_path / "job")
+    outages = lambda: sorted((r.name, r.silent_from // 3600, r.silent_to and r.silent_to // 3600) for r in sensor_outages.read_sensor_outages(spark, root).collect())
+    def arrive(*lines):
+        spark.createDataFrame(lines, SENSOR_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(land)
+        run_available(sensor_outages.sensor_outage_writer(spark.readStream.schema(SENSOR_LINE_SCHEMA).parquet(land), root))
+    arrive(at(1, 1, "a"), at(2, 20, "a"), at(3, 14, "b"), at(4, 90, "b", 20))
+    assert outages() == [("a", 1, 20)]
+    arrive(at(5, 8, "a", 21))
+    assert outages() == [("a", 1, 8), ("a", 8, 20), ("b", 14, None)]
+    arrive(at(6, 14, "a", 21), at(7, 7, "a", 21), at(8, 20, "b", 21))
+    assert outages() == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_late_changes_correct_daily_balances(spark, duck, request, tmp_path, folder):
+    base = request.getfixturevalue(folder)
+    root = run_in_parts(spark, base, "change_events", tmp_path, account_balances.account_days_writer, seed=7, again=1)
+    got = bag(account_balances.read_daily_balances(spark, root).collect())
+    expected = bag(duck(base).execute(account_balances.DAILY_ACCOUNT_BALANCES_SQL).fetchall())
+    assert got == expected, diff(got, expected)
