@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import changes as C
-from rivulet.operators import counters, records, rules, sql, text, topics
+from rivulet.operators import counters, history, records, rule_impact, rules, sql, text, topics
 from rivulet.sources.tables import read_records, read_table
 
 RULES_DB, RULES_TABLE = "ctl", "filter_rules"
@@ -94,6 +94,11 @@ def change_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.change_feed_gaps(_changes(spark, base_dir))
 
 
+def ticket_device_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which state of its device went with which state of a ticket, from when to when."""
+    return history.ticket_device_history(_changes(spark, base_dir))
+
+
 def change_counts_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed rows, distinct changes and commit range per server, table and op."""
     return C.change_counts_by_table(_changes(spark, base_dir))
@@ -361,6 +366,11 @@ def late_rule_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules.late_rule_corrections(_records(spark, base_dir), rules.build_lookup(_versions(spark, base_dir)), known)
 
 
+def rule_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rule change, how many records it newly stopped or newly let through while it was in force."""
+    return rule_impact.rule_change_impact(_records(spark, base_dir), decode_rule_changes(spark, base_dir))
+
+
 def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per record and rule in force: pass, fail, skip or error."""
     return rules.rule_verdicts(judged_as_of(spark, base_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from rivulet.functions.json import utf8_text
 from rivulet.operators import changes as C
 from rivulet.operators import records, sql
+from rivulet.operators.history import DEVICE_FIELDS, TICKET_FIELDS
 from rivulet.plans.reference_sql import MIRROR_TABLES_SQL, PARSE_TRIPLES_SQL
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table_stream
@@ -98,8 +99,6 @@ def read_mirrors(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tickets joined with their devices
 
-TICKET_FIELDS = "title string, state string, priority int, device_id long"
-DEVICE_FIELDS = "serial string, model string, site string, status string"
 TICKET_ROW = ("struct<device_id: long, title: string, state: string, priority: int, "
               "serial: string, model: string, site: string, device_status: string>")
 

@@ -132,3 +132,29 @@ def test_final_errors(spark, duck, sf001):
     expected = _model(duck, sf001, final=True)[1]
     got = bag(B.rule_filter_final_errors(spark, sf001).collect())
     assert got == expected, diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rule_change_impact(spark, duck, request, folder):
+    base = request.getfixturevalue(folder)
+    changes = sorted({tuple(r) for r in duck(base).execute(DECODE_RULE_CHANGES_SQL).fetchall() if r[6] is not None}, key=lambda c: c[6:10])
+    by_key, periods = {}, {}
+    for c in changes:
+        by_key.setdefault((c[2], c[0]), []).append(c)
+    rule = lambda c: [(c[0], *c[3:6])] if c is not None and c[1] in (0, 1) else []
+    for (source, _), own in by_key.items():
+        for before, c, after in zip([None, *own], own, [*own[1:], None]):
+            periods.setdefault(source, []).append((c, c[6], after[6] if after else float("inf"), rule(c), rule(before)))
+    counts = {c: [0, 0, 0] for c in changes}
+    for _, _, ts, _, attrs in _records(base):
+        live = [p for p in periods.get((attrs or {}).get("source"), []) if p[1] <= ts < p[2]] if attrs and attrs.get("source") is not None else []
+        passes = lambda rules: model.judge(attrs, [r for some in rules for r in some])[1]
+        now = passes([p[3] for p in live])
+        for p in live:
+            without = passes([q[4] if q is p else q[3] for q in live])
+            for k, hit in enumerate((True, without and not now, now and not without)):
+                counts[p[0]][k] += hit
+    expected = bag((c[7], c[8], c[9], c[2], c[0], c[1], c[6], *n) for c, n in counts.items())
+    got = bag(B.rule_change_impact(spark, base).collect())
+    assert got == expected, diff(got, expected)
+    assert sum(n[1] for n in counts.values()) and sum(n[2] for n in counts.values())
