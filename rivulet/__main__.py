@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import DataFrame
 
 from rivulet.plans import batch
+from rivulet.streaming import account_balances, current_tables, landed_changes, sensor_outages, waiting_filter
 from rivulet.streaming import jobs as stream_jobs
 
 
@@ -27,7 +28,7 @@ def available_jobs() -> dict:
     stream-run form the suffix ``_stream``.
     """
     found = {}
-    for module in (batch, stream_jobs):
+    for module in (batch, stream_jobs, current_tables, waiting_filter, landed_changes, sensor_outages, account_balances):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -102,6 +102,7 @@ def test_records_are_dealt_out_only_when_asked(spark, sf001):
 def test_command_line_lists_and_runs(spark, tmp_path, capsys):
     from rivulet.__main__ import available_jobs, main
     jobs = available_jobs()
-    assert {"rule_filter_as_of", "dynamic_rule_filter", "batch_word_count", "mirror_tables"} <= set(jobs)
+    assert {"rule_filter_as_of", "dynamic_rule_filter", "batch_word_count", "mirror_tables", "sensor_outages",
+            "tickets_with_devices"} <= set(jobs)
     assert main(["list"]) == 0
     assert "rule_filter_as_of" in capsys.readouterr().out
