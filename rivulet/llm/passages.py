@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.repeats import kept_items, repeated_spans, without_spans
+from rivulet.llm.passage_graph import repeated_paths
+from rivulet.llm.repeats import kept_items, without_spans
 from rivulet.llm.tables import read_table
-from rivulet.llm.words import cut_words
 
 PASSAGE_WORDS = 50
 
@@ -24,7 +24,7 @@ def remove_passages(documents: DataFrame, window: int = PASSAGE_WORDS, id_column
     and a row without an id is neither compared nor changed.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return (without_spans(rows, repeated_spans(rows, cut_words, window, (window + 1) // 2), _keep_words)
+    return (without_spans(rows, repeated_paths(rows, window), _keep_words)
             .toDF(id_column, "text", "n_words", "n_removed"))
 
 

@@ -96,3 +96,14 @@ def test_lines_of_the_tables(spark, data_root):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, spans int")
     assert passages.remove_passages(empty).collect() == lines.remove_repeated_lines(empty).collect() == []
+
+
+@pytest.mark.parametrize("window", [2, 3, 4, 7])
+def test_passages_of_few_words(spark, window):
+    """With two or three different words nearly every place branches, and passages repeat within their own text."""
+    draw = random.Random(window)
+    rows = [(i, " ".join(draw.choice("ab" if i % 2 else "abc") for _ in range(draw.randrange(5 * window)))) for i in range(60)]
+    rows += [(100 + i, text * 2) for i, text in rows[:20]] + [(200, "a " * 5000), (201, "a " * 3000 + "b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.remove_passages(frame, window).collect()}
+    assert got == expected_words(rows, window)
