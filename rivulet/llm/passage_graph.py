@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.repeats import Runs, _stretches
+from rivulet.llm.repeats import Runs, _merged, _stretches
 from rivulet.llm.tables import limited, text_slices
 from rivulet.llm.words import cut_words, mix
 from rivulet.session import checkpointed, new_run_dir
@@ -77,8 +77,8 @@ def _nodes(documents: DataFrame, stretches: DataFrame, window: int) -> DataFrame
 def repeated_paths(documents: DataFrame, window: int) -> DataFrame:
     """``id`` and ``spans`` (start and end in words) of the paths that a document with a smaller id also has.
 
-    ``documents`` has ``id`` and ``text``. Only documents with such paths are returned. Spans may overlap: a
-    path's last words are the next one's first.
+    ``documents`` has ``id`` and ``text``. Only documents with such paths are returned. Paths that follow one
+    another share words and become one span.
     """
     documents = documents.filter("id is not null")
     path = new_run_dir(documents.sparkSession, "passages") + "/stretches"
@@ -105,5 +105,5 @@ def repeated_paths(documents: DataFrame, window: int) -> DataFrame:
     paths = checkpointed(starts.withColumn("size", following - F.col("start")).filter("size > 0"))
     sources = (paths.groupBy("edge", "size").agg(F.min("id").alias("source"), F.max("id").alias("last"))
                .filter("source < last").select("edge", "size", "source"))
-    return (paths.join(limited(checkpointed(sources)), ["edge", "size"]).filter("id > source")
-            .groupBy("id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size") + window - 1).alias("end"))).alias("spans")))
+    copies = paths.join(limited(checkpointed(sources)), ["edge", "size"]).filter("id > source")
+    return _merged(copies.select("id", "start", (F.col("start") + F.col("size") + window - 1).alias("end")))
