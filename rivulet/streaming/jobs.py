@@ -10,7 +10,7 @@ Kafka or socket sources.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -308,8 +308,21 @@ def sensor_counter_writers(lines_stream: DataFrame, root: str, buckets: int = 4,
 
 
 def read_sensor_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The running counts the sensor counter wrote under ``root``."""
-    return read_batches(spark, f"{root}/counts", SENSOR_COUNT_SCHEMA).drop(BATCH_COLUMN)
+    """The running counts the sensor counter wrote under ``root``.
+
+    A reading that arrived in a later micro-batch than one with a higher ``seq`` also counts towards that one. If
+    there are such readings, all are counted anew, from the counts that the job started with.
+    """
+    counts = read_batches(spark, f"{root}/counts", SENSOR_COUNT_SCHEMA)
+    earlier = Window.partitionBy("bucket").orderBy(BATCH_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    late = (counts.groupBy("bucket", BATCH_COLUMN).agg(F.min("seq").alias("least"), F.max("seq").alias("greatest"))
+            .withColumn("before", F.max("greatest").over(earlier)).filter("least < before"))
+    if late.isEmpty():
+        return counts.drop(BATCH_COLUMN)
+    start = spark.read.schema(SAVED_COUNT_SCHEMA).parquet(batch_path(f"{root}/saved", -1))
+    counted = sensor_running_count_of(counts, start.count())
+    return (counted.join(F.broadcast(start.withColumnRenamed("cnt", "before")), "bucket")
+            .select("seq", "bucket", (F.col("cnt") + F.col("before")).alias("cnt")))
 
 
 def saved_bucket_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -418,3 +418,15 @@ def test_late_records_match_brute_force_over_ranges_of_blocks(spark):
             expected[partition, offset] = late // timedelta(milliseconds=1)
         seen[partition] = max(seen.get(partition, at), at)
     assert got == expected and got
+
+
+def test_readings_that_arrive_late_raise_the_counts_after_them(spark, tmp_path):
+    before, landing, roots = Landing(tmp_path / "before"), Landing(tmp_path / "in"), [str(tmp_path / k) for k in ("old", "new")]
+    before.add("sensor_lines", sensor_lines([1, 5]))
+    run_available(J.sensor_counter_writers(read_table_stream(spark, before.root, "sensor_lines"), roots[0])[0])
+    for seqs in ([8, 12, 16, 9], [4, 20, 13]):
+        landing.add("sensor_lines", sensor_lines(seqs))
+        run_available(J.sensor_counter_writers(read_table_stream(spark, landing.root, "sensor_lines"), roots[1],
+                                               restore_from=roots[0])[0])
+    assert sorted(tuple(r) for r in J.read_sensor_counts(spark, roots[1]).collect()) == [
+        (4, 0, 1), (8, 0, 2), (9, 1, 3), (12, 0, 3), (13, 1, 4), (16, 0, 4), (20, 0, 5)]
