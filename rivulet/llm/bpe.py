@@ -20,6 +20,7 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -208,7 +209,7 @@ class Encoder:
         for text in texts:
             coded.append(np.fromiter(map(self.numbers.__getitem__, self._words(text or "")), np.int32))
         if len(self.numbers) > known:
-            fresh = [w.encode() for w in list(self.numbers)[known:]]
+            fresh = [w.encode() for w in islice(reversed(self.numbers), len(self.numbers) - known)][::-1]
             ids, counts = self.merge(fresh, self.vocab)
             self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
         words = np.concatenate(coded) if coded else np.empty(0, np.int32)

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from rivulet.session import checkpointed
 
 BROADCAST_BYTES = 32_000_000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -39,9 +39,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     """Rows of the batches in order, cut so that a slice holds about ``limit`` of ``column`` or one long row.
 
     The limit counts bytes of a text or elements of a list. Working arrays of a slice are several times its
-    text, so this bounds a Python worker's memory whatever the session's Arrow batch size.
+    text, so this bounds a Python worker's memory whatever the session's Arrow batch size. Arrow would keep the
+    memory of finished batches, and workers live on after their tasks, so it is given back.
     """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         start = size = 0
@@ -52,3 +54,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             size += length
         if batch.num_rows > start:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()

@@ -1,6 +1,11 @@
 import os
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from rivulet.llm import language
+from rivulet.llm.tables import text_slices
 
 TEXTS = {"en": "the cat and the dog went to the house of the king with a hat",
          "de": "der hund und die katze gingen in das haus des königs mit einem hut",
@@ -91,3 +96,14 @@ def test_likelihoods_alone_find_the_language_of_documents(spark, data_root):
     found = language.identify_languages(docs.selectExpr("doc_id id", "text", "lang declared", "source host", "'' suffix"))
     right = found.join(docs.selectExpr("doc_id id", "lang"), "id").selectExpr("avg(int(text_language = lang))").first()[0]
     assert right > 0.95
+
+
+def test_scoring_a_large_batch_takes_little_memory():
+    batch = pa.record_batch({"text": [TEXTS["en"] * 50] * 1500})
+    model = language.Trigrams(np.ones((4, language.BUCKETS), np.float32))
+    tracemalloc.start()
+    try:
+        rows = sum(len(model(*language._trigrams(part["text"]), np.full(part.num_rows, -1))) for part in text_slices(iter([batch])))
+        assert rows == 1500 and tracemalloc.get_traced_memory()[1] < 20_000_000
+    finally:
+        tracemalloc.stop()
